@@ -1,0 +1,84 @@
+"""Paths and folder metadata, on any file system that the Spark session can reach."""
+
+import posixpath
+import uuid
+from pathlib import PurePosixPath
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``; none if it does not exist."""
+    filesystem, location = hadoop_path(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its scheme."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def expand(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that a path or glob pattern matches."""
+    filesystem, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+
+
+def overlaps(first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies within the other."""
+    one, other = (PurePosixPath(posixpath.normpath(path)) for path in (first, second))
+    return one.is_relative_to(other) or other.is_relative_to(one)
+
+
+def completed_at(spark: SparkSession, folder: str) -> int | None:
+    """When a job committed ``folder``, in epoch milliseconds; ``None`` if no job did."""
+    filesystem, marker = hadoop_path(spark, f"{folder}/{SUCCESS_MARKER}")
+    if not filesystem.exists(marker):
+        return None
+    return filesystem.getFileStatus(marker).getModificationTime()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds the whole output of a job, rather than nothing or a part of it."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a metadata file."""
+    filesystem, location = hadoop_path(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a metadata file that readers see whole or not at all. It must not exist yet."""
+    filesystem, location = hadoop_path(spark, path)
+    _, draft = hadoop_path(spark, f"{posixpath.dirname(path)}/_attempt-{uuid.uuid4().hex}")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(path)
