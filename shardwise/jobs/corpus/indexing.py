@@ -1,7 +1,5 @@
 """Which files hold each word, and how much the word says about them."""
 
-from collections.abc import Iterable, Iterator
-
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +28,6 @@ def _emit_word_and_file(record: tuple, context: Context) -> Records:
     return [(word, record.file_id) for word in split_words(record.line)]
 
 
-def _distinct_files(word: str, file_ids: Iterator[int], context: Context) -> Iterable[int]:
-    return set(file_ids)
-
-
 def _count_files(grouped: GroupedData, settings: Settings) -> DataFrame:
     return grouped.agg(
         F.count_distinct("file_id").alias("n_files"), F.min("file_id").alias("first_file")
@@ -48,7 +42,6 @@ def _descending(word: Column) -> Column:
 LEXICON_JOB = Job(
     keys=["word"],
     mapper=_emit_word_and_file,
-    combiner=_distinct_files,
     reducer=_count_files,
     shards=4,
     partitioner=length_partitioner,

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.functions.text import has_words
-from shardwise.operators.sequences import offset_block, running_totals, with_previous
+from shardwise.operators.sequences import file_block, number_runs
 from shardwise.sources.tables import load_table
-from shardwise.workspace import materialize
 
 
 def group_paragraphs(lines: DataFrame) -> DataFrame:
@@ -15,17 +14,16 @@ def group_paragraphs(lines: DataFrame) -> DataFrame:
     A large file is worked on block by block, and paragraphs may span blocks. Only a single
     paragraph has to fit in memory.
     """
-    block = offset_block("byte_offset")
     distinct = lines.select("file_id", "byte_offset", "line").distinct()
-    flagged = with_previous(
-        distinct.withColumn("text", has_words("line")), ["file_id"], "byte_offset", ["text"], block
-    )
-    text = flagged.where("text").selectExpr(
-        "file_id", "byte_offset", "line", "int(previous.text IS NOT TRUE) AS opens"
-    )
-    numbered = running_totals(
-        materialize(text), ["file_id"], ["byte_offset"], {"para_no": F.col("opens")}, block=block
-    )
+    numbered = number_runs(
+        distinct.withColumn("is_text", has_words("line")),
+        keys=["file_id"],
+        order="byte_offset",
+        column="is_text",
+        name="para_no",
+        block=file_block(lines, "byte_offset"),
+        counted=F.col("is_text"),
+    ).where("is_text")
     in_order = F.sort_array(F.collect_list(F.struct("byte_offset", "line")))["line"]
     return numbered.groupBy("file_id", "para_no").agg(
         F.min("byte_offset").alias("byte_offset"),

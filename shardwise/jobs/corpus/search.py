@@ -37,7 +37,8 @@ def find_phrases(lines: DataFrame, terms: DataFrame) -> DataFrame:
     )
     starts = (
         lines.select("file_id", "byte_offset", words("line").alias("words"))
-        .select("*", F.posexplode("words").alias("index", "word"))
+        # Ahead of a plain posexplode, Spark adds a filter that would tokenize each line twice more.
+        .select("*", F.posexplode_outer("words").alias("index", "word"))
         .selectExpr(
             "file_id",
             "byte_offset",

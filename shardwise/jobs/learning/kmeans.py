@@ -18,6 +18,8 @@ def fit_centres(vectors: DataFrame, clusters: int = 8, max_rounds: int = 10) ->
     """At most ``clusters`` centres, one per row. A centre that attracts no vector stays put."""
     first = vectors.orderBy("vector_id").select("v").take(clusters)
     centres = np.array([row.v for row in first])
+    if not first:
+        return centres
     points = vectors.select("v").persist()
     try:
         for _ in range(max_rounds):

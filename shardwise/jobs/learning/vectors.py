@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.operators.sizing import spread
 from shardwise.sources.tables import load_table
 
 
@@ -15,4 +14,4 @@ def usable_vectors(records: DataFrame, dimensions: int) -> DataFrame:
 
 def load_vectors(spark: SparkSession, data_dir: str, dimensions: int = 8) -> DataFrame:
     """The usable records of ``vector_pairs``."""
-    return usable_vectors(spread(load_table(spark, data_dir, "vector_pairs")), dimensions)
+    return usable_vectors(load_table(spark, data_dir, "vector_pairs"), dimensions)

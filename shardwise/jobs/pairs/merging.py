@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shardwise.operators.sequences import running_totals, with_previous
+from shardwise.operators.sequences import file_block, number_runs
 from shardwise.plans.job import Job
 from shardwise.sources.formats import SparkFormat
 from shardwise.sources.shards import read_parquet_shards
 
 PAIR_FILES = SparkFormat("parquet", "k string, v bigint")
 
+_TYPICAL_RECORD_BYTES = 16
+
 
 def merge_datasets(spark: SparkSession, inputs: Sequence[str], output: str, shards: int) -> None:
     """Write all records of ``inputs`` to shards placed by the default rule and sorted by key."""
@@ -19,11 +20,9 @@ def merge_datasets(spark: SparkSession, inputs: Sequence[str], output: str, shar
     job.run(spark, inputs, output)
 
 
-def read_merged(spark: SparkSession, path: str, block_rows: int = 1 << 20) -> DataFrame:
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """Merged records with their ``shard`` and ``pos``, and ``key_no``, their key's place there."""
     records = read_parquet_shards(spark, path, PAIR_FILES.schema)
-    block = F.expr(f"pos div {block_rows:d}")
-    opens_key = F.expr("int(previous IS NULL OR previous.k IS DISTINCT FROM k)")
-    paired = with_previous(records, ["shard"], "pos", ["k"], block)
-    numbered = running_totals(paired, ["shard"], ["pos"], {"key_no": opens_key}, block=block)
+    block = file_block(records, "pos", _TYPICAL_RECORD_BYTES)
+    numbered = number_runs(records, ["shard"], "pos", "k", "key_no", block)
     return numbered.select("k", "v", "shard", "key_no", "pos")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shardwise.functions.lines import is_count_line, parse_count_line
 from shardwise.functions.numbers import exact_sum
 from shardwise.functions.sharding import text_hash
-from shardwise.operators.sequences import offset_block, with_previous
+from shardwise.operators.sequences import file_block, with_previous
 from shardwise.sources.datasets import write_output
 from shardwise.sources.formats import PARQUET
 from shardwise.sources.tables import load_table
@@ -35,9 +35,8 @@ def invalid_lines(tally_lines: DataFrame) -> DataFrame:
 
 def audit_shards(tally_lines: DataFrame) -> DataFrame:
     """Per file, its lines and those that are invalid, in the wrong shard or out of order."""
-    valid = with_previous(
-        valid_counts(tally_lines), _FILE, "byte_offset", ["word"], offset_block("byte_offset")
-    )
+    block = file_block(tally_lines, "byte_offset")
+    valid = with_previous(valid_counts(tally_lines), _FILE, "byte_offset", ["word"], block)
     proper_shard = F.when(F.col("n_shards") >= 1, text_hash(F.col("word")) % F.col("n_shards"))
     findings = valid.select(
         *_FILE,

@@ -41,21 +41,22 @@ class KeyedRecords:
     def __init__(self, schema: T.StructType | str, keys: Sequence[str]):
         self._type = RecordType(schema)
         names = self._type.schema.names
-        self._key_places = [names.index(key) for key in keys]
-        self._value_places = [place for place, name in enumerate(names) if name not in keys]
-        self.key_of = itemgetter(*self._key_places)
-        self.value_of = itemgetter(*self._value_places) if self._value_places else lambda _: None
+        key_places = [names.index(key) for key in keys]
+        value_places = [place for place, name in enumerate(names) if name not in keys]
+        self.key_of = itemgetter(*key_places)
+        self.value_of = itemgetter(*value_places) if value_places else lambda _: None
+        self._single_key, self._single_value = len(key_places) == 1, len(value_places) == 1
         self._plain = all(
             isinstance(self._type.schema[key].dataType, _PLAIN_KEY_TYPES) for key in keys
         )
-        key_first = self._key_places + self._value_places
-        self._schema_order = [key_first.index(place) for place in range(len(names))]
+        order = [(key_places + value_places).index(place) for place in range(len(names))]
+        self._in_schema_order = tuple if order == sorted(order) else itemgetter(*order)
 
-    def record(self, key: Any, value: Any) -> list:
+    def record(self, key: Any, value: Any) -> tuple:
         """The record that has this key and value."""
-        fields = [key] if len(self._key_places) == 1 else list(key)
-        fields.extend(value if len(self._value_places) > 1 else [value])
-        return [fields[place] for place in self._schema_order]
+        key_fields = (key,) if self._single_key else key
+        value_fields = (value,) if self._single_value else value or ()
+        return self._in_schema_order((*key_fields, *value_fields))
 
     def groups(self, rows: Iterator[tuple]) -> Groups:
         """Each run of equal keys in ``rows``, with a single-pass iterator over its values.
@@ -72,7 +73,7 @@ class KeyedRecords:
         identity_of = self._identity_of()
         while buffer := list(islice(captured, combine.buffer_rows)):
             # Combining could hide a record that does not fit its type, so check them first.
-            self._type.to_batch(buffer)
+            self._type.checked_columns(buffer)
             groups = defaultdict(list)
             for record in buffer:
                 groups[identity_of(record)].append(record)

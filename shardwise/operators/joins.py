@@ -11,11 +11,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardwise.operators.sizing import estimated_bytes, fits_broadcast, sample_about
+from shardwise.operators.sizing import fits_broadcast, sample_about, useful_partitions
 from shardwise.session import shuffle_partitions
 
 _SAMPLE_ROWS_PER_SHARE = 50
-_MIN_PARTITION_BYTES = 1 << 19
 
 
 class HotKeys:
@@ -79,9 +78,7 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     keyed = rows.where(F.isnotnull(key))
     hot_values = HotKeys(keyed, key).values
     is_hot = F.col(key).isin(hot_values)
-    partitions = min(
-        shuffle_partitions(rows.sparkSession), estimated_bytes(rows) // _MIN_PARTITION_BYTES + 1
-    )
+    partitions = useful_partitions(rows, shuffle_partitions(rows.sparkSession))
     cold = keyed.where(~is_hot).repartition(partitions, key).sortWithinPartitions(key).persist()
     hot = keyed.where(is_hot).persist()
 

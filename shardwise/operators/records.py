@@ -1,12 +1,13 @@
 """Conversion between Arrow batches and the Python tuples that user code reads and emits."""
 
-import copy
 import datetime
 import decimal
 import numbers
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice
+from operator import itemgetter
 from types import NoneType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -57,32 +58,48 @@ class RecordType:
 
     def capture(self, records: Iterable[Sequence]) -> Iterator[tuple]:
         """Fix each record as it is emitted, so user code may go on to change the objects in it."""
-        for record in records:
-            if not isinstance(record, (tuple, list)):
-                raise TypeError(f"a record must be a tuple or a list, not {record!r}")
-            yield copy.deepcopy(tuple(record)) if self._mutable else tuple(record)
+        if self._mutable:
+            return (_snapshot(_as_tuple(record)) for record in records)
+        return (record if type(record) is tuple else _as_tuple(record) for record in records)
 
-    def to_batch(self, records: Sequence[tuple]) -> pa.RecordBatch:
-        """Captured records as one batch. Raises if any of them does not fit the schema."""
+    def checked_columns(self, records: Sequence[tuple]) -> list[list]:
+        """The columns of captured records. Raises if any of them does not fit the schema."""
         if set(map(len, records)) != {len(self.schema)}:
             raise TypeError(f"every record must have the fields {self.schema.names}")
-        columns = [[record[place] for record in records] for place in range(len(self.schema))]
+        columns = [list(map(itemgetter(place), records)) for place in range(len(self.schema))]
         for values, field in zip(columns, self.schema):
             _check(values, field.name, field.dataType, field.nullable)
-        arrays = [pa.array(values, kind) for values, kind in zip(columns, self._arrow_schema.types)]
-        return pa.record_batch(arrays, schema=self._arrow_schema)
+        return columns
 
     def to_batches(self, records: Iterable[Sequence]) -> Iterator[pa.RecordBatch]:
         """Emitted records as batches whose length adapts to the size of the records."""
         captured = self.capture(records)
         length = _FIRST_BATCH_ROWS
         while chunk := list(islice(captured, length)):
-            batch = self.to_batch(chunk)
+            arrays = map(pa.array, self.checked_columns(chunk), self._arrow_schema.types)
+            batch = pa.record_batch(list(arrays), schema=self._arrow_schema)
             fitting = len(chunk) * _TARGET_BATCH_BYTES // max(batch.nbytes, 1)
             length = max(1, min(fitting, 8 * length, _MAX_BATCH_ROWS))
             yield batch
 
 
+def _as_tuple(record: Sequence) -> tuple:
+    if not isinstance(record, (tuple, list)):
+        raise TypeError(f"a record must be a tuple or a list, not {record!r}")
+    return tuple(record)
+
+
+def _snapshot(value: Any) -> Any:
+    """A copy that shares nothing mutable with ``value``, at a fraction of a deep copy's cost."""
+    if isinstance(value, tuple):
+        return tuple(map(_snapshot, value))
+    if isinstance(value, (list, np.ndarray)):
+        return list(map(_snapshot, value))
+    if isinstance(value, dict):
+        return {name: _snapshot(member) for name, member in value.items()}
+    return bytes(value) if isinstance(value, bytearray) else value
+
+
 def _to_list(column: pa.Array) -> list:
     """Python values of an Arrow array, through NumPy where that is lossless: it is far faster."""
     is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)

@@ -12,14 +12,14 @@ from shardwise.operators.counters import Counters
 from shardwise.operators.grouping import Combine, Combiner, Groups, KeyedRecords
 from shardwise.operators.layout import Layout
 from shardwise.operators.mapping import combine_records
-from shardwise.operators.records import as_struct
+from shardwise.operators.records import RecordType
 from shardwise.session import shuffle_partitions
 from shardwise.settings import NO_SETTINGS, Settings
 
 ReduceFunction = Callable[[Any, Iterator, Context], Records | None]
 Fold = Callable[[Any, Any], Any]
 
-_KEY, _EMIT_NO, _RECORD = "_key", "_emit_no", "_record"
+_KEY, _EMIT_NO = "_key", "_emit_no"
 
 
 class Reducer:
@@ -92,7 +92,7 @@ def reduce_records(
             counters=counters,
         )
         placed = layout.place(tagged, [_KEY], settings)
-        return layout.sort_keys(placed, [_KEY], then=[_EMIT_NO]).select(f"{_RECORD}.*")
+        return layout.sort_keys(placed, [_KEY], then=[_EMIT_NO]).drop(_KEY, _EMIT_NO)
 
     keyed = KeyedRecords(df.schema, keys)
 
@@ -130,17 +130,14 @@ def fold_by_key(df: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
 
 
 def _tag_with_key(key_reducer: Reducer, key_schema: T.StructType) -> Reducer:
-    """Wrap each emitted record with its key and number, so that it can be placed afterwards."""
-    schema = (
-        T.StructType()
-        .add(_KEY, key_schema if len(key_schema) > 1 else key_schema[0].dataType)
-        .add(_EMIT_NO, T.LongType())
-        .add(_RECORD, as_struct(key_reducer.schema), nullable=False)
-    )
-
-    @reducer(schema)
+    """Put its key and number before each emitted record, so that it can be placed afterwards."""
+    output = RecordType(key_reducer.schema)
+    key_type = key_schema if len(key_schema) > 1 else key_schema[0].dataType
+    tags = T.StructField(_KEY, key_type), T.StructField(_EMIT_NO, T.LongType())
+
+    @reducer(T.StructType([*tags, *output.schema]))
     def tagged(key: Any, values: Iterator, context: Context) -> Records:
-        for emit_no, record in enumerate(key_reducer.reduce(key, values, context) or ()):
-            yield key, emit_no, record
+        emitted = output.capture(key_reducer.reduce(key, values, context) or ())
+        return ((key, emit_no, *record) for emit_no, record in enumerate(emitted))
 
     return tagged

@@ -7,23 +7,29 @@ are shuffled once; the carry is computed from one summary row per block.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shardwise.functions.sharding import range_number
-from shardwise.operators.sizing import cut_points
+from shardwise.operators.sizing import cut_points, estimated_bytes
 from shardwise.session import shuffle_partitions
 from shardwise.workspace import materialize
 
 _BLOCK = "_block"
 _BLOCKS_PER_PARTITION = 4
 _SAMPLE_ROWS_PER_BLOCK = 25
-_BLOCK_BYTES_LOG2 = 24
+_MIN_BLOCK_BYTES = 16 << 10
+_MAX_BLOCK_BYTES = 64 << 20
 
 
-def offset_block(byte_offset: str) -> Column:
-    """The block of a line in a file: the 16 MiB stretch in which it starts."""
-    return F.shiftright(byte_offset, _BLOCK_BYTES_LOG2)
+def file_block(df: DataFrame, position: str, bytes_per_step: int = 1) -> Column:
+    """The block of a row at a byte offset in its file, or at a row number if rows have a size.
+
+    Blocks are small enough to give every partition several, and never span more than 64 MiB.
+    """
+    share = estimated_bytes(df) // (_BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession))
+    steps = max(_MIN_BLOCK_BYTES, min(share, _MAX_BLOCK_BYTES)) // bytes_per_step
+    return F.shiftright(position, steps.bit_length() - 1)
 
 
 def running_totals(
@@ -44,39 +50,33 @@ def running_totals(
         running: New columns, each the sum of a non-null amount up to and including the row.
         overall: New columns, each the sum of a non-null amount over the row's whole group.
         block: A number that never falls along ``order`` and that boundedly many rows of a group
-            share. Without it, ``df`` is stored and cut into equal blocks from a sample.
+            share. Without it, ``df`` is stored and its large groups are cut by a sample.
     """
-    overall = overall or {}
-    amounts = {**running, **overall}
     blocked = _in_sampled_blocks(df, keys, order) if block is None else _in_blocks(df, keys, block)
+    amounts = {**running, **(overall or {})}
+
+    def total(name: str, amount: Column | str, rows: WindowSpec) -> Column:
+        last = Window.currentRow if name in running else Window.unboundedFollowing
+        return F.sum(amount).over(rows.rowsBetween(Window.unboundedPreceding, last))
 
-    group = Window.partitionBy(f"{_BLOCK}.group")
-    earlier = group.orderBy(f"{_BLOCK}.number").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = _blocks_of_group()
     carried = (
         blocked.where(f"{_BLOCK}.number IS NOT NULL")
         .groupBy(_BLOCK)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
             _BLOCK,
-            F.count("*").over(group).alias("_blocks"),
-            F.struct(
-                *(F.sum(name).over(earlier).alias(name) for name in running),
-                *((F.sum(name).over(group) - F.col(name)).alias(name) for name in overall),
-            ).alias("_carry"),
+            *((total(name, name, blocks) - F.col(name)).alias(f"_{name}") for name in amounts),
         )
-        .where("_blocks > 1")
+        .where(" OR ".join(f"_{name} != 0" for name in amounts))
+    )
+    in_order = Window.partitionBy(_BLOCK).orderBy(*order)
+    return (
+        blocked.withColumns({name: total(name, amounts[name], in_order) for name in amounts})
+        .join(carried, _BLOCK, "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_{name}") for name in amounts})
+        .drop(*carried.columns)
     )
-
-    whole_block = Window.partitionBy(_BLOCK).orderBy(*order)
-    so_far = whole_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    entire = whole_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {
-        name: F.sum(amount).over(so_far if name in running else entire)
-        + F.coalesce(f"_carry.{name}", F.lit(0))
-        for name, amount in amounts.items()
-    }
-    joined = blocked.join(carried, _BLOCK, "left")
-    return joined.withColumns(totals).drop(_BLOCK, "_blocks", "_carry")
 
 
 def number_rows(
@@ -98,22 +98,68 @@ def with_previous(
 
     ``order`` is unique and never null within a group. ``block`` is as in ``running_totals``.
     """
-    blocked = _in_blocks(df, keys, block)
-    values = F.struct(*columns)
-    blocks = Window.partitionBy(f"{_BLOCK}.group").orderBy(f"{_BLOCK}.number")
+    blocked, values = _in_blocks(df, keys, block), F.struct(*columns)
     carried = (
         blocked.groupBy(_BLOCK)
-        .agg(F.max_by(values, order).alias("_last"))
-        .select(_BLOCK, F.lag("_last").over(blocks).alias("_carry"))
+        .agg(F.max_by(values, order).alias("last"))
+        .select(_BLOCK, F.lag("last").over(_blocks_of_group()).alias("_carry"))
         .where("_carry IS NOT NULL")
     )
-    within_block = F.lag(values).over(Window.partitionBy(_BLOCK).orderBy(order))
-    joined = blocked.join(carried, _BLOCK, "left")
-    return joined.withColumn("previous", F.coalesce(within_block, "_carry")).drop(_BLOCK, "_carry")
+    in_order = Window.partitionBy(_BLOCK).orderBy(order)
+    return (
+        blocked.withColumn("previous", F.lag(values).over(in_order))
+        .join(carried, _BLOCK, "left")
+        .withColumn("previous", F.coalesce("previous", "_carry"))
+        .drop(_BLOCK, "_carry")
+    )
+
+
+def number_runs(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    column: str,
+    name: str,
+    block: Column,
+    counted: Column | None = None,
+) -> DataFrame:
+    """Add column ``name``, the 1-based number in its group of each run of equal ``column`` values.
+
+    With ``counted``, only runs whose first row meets that condition advance the number. The other
+    arguments are as in ``with_previous``.
+    """
+    value = F.struct(column)
+    in_order = Window.partitionBy(_BLOCK).orderBy(order)
+    opens = ~value.eqNullSafe(F.lag(value).over(in_order))
+    if counted is not None:
+        opens &= counted
+    flagged = _in_blocks(df, keys, block).withColumn("_opens", opens.cast("int"))
+
+    # A run that goes on from the block before was opened twice, which the carry takes back.
+    summaries = flagged.groupBy(_BLOCK).agg(
+        F.sum("_opens").alias("runs"),
+        F.min_by("_opens", order).alias("first_opens"),
+        F.min_by(value, order).alias("first"),
+        F.max_by(value, order).alias("last"),
+    )
+    blocks = _blocks_of_group()
+    repeated = F.when(F.col("first") == F.lag("last").over(blocks), F.col("first_opens"))
+    carried = (
+        summaries.withColumn("new_runs", F.col("runs") - F.zeroifnull(repeated))
+        .select(_BLOCK, (F.sum("new_runs").over(blocks) - F.col("runs")).alias("_carry"))
+        .where("_carry != 0")
+    )
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        flagged.withColumn(name, F.sum("_opens").over(so_far))
+        .join(carried, _BLOCK, "left")
+        .withColumn(name, F.col(name) + F.zeroifnull("_carry"))
+        .drop(_BLOCK, "_opens", "_carry")
+    )
 
 
-def _group(keys: Sequence[str]) -> Column:
-    return F.struct(*keys) if keys else F.lit(0)
+def _blocks_of_group() -> WindowSpec:
+    return Window.partitionBy(f"{_BLOCK}.group").orderBy(f"{_BLOCK}.number")
 
 
 def _in_blocks(df: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
@@ -121,7 +167,8 @@ def _in_blocks(df: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
 
     They then share a shuffle, and null keys match each other in the join.
     """
-    return df.withColumn(_BLOCK, F.struct(_group(keys).alias("group"), number.alias("number")))
+    group = F.struct(*keys) if keys else F.lit(0)
+    return df.withColumn(_BLOCK, F.struct(group.alias("group"), number.alias("number")))
 
 
 def _in_sampled_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -132,15 +179,14 @@ def _in_sampled_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     stored = materialize(df)
     blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession)
-    group = _group(keys)
-    position = F.struct(group.alias("group"), F.struct(*order).alias("order"))
+    position = F.struct(*keys, *order)
 
-    # JSON brings the cut points back into the plan as a single constant.
-    points = cut_points(stored, position, blocks, _SAMPLE_ROWS_PER_BLOCK * blocks)
-    as_json = points.select(F.to_json("cuts")).first()[0] or "[]"
-    cuts = F.sort_array(F.from_json(F.lit(as_json), points.schema["cuts"].dataType))
+    def group_hash(row: Column) -> Column:
+        return F.xxhash64(F.lit(0), *(row[key] for key in keys))
 
-    ranged = stored.withColumn("_range", range_number(position, cuts, blocks))
-    number = F.col("_range")
-    is_cut = (F.get(cuts, number - 1)["group"] == group) | (F.get(cuts, number)["group"] == group)
-    return _in_blocks(ranged, keys, F.when(is_cut, number)).drop("_range")
+    points = cut_points(stored, position, blocks, _SAMPLE_ROWS_PER_BLOCK * blocks)
+    as_json, cut_groups = points.select(F.to_json("cuts"), F.transform("cuts", group_hash)).first()
+    # JSON brings the cut points back into the plan as a single constant.
+    cuts = F.sort_array(F.from_json(F.lit(as_json or "[]"), points.schema["cuts"].dataType))
+    is_cut = group_hash(position).isin(set(cut_groups or ()))
+    return _in_blocks(stored, keys, F.when(is_cut, range_number(position, cuts, blocks - 1)))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Below the first size a shuffle costs more than it saves. Above the second, about one Parquet row
-# group, a scan has enough splits of its own.
-_SPREAD_FROM_BYTES = 1 << 20
-_SPREAD_UP_TO_BYTES = 128 << 20
+# Spark cuts a scan no finer than this, however many cores are idle.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+# A share smaller than this does not repay its shuffle.
+_SMALLEST_SHARE_BYTES = 1 << 19
 _SAMPLE_SEED = 17
 
 
@@ -21,11 +21,17 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= threshold
 
 
+def useful_partitions(df: DataFrame, at_most: int) -> int:
+    """The number of partitions, up to ``at_most``, that ``df`` is large enough to keep busy."""
+    return max(1, min(at_most, estimated_bytes(df) // _SMALLEST_SHARE_BYTES))
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is too small to be scanned in parallel."""
-    if _SPREAD_FROM_BYTES <= estimated_bytes(df) <= _SPREAD_UP_TO_BYTES:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
+    """Share an input among the cores if it is too small to be scanned by all of them."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = estimated_bytes(df) // _SMALLEST_SPLIT_BYTES + 1
+    shares = useful_partitions(df, cores)
+    return df.repartition(shares) if shares >= 2 * splits else df
 
 
 def sample_about(df: DataFrame, rows: int) -> DataFrame:

@@ -34,17 +34,18 @@ def read_text_shards(spark: SparkSession, path: str, folder_by: str | None = Non
     A large file is read and numbered split by split. ``folder_by`` is the column by which the
     output was sent to subfolders, if any.
     """
-    schema = f"line string, {folder_by} string" if folder_by else "line string"
-    lines = (
-        strict_reader(spark)
-        .schema(schema)
-        .text(path)
-        .select(
-            "*",
-            shard_of_file().alias("shard"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_read_order"),
-        )
+    reader = strict_reader(spark)
+    if folder_by and any(name.startswith(f"{folder_by}=") for name in list_names(spark, path)):
+        text = reader.schema(f"line string, {folder_by} string").text(path)
+    else:
+        text = reader.schema("line string").text(path)
+        if folder_by:
+            text = text.withColumn(folder_by, F.lit(None).cast("string"))
+    lines = text.select(
+        "*",
+        shard_of_file().alias("shard"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_read_order"),
     )
     file = [folder_by, "shard"] if folder_by else ["shard"]
     numbered = number_rows(lines, file, ["_read_order"], "pos", block=F.col("_split"))
