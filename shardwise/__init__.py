@@ -20,6 +20,7 @@ from shardwise.sources.hadoop import CustomWritable, HadoopFormat
 from shardwise.sources.offsets import OffsetTextFormat
 from shardwise.sources.stored_table import StoredTable
 from shardwise.sources.text import TextFormat
+from shardwise.sources.whole_files import WholeFileFormat
 
 __all__ = [
     "Combine",
@@ -39,6 +40,7 @@ __all__ = [
     "SparkFormat",
     "StoredTable",
     "TextFormat",
+    "WholeFileFormat",
     "fold_by_key",
     "map_records",
     "mapper",

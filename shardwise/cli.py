@@ -126,4 +126,4 @@ def _run(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.name)
     check_output(spark, arguments.output, arguments.data_dir, arguments.overwrite)
     result = job(spark, arguments.data_dir)
-    write_output(result, arguments.output, PARQUET, inputs=(), overwrite=arguments.overwrite)
+    write_output(result, arguments.output, PARQUET, overwrite=arguments.overwrite)

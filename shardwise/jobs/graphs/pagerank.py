@@ -1,4 +1,4 @@
-"""PageRank (Page et al., 1999), stored round by round so that a stopped run can resume."""
+"""PageRank (Page et al., 1999), stored iteration by iteration so that a stopped run can resume."""
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +11,21 @@ from shardwise.sources.tables import load_table
 from shardwise.workspace import new_folder
 
 
-def rank_nodes(links: DataFrame, folder: str, rounds: int = 10, damping: float = 0.85) -> DataFrame:
-    """Each node's ``score`` after ``rounds`` rounds. A node without links shares with all nodes.
+def rank_nodes(links: DataFrame, folder: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+    """Each node's ``score`` after ``iterations`` iterations. A node without links shares with all nodes.
 
-    Every round is stored under ``folder``. A later call with the same links, folder and damping
-    starts from the last round that is complete there.
+    Every iteration is stored under ``folder``. A later call with the same links, folder and damping
+    starts from the last iteration that is complete there.
     """
     spark = links.sparkSession
     edges = write_once(complete_links(links).distinct(), f"{folder}/edges")
-    state = write_once(_initial_state(edges), f"{folder}/round-0")
-    done = next(n for n in range(rounds, -1, -1) if is_complete(spark, f"{folder}/round-{n}"))
-    state = spark.read.schema(state.schema).parquet(f"{folder}/round-{done}")
+    state = write_once(_initial_state(edges), f"{folder}/iteration-0")
+    done = next(n for n in range(iterations, -1, -1) if is_complete(spark, f"{folder}/iteration-{n}"))
+    state = spark.read.schema(state.schema).parquet(f"{folder}/iteration-{done}")
     nodes, unlinked = state.agg(F.count("*"), _unlinked_rank()).first()
 
     with repeated_lookup(edges, "src") as follow_links:
-        for number in range(done + 1, rounds + 1 if nodes else 0):
+        for number in range(done + 1, iterations + 1 if nodes else 0):
             shares = state.where("degree > 0").selectExpr("node_id AS src", "rank / degree AS share")
             received = follow_links(shares).selectExpr("dst AS node_id", "0L AS degree", "share")
             base = 1 - damping + damping * unlinked / nodes
@@ -40,13 +40,13 @@ def rank_nodes(links: DataFrame, folder: str, rounds: int = 10, damping: float =
             )
             observation = Observation()
             observed = updated.observe(observation, _unlinked_rank())
-            state = write_once(observed, f"{folder}/round-{number}")
+            state = write_once(observed, f"{folder}/iteration-{number}")
             unlinked = observation.get["unlinked"]
     return state.select("node_id", (F.col("rank") / max(nodes, 1)).alias("score"))
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The PageRank of every node of ``link_pairs`` after ten rounds."""
+    """The PageRank of every node of ``link_pairs`` after ten iterations."""
     return rank_nodes(load_table(spark, data_dir, "link_pairs"), new_folder(spark, "pagerank"))
 
 

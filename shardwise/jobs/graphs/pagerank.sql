@@ -1,4 +1,4 @@
--- Each node's PageRank after ten rounds with a damping of 0.85.
+-- Each node's PageRank after ten iterations with a damping of 0.85.
 WITH RECURSIVE links AS (
     SELECT DISTINCT src, dst FROM link_pairs WHERE src IS NOT NULL AND dst IS NOT NULL
 ),
@@ -7,15 +7,15 @@ nodes AS (
     FROM (SELECT src AS node_id FROM links UNION SELECT dst FROM links)
     LEFT JOIN links ON src = node_id GROUP BY node_id
 ),
-rounds AS (
+iterations AS (
     SELECT 0 AS done, node_id, degree, n, 1 / n AS score FROM nodes
     UNION ALL
     SELECT done + 1, node_id, degree, n,
            0.15 / n + 0.85 * (coalesce(received, 0) + sum(if(degree = 0, score, 0)) OVER () / n)
-    FROM rounds LEFT JOIN (
+    FROM iterations LEFT JOIN (
         SELECT dst, sum(score / degree) AS received
-        FROM rounds JOIN links ON src = node_id GROUP BY dst
+        FROM iterations JOIN links ON src = node_id GROUP BY dst
     ) ON dst = node_id
     WHERE done < 10
 )
-SELECT node_id, score FROM rounds WHERE done = 10
+SELECT node_id, score FROM iterations WHERE done = 10

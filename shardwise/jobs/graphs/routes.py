@@ -35,8 +35,8 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def _skip_chains(edges: DataFrame) -> DataFrame:
     """Link each node that has a single way out directly to the end of its chain of such nodes.
 
-    Relaxation advances one link per round. Pointer doubling crosses a chain in logarithmically many
-    rounds instead. When no more chains end, the remaining ones are loops that lead nowhere.
+    Relaxation advances one link per iteration. Pointer doubling crosses a chain in logarithmically many
+    iterations instead. When no more chains end, the remaining ones are loops that lead nowhere.
     """
     exits = edges.where("src != dst")
     only_exits = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shardwise.jobs.learning.vectors import load_vectors
 
 
-def fit_centres(vectors: DataFrame, clusters: int = 8, max_rounds: int = 10) -> np.ndarray:
+def fit_centres(vectors: DataFrame, clusters: int = 8, max_iterations: int = 10) -> np.ndarray:
     """At most ``clusters`` centres, one per row. A centre that attracts no vector stays put."""
     first = vectors.orderBy("vector_id").select("v").take(clusters)
     centres = np.array([row.v for row in first])
@@ -22,7 +22,7 @@ def fit_centres(vectors: DataFrame, clusters: int = 8, max_rounds: int = 10) ->
         return centres
     points = vectors.select("v").persist()
     try:
-        for _ in range(max_rounds):
+        for _ in range(max_iterations):
             moved = _move_to_means(points, centres)
             if np.array_equal(moved, centres):
                 break
@@ -59,7 +59,7 @@ def kmeans_vectors(spark: SparkSession, data_dir: str, clusters: int = 8) -> Dat
 
 
 def _move_to_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One round. Each task emits a partial sum per coordinate of a centre, and Spark adds them."""
+    """One iteration. Each task emits a partial sum per coordinate of a centre, and Spark adds them."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, members = np.zeros_like(centres), np.zeros(len(centres), np.int64)

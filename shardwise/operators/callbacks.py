@@ -3,6 +3,7 @@
 import enum
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,7 +58,9 @@ def run_callback(
     source, target = RecordType(df.schema), RecordType(schema)
 
     def emit(batches: Iterator[pa.RecordBatch], context: Context) -> Iterator[pa.RecordBatch]:
-        return target.to_batches(task(source.from_batches(batches), context))
+        rows = source.from_batches(batches)
+        if (first := next(rows, None)) is not None:
+            yield from target.to_batches(task(chain([first], rows), context))
 
     if counters is None:
         return df.mapInArrow(

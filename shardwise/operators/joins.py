@@ -89,6 +89,8 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         return matched.unionByName(hot.join(F.broadcast(table.where(is_hot)), key))
 
     try:
+        # The planner learns how a cache is partitioned only once it is filled.
+        cold.count()
         yield join
     finally:
         cold.unpersist()

@@ -91,7 +91,9 @@ class Job:
         output = settings.output if output is None else output
         check_output(spark, output, inputs, overwrite)
         result = self.transform(read_inputs(spark, inputs, self.input_format, settings), counters)
-        write_output(result, output, self.output_format, settings, inputs=(), overwrite=overwrite)
+        write_output(
+            result, output, self.output_format, settings, inputs=inputs, overwrite=overwrite
+        )
 
     def _map(self, records: DataFrame, settings: Settings, counters: Counters | None) -> DataFrame:
         combine = Combine(self.keys, self.combiner) if self.combiner else None

@@ -11,7 +11,7 @@ from shardwise.operators.callbacks import Context, Records, run_callback
 from shardwise.settings import Settings
 from shardwise.sources.filesystem import SUCCESS_MARKER, publish_small_file, qualify
 from shardwise.sources.formats import Format
-from shardwise.sources.task_files import create_file, open_file, scan_files
+from shardwise.sources.task_files import GZIP_SUFFIX, create_file, open_file, scan_files
 
 
 class PythonFormat(Format):
@@ -29,7 +29,7 @@ class PythonFormat(Format):
         raise NotImplementedError
 
     def encode(self, records: Iterator[tuple], stream: BinaryIO, settings: Settings) -> None:
-        """Write the records of one shard."""
+        """Write the records of one shard. They are packed if ``suffix`` ends in ``.gz``."""
         raise NotImplementedError
 
     def read(self, spark: SparkSession, paths: Sequence[str], settings: Settings) -> DataFrame:
@@ -46,7 +46,7 @@ class PythonFormat(Format):
 
         def encode_shard(records: Iterator[tuple], context: Context) -> Records:
             file = f"{folder}/part-{TaskContext.get().partitionId():05d}{self.suffix}"
-            with create_file(file) as stream:
+            with create_file(file, pack=file.endswith(GZIP_SUFFIX)) as stream:
                 self.encode(records, stream, context.settings)
             return [(file,)]
 

@@ -1,19 +1,27 @@
-"""Reading a job's inputs, and writing its output without destroying data unasked."""
+"""Reading a job's inputs, and writing its output without ever destroying data."""
 
+import logging
+import posixpath
 import re
+import uuid
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shardwise.settings import NO_SETTINGS, JobRefused, Settings
-from shardwise.sources.filesystem import exists, expand, is_complete, list_names, overlaps, qualify
+from shardwise.sources import filesystem
 from shardwise.sources.formats import PARQUET, Format
 
+REPLACED_FOLDER = "_replaced"
+
 # The names that a finished or interrupted write leaves at the top of its output folder.
 _JOB_OUTPUT = re.compile(
     r"part-.+|\w+=.*|_SUCCESS|_temporary|_attempt-.+|\.spark-staging-.+|\..+\.crc"
 )
 
+_log = logging.getLogger(__name__)
+
 
 def read_inputs(
     spark: SparkSession,
@@ -37,26 +45,35 @@ def write_output(
     output_format: Format,
     settings: Settings = NO_SETTINGS,
     *,
-    inputs: str | Sequence[str] | None = None,
+    inputs: str | Sequence[str] = (),
     overwrite: bool = False,
 ) -> None:
     """Write one file per partition of ``df`` into the folder ``path``, if ``check_output`` agrees.
 
-    When overwriting, ``inputs`` defaults to the files that ``df`` reads.
+    With ``overwrite``, an earlier output stays in place until the new one is complete, and the two
+    are then swapped. Nothing is deleted: the earlier one is kept under ``_replaced`` beside
+    ``path``.
     """
     spark = df.sparkSession
-    if inputs is None:
-        inputs = df.inputFiles() if overwrite and exists(spark, path) else []
-    if check_output(spark, path, inputs, overwrite):
-        output_format.overwrite(df, path, settings)
-    else:
+    if not check_output(spark, path, inputs, overwrite):
         output_format.write(df, path, settings)
+        return
+
+    target = filesystem.qualify(spark, path)
+    if not inputs and any(filesystem.overlaps(target, unquote(uri)) for uri in df.inputFiles()):
+        raise JobRefused(f"output {path} overlaps the files that it is computed from")
+    parent, name = posixpath.split(target)
+    beside = f"{parent}/{REPLACED_FOLDER}/{quote(name)}-{uuid.uuid4().hex}"
+    output_format.write(df, f"{beside}/new", settings)
+    filesystem.rename(spark, target, f"{beside}/old")
+    filesystem.rename(spark, f"{beside}/new", target)
+    _log.warning("the earlier content of %s is kept in %s/old", path, beside)
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet unless an earlier attempt completed that; return what is stored."""
     spark = df.sparkSession
-    if not is_complete(spark, path):
+    if not filesystem.is_complete(spark, path):
         write_output(df, path, PARQUET, overwrite=True)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -67,17 +84,20 @@ def check_output(
     """Raise ``JobRefused`` unless a job may write to ``path``; say whether it would replace output.
 
     The path must not overlap an input. If it exists, overwriting must have been asked for, and it
-    must hold nothing but the output of a job, so that a mistyped path costs nobody their files.
+    must be a folder of nothing but job output, so that a mistyped path displaces nobody's files.
     """
-    target = qualify(spark, path)
     for pattern in _as_list(inputs):
-        if any(overlaps(target, source) for source in expand(spark, pattern)):
+        target = filesystem.qualify(spark, path)
+        sources = [filesystem.qualify(spark, pattern), *filesystem.expand(spark, pattern)]
+        if any(filesystem.overlaps(target, source) for source in sources):
             raise JobRefused(f"output {path} overlaps input {pattern}")
-    if not exists(spark, path):
+    if not filesystem.exists(spark, path):
         return False
     if not overwrite:
         raise JobRefused(f"output {path} exists already")
-    for name in list_names(spark, path):
+    if not filesystem.is_folder(spark, path):
+        raise JobRefused(f"output {path} is a file, so no job wrote it as its output")
+    for name in filesystem.list_names(spark, path):
         if not _JOB_OUTPUT.fullmatch(name):
             raise JobRefused(f"output {path} holds {name!r}, which no job wrote")
     return True

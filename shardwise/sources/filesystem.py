@@ -22,6 +22,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what exists at ``path`` is a folder."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path at which nothing exists yet."""
+    filesystem, location = hadoop_path(spark, path)
+    _, new_location = hadoop_path(spark, new_path)
+    if filesystem.exists(new_location):
+        raise FileExistsError(new_path)
+    if not filesystem.rename(location, new_location):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     filesystem, location = hadoop_path(spark, folder)
@@ -73,12 +89,11 @@ def read_small_file(spark: SparkSession, path: str) -> str:
 
 def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a metadata file that readers see whole or not at all. It must not exist yet."""
-    filesystem, location = hadoop_path(spark, path)
-    _, draft = hadoop_path(spark, f"{posixpath.dirname(path)}/_attempt-{uuid.uuid4().hex}")
-    stream = filesystem.create(draft, False)
+    draft = f"{posixpath.dirname(path)}/_attempt-{uuid.uuid4().hex}"
+    filesystem, location = hadoop_path(spark, draft)
+    stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)

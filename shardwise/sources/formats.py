@@ -20,10 +20,6 @@ class Format:
         """Write each non-empty partition of ``df`` as one file, in order, into a new folder."""
         raise JobRefused(f"{type(self).__name__} is not an output format")
 
-    def overwrite(self, df: DataFrame, path: str, settings: Settings) -> None:
-        """Like ``write``, in place of an earlier output. Only Spark's own writers can do this."""
-        raise JobRefused(f"{type(self).__name__} cannot replace {path}; choose a new folder")
-
 
 @dataclass(frozen=True)
 class SparkFormat(Format):
@@ -43,13 +39,7 @@ class SparkFormat(Format):
         return reader.options(**self._options(settings)).load(list(paths))
 
     def write(self, df: DataFrame, path: str, settings: Settings) -> None:
-        self._writer(df, settings).save(path)
-
-    def overwrite(self, df: DataFrame, path: str, settings: Settings) -> None:
-        self._writer(df, settings).mode("overwrite").save(path)
-
-    def _writer(self, df: DataFrame, settings: Settings) -> DataFrameWriter:
-        return shard_writer(df).format(self.name).options(**self._options(settings))
+        shard_writer(df).format(self.name).options(**self._options(settings)).save(path)
 
     def _options(self, settings: Settings) -> dict[str, str]:
         # Only dotted names are handed on: a job's own "path" or "header" is not meant for Spark.
@@ -65,5 +55,5 @@ def strict_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def shard_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer that keeps each partition in one file and, on overwriting, keeps no old file."""
-    return df.write.options(maxRecordsPerFile=0, partitionOverwriteMode="static")
+    """A writer that keeps each partition in one file even where the session would cut it up."""
+    return df.write.option("maxRecordsPerFile", 0)

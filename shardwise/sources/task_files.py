@@ -37,8 +37,8 @@ def open_file(path: str) -> Iterator[BinaryIO]:
 
 
 @contextmanager
-def create_file(path: str) -> Iterator[BinaryIO]:
-    """Write the file at a qualified path.
+def create_file(path: str, pack: bool = False) -> Iterator[BinaryIO]:
+    """Write the file at a qualified path, as gzip if ``pack`` is set.
 
     The bytes go to a hidden file that takes the name only once it is whole, so a lost or repeated
     task leaves neither half a file nor a second one.
@@ -47,7 +47,7 @@ def create_file(path: str) -> Iterator[BinaryIO]:
     folder = posixpath.dirname(location)
     draft = f"{folder}/_attempt-{uuid.uuid4().hex}"
     filesystem.create_dir(folder)
-    with filesystem.open_output_stream(draft, buffer_size=1 << 20) as stream:
+    with filesystem.open_output_stream(draft, "gzip" if pack else None, buffer_size=1 << 20) as stream:
         yield stream
     filesystem.move(draft, location)
 

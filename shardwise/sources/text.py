@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.functions.lines import format_record
@@ -31,16 +31,10 @@ class TextFormat(Format):
         return lines.select(F.make_valid_utf8("value").alias("line"))
 
     def write(self, df: DataFrame, path: str, settings: Settings) -> None:
-        self._writer(df, settings).text(path)
-
-    def overwrite(self, df: DataFrame, path: str, settings: Settings) -> None:
-        self._writer(df, settings).mode("overwrite").text(path)
-
-    def _writer(self, df: DataFrame, settings: Settings) -> DataFrameWriter:
         separator = settings.get(SEPARATOR, "\t") if self.separator is None else self.separator
         folders = [self.folder_by] if self.folder_by else []
         fields = [name for name in df.columns if name not in folders]
         line = format_record(*map(F.col, fields), separator=separator)
         lines = df.dropna("all", subset=fields).select(line.alias("_line"), *folders)
         writer = shard_writer(lines).partitionBy(*folders)
-        return writer.option("compression", settings.codec or "none")
+        writer.text(path, compression=settings.codec or "none")

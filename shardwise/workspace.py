@@ -65,23 +65,23 @@ def split_by(df: DataFrame, column: str) -> list[tuple[Any, DataFrame]]:
 
 
 class RollingTable:
-    """The state of an iterative job. Only the latest round stays on storage."""
+    """The state of an iterative job. Only the latest iteration stays on storage."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._folder = new_folder(spark, label)
-        self._round = 0
+        self._iteration = 0
 
     def advance(self, state: DataFrame, progress: Column) -> tuple[DataFrame, int]:
-        """Store the next round; return it with the aggregate ``progress``, taken during the write.
+        """Store the next iteration; return it with the aggregate ``progress``, taken during the write.
 
-        The DataFrame returned for the round before is no longer readable afterwards.
+        The DataFrame returned for the iteration before is no longer readable afterwards.
         """
-        self._round += 1
+        self._iteration += 1
         observation = Observation()
         observed = state.observe(observation, progress.alias("progress"))
-        stored = _store(observed, f"{self._folder}/round-{self._round}")
-        filesystem, superseded = hadoop_path(self._spark, f"{self._folder}/round-{self._round - 1}")
+        stored = _store(observed, f"{self._folder}/iteration-{self._iteration}")
+        filesystem, superseded = hadoop_path(self._spark, f"{self._folder}/iteration-{self._iteration - 1}")
         filesystem.delete(superseded, True)
         return stored, observation.get["progress"]
 
