@@ -49,21 +49,21 @@ def find_frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     counters = _COUNTERS_PER_WORD * one_in
     parts = (
         explode_words(lines, "line")
-        # Sketches cannot be merged when there is none, so add a null, which no count includes.
-        .unionByName(lines.sparkSession.sql("SELECT string(NULL) AS word"))
         .groupBy(merge_group())
         .agg(
-            F.count("word").alias("n_words"),
+            F.count("*").alias("n_words"),
             F.expr(f"approx_top_k_accumulate(word, {counters:d})").alias("part"),
         )
     )
-    merged = parts.selectExpr(
-        "sum(n_words) AS n_words", f"approx_top_k_combine(part, {counters:d}) AS sketch"
+    # An ungrouped merge would also run on empty partitions, where approx_top_k_combine fails.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.sum("n_words").alias("n_words"),
+        F.expr(f"approx_top_k_combine(part, {counters:d})").alias("sketch"),
     )
     candidates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {2 * one_in:d})) AS (word, est_cnt)", "n_words"
     )
-    return candidates.where(f"word IS NOT NULL AND est_cnt * {one_in:d} >= n_words")
+    return candidates.where(f"est_cnt * {one_in:d} >= n_words")
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,48 +1,46 @@
-"""PageRank (Page et al., 1999), stored iteration by iteration so that a stopped run can resume."""
+"""PageRank (Page et al., 1999), with every iteration stored so that a stopped run can resume.
+
+The stored state has each node's out-``degree`` and its ``rank``: its score times the node count.
+"""
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shardwise.filesystem import is_complete
 from shardwise.jobs.graphs.adjacency import complete_links
 from shardwise.operators.joins import repeated_lookup
 from shardwise.sources.datasets import write_once
-from shardwise.sources.filesystem import is_complete
 from shardwise.sources.tables import load_table
 from shardwise.workspace import new_folder
 
 
-def rank_nodes(links: DataFrame, folder: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """Each node's ``score`` after ``iterations`` iterations. A node without links shares with all nodes.
+def rank_nodes(
+    links: DataFrame, folder: str, iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
+    """Each node's ``score``. A node without outgoing links shares its score with all nodes.
 
-    Every iteration is stored under ``folder``. A later call with the same links, folder and damping
-    starts from the last iteration that is complete there.
+    A later call with the same links, folder and damping starts from the last iteration that is
+    complete in ``folder``.
     """
     spark = links.sparkSession
+    paths = [f"{folder}/iteration-{number}" for number in range(iterations + 1)]
     edges = write_once(complete_links(links).distinct(), f"{folder}/edges")
-    state = write_once(_initial_state(edges), f"{folder}/iteration-0")
-    done = next(n for n in range(iterations, -1, -1) if is_complete(spark, f"{folder}/iteration-{n}"))
-    state = spark.read.schema(state.schema).parquet(f"{folder}/iteration-{done}")
+    schema = write_once(_initial_state(edges), paths[0]).schema
+    done = max(number for number, path in enumerate(paths) if is_complete(spark, path))
+    state = spark.read.schema(schema).parquet(paths[done])
     nodes, unlinked = state.agg(F.count("*"), _unlinked_rank()).first()
+    if not nodes:
+        return state.selectExpr("node_id", "rank AS score")
 
     with repeated_lookup(edges, "src") as follow_links:
-        for number in range(done + 1, iterations + 1 if nodes else 0):
-            shares = state.where("degree > 0").selectExpr("node_id AS src", "rank / degree AS share")
-            received = follow_links(shares).selectExpr("dst AS node_id", "0L AS degree", "share")
-            base = 1 - damping + damping * unlinked / nodes
-            # The sum is partial in every task, so a hub's incoming links never meet in one place.
-            updated = (
-                received.unionByName(state.selectExpr("node_id", "degree", "0D AS share"))
-                .groupBy("node_id")
-                .agg(
-                    F.max("degree").alias("degree"),
-                    (base + damping * F.sum("share")).alias("rank"),
-                )
-            )
+        for path in paths[done + 1 :]:
+            linked = state.where("degree > 0")
+            sent = follow_links(linked.selectExpr("node_id AS src", "rank / degree AS share"))
+            updated = _next_state(state, sent, 1 - damping + damping * unlinked / nodes, damping)
             observation = Observation()
-            observed = updated.observe(observation, _unlinked_rank())
-            state = write_once(observed, f"{folder}/iteration-{number}")
+            state = write_once(updated.observe(observation, _unlinked_rank()), path)
             unlinked = observation.get["unlinked"]
-    return state.select("node_id", (F.col("rank") / max(nodes, 1)).alias("score"))
+    return state.select("node_id", (F.col("rank") / nodes).alias("score"))
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +49,22 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _initial_state(edges: DataFrame) -> DataFrame:
-    """Each node's out-degree and its ``rank``, which is its score times the number of nodes."""
     ends = edges.selectExpr("stack(2, src, 1, dst, 0) AS (node_id, outgoing)")
     return ends.groupBy("node_id").agg(F.sum("outgoing").alias("degree"), F.lit(1.0).alias("rank"))
 
 
+def _next_state(state: DataFrame, sent: DataFrame, base: float, damping: float) -> DataFrame:
+    """Sum what each node receives, in every task first, so a hub's links never meet in one place.
+
+    Adding the old state as zero shares keeps the nodes that receive nothing, without a second join.
+    """
+    return (
+        sent.selectExpr("dst AS node_id", "0L AS degree", "share")
+        .unionByName(state.selectExpr("node_id", "degree", "0D AS share"))
+        .groupBy("node_id")
+        .agg(F.max("degree").alias("degree"), (base + damping * F.sum("share")).alias("rank"))
+    )
+
+
 def _unlinked_rank() -> Column:
     return F.expr("sum(IF(degree = 0, rank, 0D)) AS unlinked")

@@ -35,8 +35,8 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def _skip_chains(edges: DataFrame) -> DataFrame:
     """Link each node that has a single way out directly to the end of its chain of such nodes.
 
-    Relaxation advances one link per iteration. Pointer doubling crosses a chain in logarithmically many
-    iterations instead. When no more chains end, the remaining ones are loops that lead nowhere.
+    Relaxation advances one link per step. Pointer doubling crosses a chain in logarithmically many
+    steps instead. When no more chains end, the remaining ones are loops that lead nowhere.
     """
     exits = edges.where("src != dst")
     only_exits = (
@@ -73,11 +73,16 @@ def _relax(edges: DataFrame, target: int) -> DataFrame:
     with repeated_lookup(edges, "dst") as links_into:
         while improved:
             frontier = routes.where("improved").selectExpr("node_id AS dst", "distance", "hops")
-            offers = links_into(frontier).selectExpr("src", "distance + cost", "hops + length", "true")
+            offers = links_into(frontier).selectExpr(
+                "src AS node_id",
+                "distance + cost AS distance",
+                "hops + length AS hops",
+                "true AS improved",
+            )
             # A known route sorts before an equal offer, so only a real gain counts as improved.
             best = (
                 routes.withColumn("improved", F.lit(False))
-                .union(offers)
+                .unionByName(offers)
                 .groupBy("node_id")
                 .agg(F.expr("min(struct(distance, hops, improved)) AS best"))
                 .select("node_id", "best.*")

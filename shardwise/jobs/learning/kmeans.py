@@ -9,8 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shardwise.jobs.learning.passes import cached, sum_over_batches
 from shardwise.jobs.learning.vectors import load_vectors
 
 
@@ -20,15 +20,12 @@ def fit_centres(vectors: DataFrame, clusters: int = 8, max_iterations: int = 10)
     centres = np.array([row.v for row in first])
     if not first:
         return centres
-    points = vectors.select("v").persist()
-    try:
+    with cached(vectors.select("v")) as points:
         for _ in range(max_iterations):
             moved = _move_to_means(points, centres)
             if np.array_equal(moved, centres):
                 break
             centres = moved
-    finally:
-        points.unpersist()
     return centres
 
 
@@ -59,33 +56,17 @@ def kmeans_vectors(spark: SparkSession, data_dir: str, clusters: int = 8) -> Dat
 
 
 def _move_to_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One iteration. Each task emits a partial sum per coordinate of a centre, and Spark adds them."""
+    clusters, dimensions = centres.shape
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, members = np.zeros_like(centres), np.zeros(len(centres), np.int64)
-        for batch in batches:
-            matrix = _as_matrix(batch["v"])
-            nearest = _squared_distances(matrix, centres).argmin(axis=0)
-            np.add.at(sums, nearest, matrix)
-            members += np.bincount(nearest, minlength=len(centres))
-        yield pa.record_batch(
-            {
-                "cell": np.arange(sums.size),
-                "total": sums.ravel(),
-                "members": members.repeat(centres.shape[1]),
-            }
-        )
-
-    means = (
-        points.mapInArrow(partial_sums, "cell bigint, total double, members bigint")
-        .where("members > 0")
-        .groupBy("cell")
-        .agg(F.expr("sum(total) / sum(members)"))
-    )
-    moved = centres.copy()
-    for cell, mean in means.collect():
-        moved.flat[cell] = mean
-    return moved
+    def counts_and_sums(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = _as_matrix(batch["v"])
+        nearest = _squared_distances(matrix, centres).argmin(axis=0)
+        amounts = [np.ones(len(matrix)), *matrix.T]
+        return np.column_stack([np.bincount(nearest, amount, clusters) for amount in amounts])
+
+    totals = sum_over_batches(points, counts_and_sums, (clusters, 1 + dimensions))
+    members, sums = totals[:, :1], totals[:, 1:]
+    return np.divide(sums, members, out=centres.copy(), where=members > 0)
 
 
 def _as_matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -1,57 +1,63 @@
-"""Topics discovered from word counts, by MLlib's online latent Dirichlet allocation."""
+"""Topics discovered from word counts, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+From a random start, which is all that MLlib's LDA offers, two themes often end up in one topic.
+Here the start is the leading singular vectors of the file-by-word matrix, rotated to be sparse
+(Rohe and Zeng, 2023). A few passes of expectation-maximization then suffice.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shardwise.jobs.counting.word_count import count_words
+from shardwise.jobs.learning.passes import cached, sum_over_batches
 from shardwise.operators.joins import lookup
-from shardwise.session import shuffle_partitions
+from shardwise.operators.sequences import number_rows
 from shardwise.sources.tables import load_corpus
 from shardwise.workspace import materialize
 
 _MIX_SCHEMA = "file_id bigint, topic_no int, share double, top_words string"
-# The model is a dense matrix of topics by words that every task holds, so its width is fixed.
-_MODEL_WORDS = 1 << 16
 _MIN_FILES_PER_WORD = 5
 _MAX_SHARE_OF_FILES = 0.3
-_FILES_PER_STEP = 1000
-_MIN_SHARE_PER_STEP = 0.05
+# A longer file's counts are scaled down to this sum, or one archive would decide all the topics.
+_MAX_FILE_WEIGHT = 200
+_SPARE_VECTORS = 10
+_POWER_PASSES = 4
+_ROTATION_STEPS = 50
+_MIX_STEPS = 8
+_SMOOTHING = 0.1
+_ENTRIES_AT_ONCE = 1 << 18
 _WORDS_PER_LABEL = 8
 
 
-def discover_topics(lines: DataFrame, topics: int = 6, steps: int = 20, seed: int = 1) -> DataFrame:
+def discover_topics(
+    lines: DataFrame, topics: int = 6, passes: int = 3, max_columns: int = 1 << 16
+) -> DataFrame:
     """Per file with words and ``topic_no``, the topic's ``share`` and its ``top_words``.
 
     A file's shares sum to 1. They are equal if it has none of the words that tell topics apart.
+    Every task holds the model, a matrix of ``topics`` by at most ``max_columns``.
     """
     counts = materialize(count_words(lines, by=["file_id"]))
-    files = counts.select("file_id").distinct().count()
-    if not files:
+    n_files = counts.select("file_id").distinct().count()
+    if not n_files:
         return lines.sparkSession.createDataFrame([], _MIX_SCHEMA)
-    vocabulary = _choose_vocabulary(counts, files)
-    documents = _count_vectors(counts, vocabulary)
-
-    model = LDA(
-        k=topics,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(_FILES_PER_STEP / files, _MIN_SHARE_PER_STEP)),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(documents)
-
-    mixes = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
-    return mixes.select(
-        "file_id", F.array_max("mix").alias("peak"), F.posexplode("mix").alias("topic_no", "share")
-    ).select(
-        "file_id",
-        "topic_no",
-        F.when(F.col("peak") > 0, F.col("share")).otherwise(1 / topics).alias("share"),
-        F.lit(_label_topics(model, vocabulary))[F.col("topic_no")].alias("top_words"),
-    )
+    vocabulary = _assign_columns(counts, n_files, max_columns)
+    files = _weigh_files(counts, vocabulary)
+
+    with cached(files):
+        model = _spectral_start(files, topics, min(vocabulary.count(), max_columns))
+        for _ in range(passes):
+            model = _SMOOTHING + sum_over_batches(files, partial(_reassign, model), model.shape)
+
+    mixes = files.mapInArrow(partial(_infer_mixes, model), "file_id bigint, mix array<double>")
+    shares = mixes.select("file_id", F.posexplode("mix").alias("topic_no", "share"))
+    return shares.withColumn("top_words", F.lit(_label(model, vocabulary))[F.col("topic_no")])
 
 
 def topic_model(spark: SparkSession, data_dir: str, topics: int = 6) -> DataFrame:
@@ -59,47 +65,120 @@ def topic_model(spark: SparkSession, data_dir: str, topics: int = 6) -> DataFram
     return discover_topics(load_corpus(spark, data_dir), topics)
 
 
-def _choose_vocabulary(counts: DataFrame, files: int) -> DataFrame:
-    """Number the most widespread words among those that are neither rare nor nearly everywhere.
+def _assign_columns(counts: DataFrame, n_files: int, max_columns: int) -> DataFrame:
+    """The ``place`` and model ``column`` of each word that is neither rare nor nearly everywhere.
 
-    A corpus too small to have such words uses what it has.
+    The most widespread words get half of the columns to themselves, and the others share the rest.
+    A corpus too small to have such words uses all that it has.
     """
-    spread_of_words = counts.groupBy("word").agg(F.count("*").alias("files"))
-    telling = F.col("files").between(_MIN_FILES_PER_WORD, _MAX_SHARE_OF_FILES * files)
-    order = [F.desc("files"), "word"]
-    for candidates in (spread_of_words.where(telling), spread_of_words):
-        chosen = candidates.orderBy(*order).limit(_MODEL_WORDS)
-        index = F.row_number().over(Window.orderBy(*order)) - 1
-        vocabulary = materialize(chosen.select("word", index.alias("index")))
-        if not vocabulary.isEmpty():
-            break
-    return vocabulary
-
-
-def _count_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each file's counts as a sparse vector, no longer than the vocabulary however large the file.
-
-    The vectors are written in their storage form and read back as vectors, which needs no UDF.
-    """
-    entries = "sort_array(collect_list(struct(index, cnt)) FILTER (WHERE index IS NOT NULL))"
-    sparse = f"""
-        struct(0Y AS type, {vocabulary.count():d} AS size, entries.index AS indices,
-               CAST(entries.cnt AS array<double>) AS values) AS features
-    """
-    vectors = (
-        lookup(counts, vocabulary, "word", "left")
+    spread = counts.groupBy("word").agg(F.count("*").alias("n"))
+    telling = spread.where(F.col("n").between(_MIN_FILES_PER_WORD, _MAX_SHARE_OF_FILES * n_files))
+    chosen = (spread if telling.isEmpty() else telling).selectExpr("word", "-n AS rarity")
+    ranked = number_rows(chosen, [], ["rarity", "word"], "place")
+    index, half = F.col("place") - 1, max_columns // 2
+    column = F.when(index < half, index).otherwise(half + index % half).cast("int")
+    return materialize(ranked.select("word", "place", column.alias("column")))
+
+
+def _weigh_files(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each file's ``columns`` and their ``weights``: no more of them than the model is wide."""
+    per_file = (
+        lookup(counts, vocabulary.drop("place"), "word", "left")
+        .groupBy("file_id", "column")
+        .agg(F.expr("sum(cnt) FILTER (WHERE column IS NOT NULL) AS cnt"))
         .groupBy("file_id")
-        .agg(F.expr(entries).alias("entries"))
-        .selectExpr("file_id", sparse)
-        .repartition(shuffle_partitions(counts.sparkSession), "file_id")
-        .sortWithinPartitions("file_id")
+        .agg(
+            F.expr("collect_list(struct(column, cnt)) FILTER (WHERE cnt > 0) AS cells"),
+            F.expr(f"least(1D, {_MAX_FILE_WEIGHT} / sum(cnt)) AS scale"),
+        )
     )
-    return materialize(vectors, StructType().add("file_id", "long").add("features", VectorUDT()))
-
-
-def _label_topics(model: LDAModel, vocabulary: DataFrame) -> list[str]:
-    """The heaviest words of each topic, joined by spaces."""
-    described = sorted(model.describeTopics(_WORDS_PER_LABEL).collect())
-    wanted = {index for topic in described for index in topic.termIndices}
-    word_at = dict(vocabulary.where(F.col("index").isin(wanted)).select("index", "word").collect())
-    return [" ".join(word_at[index] for index in topic.termIndices) for topic in described]
+    weights = "transform(cells.cnt, cnt -> cnt * scale) AS weights"
+    return materialize(per_file.selectExpr("file_id", "cells.column AS columns", weights))
+
+
+def _spectral_start(files: DataFrame, topics: int, width: int) -> np.ndarray:
+    """Word weights per topic, from subspace iteration on the words' co-occurrence in files."""
+    [frequency] = sum_over_batches(files, partial(_frequency, width), (1, width))
+    scale = np.sqrt(frequency + frequency.mean())
+    vectors = np.random.default_rng(0).normal(size=(topics + _SPARE_VECTORS, width))
+    for _ in range(_POWER_PASSES):
+        product = sum_over_batches(files, partial(_cooccur, vectors / scale), vectors.shape)
+        vectors = np.linalg.svd(product / scale, full_matrices=False)[2]
+
+    # The quartimax rotation turns each vector towards a few words of its own, with a positive sign.
+    rotated = leading = np.resize(vectors[:topics], (topics, width))
+    for _ in range(_ROTATION_STEPS):
+        left, _, right = np.linalg.svd(rotated**3 @ leading.T)
+        rotated = left @ right @ leading
+    positive = np.maximum(rotated * np.sign((rotated**3).sum(axis=1, keepdims=True)), 0)
+    return positive * scale + _SMOOTHING * frequency / np.linalg.norm(scale)
+
+
+def _label(model: np.ndarray, vocabulary: DataFrame) -> list[str]:
+    """Per topic, the words that it favours most over the other topics, joined by spaces."""
+    likelihood = model / model.sum(axis=1, keepdims=True)
+    favoured = np.argsort(likelihood.mean(axis=0) - likelihood)[:, :_WORDS_PER_LABEL].tolist()
+    places = {column + 1 for columns in favoured for column in columns}
+    word_of = dict(vocabulary.where(F.col("place").isin(places)).select("column", "word").collect())
+    return [" ".join(word_of[column] for column in columns) for columns in favoured]
+
+
+class _Entries(NamedTuple):
+    """The non-zero entries of some rows of the file-by-word matrix, inside a task."""
+
+    file_ids: pa.Array
+    rows: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+
+    def by_file(self, values: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(self.rows, row, len(self.file_ids)) for row in values])
+
+    def by_column(self, values: np.ndarray, width: int) -> np.ndarray:
+        return np.array([np.bincount(self.columns, row, width) for row in values])
+
+    def explain(self, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each file's mix of topics, and each entry's weight divided among the topics."""
+        likelihood = (model / model.sum(axis=1, keepdims=True))[:, self.columns]
+        mixes = np.ones((len(model), len(self.file_ids)))
+        for _ in range(_MIX_STEPS):
+            divided = likelihood * mixes[:, self.rows]
+            divided *= self.weights / divided.sum(axis=0)
+            mixes = _SMOOTHING + self.by_file(divided)
+        return mixes / mixes.sum(axis=0), divided
+
+
+def _entries(batch: pa.RecordBatch) -> Iterator[_Entries]:
+    """A batch of files in parts of a bounded number of entries."""
+    columns = batch["columns"].flatten()
+    if len(columns) > _ENTRIES_AT_ONCE and len(batch) > 1:
+        yield from _entries(batch[: len(batch) // 2])
+        yield from _entries(batch[len(batch) // 2 :])
+    else:
+        arrays = batch["columns"].value_parent_indices(), columns, batch["weights"].flatten()
+        yield _Entries(batch["file_id"], *(array.to_numpy() for array in arrays))
+
+
+def _frequency(width: int, batch: pa.RecordBatch) -> np.ndarray:
+    return sum(part.by_column([part.weights], width) for part in _entries(batch))
+
+
+def _cooccur(vectors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """``vectors`` times the words' co-occurrence matrix, which is never formed."""
+    total = np.zeros_like(vectors)
+    for part in _entries(batch):
+        lengths = part.by_file([part.weights]) + _MAX_FILE_WEIGHT / 2
+        projected = part.by_file(vectors[:, part.columns] * part.weights) / lengths
+        total += part.by_column(projected[:, part.rows] * part.weights, vectors.shape[1])
+    return total
+
+
+def _reassign(model: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    return sum(part.by_column(part.explain(model)[1], model.shape[1]) for part in _entries(batch))
+
+
+def _infer_mixes(model: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in _entries(batch):
+            mixes, _ = part.explain(model)
+            yield pa.record_batch({"file_id": part.file_ids, "mix": mixes.T.tolist()})

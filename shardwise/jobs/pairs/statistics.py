@@ -50,8 +50,8 @@ def estimate_percentiles(
         .groupBy(key)
         .agg(F.sum("n").alias("n"), F.kll_merge_agg_bigint("part").alias("sketch"))
     )
-    ranks = F.lit([percent / 100 for percent in percents])
-    estimates = F.arrays_zip(F.lit(list(percents)), F.kll_sketch_get_quantile_bigint("sketch", ranks))
+    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percents]))
+    estimates = F.arrays_zip(F.lit(list(percents)), values)
     rows = sketches.select(key, "n", F.inline(estimates).alias("pct", f"est_{value}"))
     return rows.select(key, "pct", "n", f"est_{value}")
 

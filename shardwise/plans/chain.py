@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from shardwise.filesystem import completed_at
 from shardwise.plans.job import Job
 from shardwise.sources.datasets import check_output
-from shardwise.sources.filesystem import completed_at
 
 
 def run_chain(

@@ -6,8 +6,8 @@ from collections.abc import Container
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardwise.filesystem import overlaps
 from shardwise.settings import JobRefused, Settings
-from shardwise.sources.filesystem import overlaps
 
 
 def read_descriptions(job_settings: DataFrame) -> dict[str, Settings]:

@@ -7,9 +7,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shardwise.filesystem import SUCCESS_MARKER, publish_small_file, qualify
 from shardwise.operators.callbacks import Context, Records, run_callback
 from shardwise.settings import Settings
-from shardwise.sources.filesystem import SUCCESS_MARKER, publish_small_file, qualify
 from shardwise.sources.formats import Format
 from shardwise.sources.task_files import GZIP_SUFFIX, create_file, open_file, scan_files
 

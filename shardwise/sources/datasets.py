@@ -9,8 +9,8 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shardwise import filesystem
 from shardwise.settings import NO_SETTINGS, JobRefused, Settings
-from shardwise.sources import filesystem
 from shardwise.sources.formats import PARQUET, Format
 
 REPLACED_FOLDER = "_replaced"

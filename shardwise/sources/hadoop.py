@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
+from shardwise.filesystem import hadoop_path
 from shardwise.operators.records import as_struct
 from shardwise.settings import JobRefused, Settings
-from shardwise.sources.filesystem import hadoop_path
 from shardwise.sources.formats import Format
 
 _IO = "org.apache.hadoop.io"

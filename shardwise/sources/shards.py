@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shardwise.filesystem import list_names
 from shardwise.operators.sequences import number_rows
 from shardwise.sources.datasets import read_inputs
-from shardwise.sources.filesystem import list_names
 from shardwise.sources.formats import Format, strict_reader
 
 _PART_FILE_PATTERN = "^part-(?:[mr]-)?([0-9]+)"

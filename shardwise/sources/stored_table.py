@@ -13,8 +13,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shardwise.filesystem import list_names, publish_small_file, read_small_file
 from shardwise.operators.records import as_struct
-from shardwise.sources.filesystem import list_names, publish_small_file, read_small_file
 from shardwise.sources.formats import strict_reader
 
 

@@ -47,7 +47,8 @@ def create_file(path: str, pack: bool = False) -> Iterator[BinaryIO]:
     folder = posixpath.dirname(location)
     draft = f"{folder}/_attempt-{uuid.uuid4().hex}"
     filesystem.create_dir(folder)
-    with filesystem.open_output_stream(draft, "gzip" if pack else None, buffer_size=1 << 20) as stream:
+    compression = "gzip" if pack else None
+    with filesystem.open_output_stream(draft, compression, buffer_size=1 << 20) as stream:
         yield stream
     filesystem.move(draft, location)
 

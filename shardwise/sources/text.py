@@ -33,8 +33,8 @@ class TextFormat(Format):
     def write(self, df: DataFrame, path: str, settings: Settings) -> None:
         separator = settings.get(SEPARATOR, "\t") if self.separator is None else self.separator
         folders = [self.folder_by] if self.folder_by else []
-        fields = [name for name in df.columns if name not in folders]
-        line = format_record(*map(F.col, fields), separator=separator)
-        lines = df.dropna("all", subset=fields).select(line.alias("_line"), *folders)
+        fields = [F.col(name).cast("string") for name in df.columns if name not in folders]
+        line = format_record(*fields, separator=separator)
+        lines = df.where(F.coalesce(*fields).isNotNull()).select(line.alias("_line"), *folders)
         writer = shard_writer(lines).partitionBy(*folders)
         writer.text(path, compression=settings.codec or "none")

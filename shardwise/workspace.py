@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from shardwise.sources.filesystem import hadoop_path
+from shardwise.filesystem import hadoop_path
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -68,21 +68,20 @@ class RollingTable:
     """The state of an iterative job. Only the latest iteration stays on storage."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
         self._folder = new_folder(spark, label)
-        self._iteration = 0
+        self._latest: str | None = None
 
     def advance(self, state: DataFrame, progress: Column) -> tuple[DataFrame, int]:
-        """Store the next iteration; return it with the aggregate ``progress``, taken during the write.
+        """Store the next state; return it with the aggregate ``progress``, taken during the write.
 
-        The DataFrame returned for the iteration before is no longer readable afterwards.
+        The state that was returned before is no longer readable afterwards.
         """
-        self._iteration += 1
-        observation = Observation()
-        observed = state.observe(observation, progress.alias("progress"))
-        stored = _store(observed, f"{self._folder}/iteration-{self._iteration}")
-        filesystem, superseded = hadoop_path(self._spark, f"{self._folder}/iteration-{self._iteration - 1}")
-        filesystem.delete(superseded, True)
+        path, observation = f"{self._folder}/{uuid.uuid4().hex}", Observation()
+        stored = _store(state.observe(observation, progress.alias("progress")), path)
+        if self._latest:
+            filesystem, superseded = hadoop_path(state.sparkSession, self._latest)
+            filesystem.delete(superseded, True)
+        self._latest = path
         return stored, observation.get["progress"]
 
 

@@ -39,8 +39,8 @@ def write_tables(folder, tables):
     return str(folder)
 
 
-def odd_rows():
-    draw = random.Random(5)
+def odd_rows(seed=5):
+    draw = random.Random(seed)
     return {
         "corpus_lines": _corpus_lines(draw),
         "corpus_files": [

@@ -136,13 +136,13 @@ def test_a_load_that_stops_midway_leaves_the_table_usable(spark, tmp_path):
     assert rows(table.read()) == [(0, 2)]
 
 
-def test_a_rolling_table_keeps_only_its_latest_round(spark):
+def test_a_rolling_table_keeps_only_its_latest_state(spark):
     table, state = RollingTable(spark, "test"), spark.range(4)
     for expected in (10, 14, 18):
         state, progress = table.advance(state.selectExpr("id + 1 AS id"), F.sum("id"))
         assert progress == expected
-    round_folder = Path(urlparse(state.inputFiles()[0]).path).parent
-    assert list(round_folder.parent.iterdir()) == [round_folder]
+    state_folder = Path(urlparse(state.inputFiles()[0]).path).parent
+    assert list(state_folder.parent.iterdir()) == [state_folder]
 
 
 def test_a_cluster_must_name_its_shared_folder():

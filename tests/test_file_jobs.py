@@ -106,7 +106,8 @@ def test_every_index_file_is_sorted(spark, odd_dir, tmp_path, as_if_large):
 def test_merging_keeps_every_record_in_sorted_shards(spark, data_dir, tmp_path):
     merge_datasets(spark, [table_path(data_dir, "text_pairs")] * 2, f"{tmp_path}/out", shards=7)
     merged = rows(read_merged(spark, f"{tmp_path}/out").orderBy("shard", "pos"))
-    assert_same_rows([row[:2] for row in merged], query(data_dir, "SELECT k, v FROM text_pairs") * 2)
+    pairs = query(data_dir, "SELECT k, v FROM text_pairs")
+    assert_same_rows([row[:2] for row in merged], pairs * 2)
     for shard, records in groupby(merged, key=lambda row: row[2]):
         keys, _, _, key_numbers, places = zip(*records)
         ordered = sorted(keys, key=lambda key: (key is not None, key))

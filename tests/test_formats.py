@@ -21,8 +21,8 @@ from shardwise import (
     read_inputs,
     write_output,
 )
+from shardwise.filesystem import is_complete
 from shardwise.settings import COMPRESS, COMPRESSION_CODEC, GZIP_CODEC, SEPARATOR
-from shardwise.sources.filesystem import is_complete
 from shardwise.sources.shards import read_each_shard, read_text_shards
 from tests.support import assert_same_rows, part_files, part_texts, rows, session_conf, write_files
 

@@ -1,7 +1,7 @@
 """Models are held to single-machine versions, or to labels that they have not seen."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -99,6 +99,25 @@ def test_topics_recover_the_themes_without_labels(themed_lines):
     assert sum(words.startswith(f"{file_id % 3}-") for file_id, words in main_words) >= 85
 
 
+def test_words_share_columns_when_there_are_more_than_the_model_holds(themed_lines):
+    mixes = discover_topics(themed_lines, topics=3, max_columns=100)
+    main_topics = rows(mixes.groupBy("file_id").agg(F.max_by("topic_no", "share")))
+    pairings = Counter((file_id % 3, topic) for file_id, topic in main_topics).most_common(3)
+    assert len({topic for (_, topic), _ in pairings}) == 3
+    assert sum(files for _, files in pairings) >= 85
+
+
+def test_topics_agree_with_the_labels_given_by_hand(spark, sample_dir):
+    labels = dict(query(sample_dir, "SELECT file_id, topic FROM corpus_files"))
+    mixes = topic_model(spark, sample_dir)
+    labels_per_topic = defaultdict(Counter)
+    for file_id, topic in rows(mixes.groupBy("file_id").agg(F.max_by("topic_no", "share"))):
+        if labels.get(file_id):
+            labels_per_topic[topic][labels[file_id]] += 1
+    agreeing = sum(max(found.values()) for found in labels_per_topic.values())
+    assert agreeing >= 0.8 * sum(found.total() for found in labels_per_topic.values())
+
+
 def test_every_file_with_words_gets_a_whole_mix(spark, data_dir):
     shares = defaultdict(list)
     for file_id, _, share, _ in rows(topic_model(spark, data_dir)):

@@ -20,7 +20,7 @@ NOON = datetime(2024, 6, 3, 12)
 
 @pytest.fixture
 def run_with_crash(spark, tmp_path):
-    """Runs a job over two deliveries. The first run stops after its sink, before saving progress."""
+    """Runs a job over two deliveries. The first run stops between its sink and its commit."""
 
     def run(make_job, schema, first, second):
         inbox, folder = f"{tmp_path}/inbox", tmp_path / "job"
