@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from shardwise.functions.text import words
 from shardwise.jobs.corpus.vocabulary import rank_by_frequency
-from shardwise.operators.aggregation import count_by
+from shardwise.jobs.counting.word_count import count_words
 from shardwise.operators.joins import lookup
 from shardwise.operators.mapping import explode_words
+from shardwise.operators.sizing import fits_broadcast
 from shardwise.sources.tables import load_corpus, load_table
+from shardwise.workspace import materialize
 
 TICKET_PATTERN = "[A-Z]{2,3}-[0-9]+"
 
@@ -54,6 +56,8 @@ def find_phrases(lines: DataFrame, terms: DataFrame) -> DataFrame:
         .select("phrase", "file_id", "byte_offset", "pos")
     )
     wanted = phrases.select(F.array_join("words", " ").alias("phrase"))
+    if not fits_broadcast(wanted):
+        candidates = materialize(candidates)
     return lookup(candidates, wanted, "phrase", "left_semi").distinct()
 
 
@@ -62,13 +66,13 @@ def count_list_hits(lines: DataFrame, terms: DataFrame) -> DataFrame:
     lists = terms.groupBy(F.col("term").alias("word")).agg(
         F.collect_set("list_name").alias("lists")
     )
-    hits = lookup(explode_words(lines, "line", "file_id"), lists, "word").select(
-        "file_id", F.explode("lists").alias("list_name"), "word"
-    )
-    return (
-        count_by(hits, "file_id", "list_name", "word")
-        .groupBy("file_id", "list_name")
-        .agg(F.sum("cnt").alias("n_hits"), F.count("*").alias("n_terms"))
+    if fits_broadcast(lists):
+        found = explode_words(lines, "line", "file_id").withColumn("cnt", F.lit(1))
+    else:
+        found = materialize(count_words(lines, by=["file_id"]))
+    hits = lookup(found, lists, "word").withColumn("list_name", F.explode("lists"))
+    return hits.groupBy("file_id", "list_name").agg(
+        F.sum("cnt").alias("n_hits"), F.count_distinct("word").alias("n_terms")
     )
 
 

@@ -21,32 +21,30 @@ class WeeklyWordCounts:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, _SCHEMA, _merge)
 
-    def load(self, week: datetime.date | None, lines: DataFrame) -> bool:
-        """Merge in the lines of the week that starts on ``week``, or the undated ones.
+    def load(self, week: datetime.date | None, counts: DataFrame) -> bool:
+        """Merge in the ``count_words`` of the week that starts on ``week``, or of undated files.
 
         A week that is in the table already is left alone, and gives ``False``.
         """
-        counts = count_words(lines).withColumns(
-            {"n_loads": F.lit(1).cast("bigint"), "first_week": F.lit(week).cast("date")}
-        )
-        return self.table.apply(week.isoformat() if week else "undated", counts)
+        rows = counts.withColumns({"n_loads": F.expr("1L"), "first_week": F.lit(week).cast("date")})
+        return self.table.apply(week.isoformat() if week else "undated", rows)
 
 
-def weekly_lines(
+def weekly_loads(
     lines: DataFrame, files: DataFrame
 ) -> list[tuple[datetime.date | None, DataFrame]]:
-    """The lines by the week in which their file arrived; last, those of files without a date."""
+    """The word counts of each week's files, from one pass; last, those of files without a date."""
     weeks = files.select("file_id", week_start(F.col("arrived_at")).alias("week"))
-    return split_by(lookup(lines, weeks, "file_id", "left").select("line", "week"), "week")
+    return split_by(count_words(lookup(lines, weeks, "file_id", "left"), by=["week"]), "week")
 
 
 def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored word count after loading every week, and then the first of them once more."""
-    counts = WeeklyWordCounts(spark, new_folder(spark, "weekly-word-counts"))
-    loads = weekly_lines(load_corpus(spark, data_dir), load_table(spark, data_dir, "corpus_files"))
-    for week, lines in loads + loads[:1]:
-        counts.load(week, lines)
-    return counts.table.read()
+    stored = WeeklyWordCounts(spark, new_folder(spark, "weekly-word-counts"))
+    loads = weekly_loads(load_corpus(spark, data_dir), load_table(spark, data_dir, "corpus_files"))
+    for week, counts in loads + loads[:1]:
+        stored.load(week, counts)
+    return stored.table.read()
 
 
 def _merge(counts: DataFrame) -> DataFrame:

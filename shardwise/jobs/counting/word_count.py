@@ -19,6 +19,7 @@ from shardwise.sources.tables import load_corpus, load_table
 from shardwise.sources.text import TextFormat
 from shardwise.workspace import new_folder
 
+# What is added to an input path to name its default output folder.
 OUTPUT_SUFFIX = "_counts_spark"
 COUNT_LINES = TextFormat(separator=",")
 

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwise.functions.text import has_words
 from shardwise.jobs.counting.word_count import count_words
-from shardwise.operators.joins import HotKeys, lookup
+from shardwise.operators.joins import lookup
 from shardwise.sources.tables import load_corpus, load_table
 from shardwise.workspace import materialize
 
@@ -32,33 +33,30 @@ class TopicClassifier:
     topics: DataFrame
 
     @classmethod
-    def train(cls, counts: DataFrame) -> "TopicClassifier":
-        """Learn from rows of ``file_id``, ``topic``, ``word`` and ``cnt``."""
-        words = materialize(
-            counts.groupBy("word", "topic")
-            .agg(F.log(F.sum("cnt") + 1).alias("boost"))
-            .groupBy("word")
-            .agg(F.collect_list(F.struct("topic", "boost")).alias("boosts"))
-        )
+    def train(cls, counts: DataFrame, files: DataFrame) -> "TopicClassifier":
+        """Learn from the ``cnt`` of each ``topic`` and ``word``, and the ``topic`` of each file."""
+        boost = F.struct("topic", F.log1p("cnt").alias("boost"))
+        words = materialize(counts.groupBy("word").agg(F.collect_list(boost).alias("boosts")))
         sizes = materialize(
-            counts.groupBy("topic").agg(
-                F.count_distinct("file_id").alias("files"), F.sum("cnt").alias("occurrences")
-            )
+            counts.selectExpr("topic", "0 AS files", "cnt")
+            .unionByName(files.selectExpr("topic", "1 AS files", "0L AS cnt"))
+            .groupBy("topic")
+            .agg(F.sum("files").alias("files"), F.sum("cnt").alias("cnt"))
         )
-        files, vocabulary = sizes.agg(F.sum("files")).scalar(), words.agg(F.count("*")).scalar()
+        n_files, n_words = sizes.agg(F.sum("files")).scalar(), words.agg(F.count("*")).scalar()
         topics = sizes.select(
             "topic",
-            F.log(F.col("files") / files).alias("log_prior"),
-            (-F.log(F.col("occurrences") + vocabulary)).alias("log_unseen"),
+            F.log(F.col("files") / n_files).alias("log_prior"),
+            (-F.log(F.col("cnt") + n_words)).alias("log_unseen"),
         )
         return cls(words, topics)
 
-    def predict(self, counts: DataFrame, hot_words: HotKeys | None = None) -> DataFrame:
+    def predict(self, counts: DataFrame) -> DataFrame:
         """Each file's likeliest ``topic`` and ``log_score``, from its ``word`` and ``cnt`` rows."""
         # The entry under the null topic counts the occurrences of the words that the model knows.
         known = "named_struct('topic', string(NULL), 'boost', double(boosts IS NOT NULL))"
         per_file = (
-            lookup(counts, self.words, "word", "left", hot_words)
+            lookup(counts, self.words, "word", "left")
             .selectExpr("file_id", "cnt", f"inline(array_append(ifnull(boosts, array()), {known}))")
             .groupBy("file_id", "topic")
             .agg(F.expr("sum(cnt * boost) AS total"))
@@ -87,10 +85,15 @@ class TopicClassifier:
 
 def label_files(lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from the files that have a ``topic`` in ``labels``, and predict one for the others."""
-    counts = materialize(count_words(lines, by=["file_id"]))
-    labelled = lookup(counts, labels.select("file_id", "topic"), "file_id", "left")
-    model = TopicClassifier.train(labelled.where("topic IS NOT NULL"))
-    return model.predict(labelled.where("topic IS NULL").drop("topic"), HotKeys(counts, "word"))
+    known = labels.select("file_id", "topic").where("topic IS NOT NULL")
+    worded = lines.where(has_words("line")).select("file_id").distinct()
+    # Training needs counts per topic only, which shrink far more before the shuffle than per file.
+    pooled = lookup(lines, known, "file_id", "left").withColumn(
+        "file_id", F.when(F.isnull("topic"), F.col("file_id"))
+    )
+    counts = materialize(count_words(pooled, by=["topic", "file_id"]))
+    model = TopicClassifier.train(counts.where("topic IS NOT NULL"), known.join(worded, "file_id"))
+    return model.predict(counts.where("topic IS NULL").drop("topic"))
 
 
 def naive_bayes_topics(spark: SparkSession, data_dir: str) -> DataFrame:

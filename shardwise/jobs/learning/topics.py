@@ -18,6 +18,7 @@ from shardwise.jobs.counting.word_count import count_words
 from shardwise.jobs.learning.passes import cached, sum_over_batches
 from shardwise.operators.joins import lookup
 from shardwise.operators.sequences import number_rows
+from shardwise.operators.sizing import spread
 from shardwise.sources.tables import load_corpus
 from shardwise.workspace import materialize
 
@@ -50,10 +51,10 @@ def discover_topics(
     vocabulary = _assign_columns(counts, n_files, max_columns)
     files = _weigh_files(counts, vocabulary)
 
-    with cached(files):
-        model = _spectral_start(files, topics, min(vocabulary.count(), max_columns))
+    with cached(spread(files)) as held:
+        model = _spectral_start(held, topics, min(vocabulary.count(), max_columns))
         for _ in range(passes):
-            model = _SMOOTHING + sum_over_batches(files, partial(_reassign, model), model.shape)
+            model = _SMOOTHING + sum_over_batches(held, partial(_reassign, model), model.shape)
 
     mixes = files.mapInArrow(partial(_infer_mixes, model), "file_id bigint, mix array<double>")
     shares = mixes.select("file_id", F.posexplode("mix").alias("topic_no", "share"))
@@ -71,9 +72,9 @@ def _assign_columns(counts: DataFrame, n_files: int, max_columns: int) -> DataFr
     The most widespread words get half of the columns to themselves, and the others share the rest.
     A corpus too small to have such words uses all that it has.
     """
-    spread = counts.groupBy("word").agg(F.count("*").alias("n"))
-    telling = spread.where(F.col("n").between(_MIN_FILES_PER_WORD, _MAX_SHARE_OF_FILES * n_files))
-    chosen = (spread if telling.isEmpty() else telling).selectExpr("word", "-n AS rarity")
+    reach = counts.groupBy("word").agg(F.count("*").alias("n"))
+    telling = reach.where(F.col("n").between(_MIN_FILES_PER_WORD, _MAX_SHARE_OF_FILES * n_files))
+    chosen = (reach if telling.isEmpty() else telling).selectExpr("word", "-n AS rarity")
     ranked = number_rows(chosen, [], ["rarity", "word"], "place")
     index, half = F.col("place") - 1, max_columns // 2
     column = F.when(index < half, index).otherwise(half + index % half).cast("int")

@@ -8,7 +8,7 @@ from shardwise.operators.mapping import map_records, mapper
 from shardwise.sources.tables import load_table
 from shardwise.workspace import new_folder
 
-_FIELDS = ("time", "visitor", "url", "status", "size")
+_FIELDS = ("request_time", "visitor", "url", "status", "n_bytes")
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 _STATUS_PATTERN = r"\A\d{3}\z"
 _SIZE_PATTERN = r"\A(\d{1,12}|-)\z"
@@ -16,42 +16,14 @@ _SIZE_PATTERN = r"\A(\d{1,12}|-)\z"
 
 def parse_requests(log_lines: DataFrame) -> DataFrame:
     """Each line once, with its typed fields or else the ``reason`` why it is invalid."""
-    split = (
-        log_lines.select("log_id", "byte_offset", "line")
-        .distinct()
-        # Spark copies a plain projection into every filter on it; a generator runs once per line.
-        .select("*", F.explode(F.array(F.split("line", "\t"))).alias("fields"))
-    )
-    time, visitor, url, status, size = (F.get("fields", place) for place in range(len(_FIELDS)))
-    moment = F.left(time, F.lit(19)).try_cast("timestamp_ntz")
-    reason = (
-        F.when(~F.array_size("fields").eqNullSafe(len(_FIELDS)), "fields")
-        .when(~time.rlike(_TIME_PATTERN) | moment.isNull(), "time")
-        .when(visitor == "", "visitor")
-        .when(url == "", "url")
-        .when(~status.rlike(_STATUS_PATTERN), "status")
-        .when(~size.rlike(_SIZE_PATTERN), "size")
-    )
-    typed = {
-        "request_time": moment,
-        "visitor": visitor,
-        "url": url,
-        "status": status.try_cast("int"),
-        "n_bytes": size.try_cast("bigint"),
-    }
     valid = F.isnull("reason")
-    return split.withColumn("reason", reason).select(
-        "log_id",
-        "byte_offset",
-        "line",
-        *(F.when(valid, value).alias(name) for name, value in typed.items()),
-        "reason",
-    )
+    masked = {name: F.when(valid, F.col(name)) for name in _FIELDS}
+    return _examine(log_lines).withColumns(masked)
 
 
 def valid_requests(log_lines: DataFrame) -> DataFrame:
     """The typed fields of the valid lines."""
-    return parse_requests(log_lines).where("reason IS NULL").drop("line", "reason")
+    return _examine(log_lines).where("reason IS NULL").select(*_FIELDS)
 
 
 def store_requests(log_lines: DataFrame, output: str) -> DataFrame:
@@ -85,3 +57,25 @@ def url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_table(spark, data_dir, "log_lines").select("log_id", "byte_offset", "line")
     # Lines that cannot hold a parameter are dropped in the scan and never reach Python.
     return map_records(lines.where(F.col("line").contains("?")), emit_url_parameters)
+
+
+def _examine(log_lines: DataFrame) -> DataFrame:
+    """Each line once, with whatever fields can be read from it and its first fault, if any."""
+    split = (
+        log_lines.select("log_id", "byte_offset", "line")
+        .distinct()
+        # Spark copies a plain projection into every filter on it; a generator runs once per line.
+        .select("*", F.explode(F.array(F.split("line", "\t"))).alias("fields"))
+    )
+    time, visitor, url, status, size = (F.get("fields", place) for place in range(len(_FIELDS)))
+    moment = F.substring(time, 1, 19).try_cast("timestamp_ntz")
+    reason = (
+        F.when(~F.array_size("fields").eqNullSafe(len(_FIELDS)), "fields")
+        .when(~time.rlike(_TIME_PATTERN) | moment.isNull(), "time")
+        .when(visitor == "", "visitor")
+        .when(url == "", "url")
+        .when(~status.rlike(_STATUS_PATTERN), "status")
+        .when(~size.rlike(_SIZE_PATTERN), "size")
+    )
+    typed = moment, visitor, url, status.try_cast("int"), size.try_cast("bigint")
+    return split.withColumns(dict(zip(_FIELDS, typed), reason=reason)).drop("fields")

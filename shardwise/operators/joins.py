@@ -122,18 +122,19 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _plan_grids(left: DataFrame, right: DataFrame, key: str, shares: int) -> DataFrame:
-    """The grid of each key that has more than one share of all matches: fewer than ``shares``."""
+    """The grid of each key that has more than one share of all the work: fewer than ``shares``."""
     sides = left.selectExpr(key, "1 AS n_left", "0 AS n_right").unionByName(
         right.selectExpr(key, "0 AS n_left", "1 AS n_right")
     )
+    # One is added to each side so that a hot key without any match still counts by its rows.
     sizes = (
         sides.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.sum("n_left").alias("n_left"), F.sum("n_right").alias("n_right"))
-        .withColumn("matches", F.expr("double(n_left) * n_right"))
+        .agg(F.expr("sum(n_left) + 1D AS n_left"), F.expr("sum(n_right) + 1D AS n_right"))
+        .withColumn("work", F.expr("n_left * n_right"))
     )
-    share = sizes.agg(F.sum("matches")).scalar() / shares
-    heavy = sizes.withColumn("tiles", F.ceil(F.try_divide("matches", share))).where("tiles > 1")
+    share = sizes.agg(F.sum("work")).scalar() / shares
+    heavy = sizes.withColumn("tiles", F.ceil(F.col("work") / share)).where("tiles > 1")
     # Tiles that are square in rows need the fewest copies.
     rows = "least(tiles, ceil(sqrt(tiles * n_left / n_right)))"
     return heavy.selectExpr(key, f"{rows} AS _rows", f"ceil(tiles / {rows}) AS _columns")

@@ -27,13 +27,9 @@ class Reducer:
 
     Subclasses declare the ``schema`` of what they emit. Each shard gets its own copy of the
     instance. Every method may yield records, return a list of them or return nothing.
-
-    A reducer whose output for a key depends on that key alone can set ``stateless``. It then runs
-    on the whole cluster however few shards there are.
     """
 
     schema: T.StructType | str
-    stateless = False
 
     def setup(self, context: Context) -> Records | None:
         """Called once before the first key of a shard."""
@@ -54,15 +50,17 @@ class Reducer:
 
 
 class _FunctionReducer(Reducer):
-    stateless = True
-
     def __init__(self, schema: T.StructType | str, function: ReduceFunction):
         self.schema = schema
         self.reduce = function
 
 
 def reducer(schema: T.StructType | str) -> Callable[[ReduceFunction], Reducer]:
-    """Decorator that makes a stateless ``Reducer`` of ``(key, values, context) -> records``."""
+    """Decorator that makes a stateless ``Reducer`` of ``(key, values, context) -> records``.
+
+    Its output for a key depends on that key alone, so it runs on the whole cluster however few
+    shards there are, and only what it emits is moved into them.
+    """
     return partial(_FunctionReducer, schema)
 
 
@@ -82,7 +80,7 @@ def reduce_records(
     in memory. One call still reads all values of its key: combine them first if a key can be hot.
     """
     few_shards = layout.shards is not None and layout.shards < shuffle_partitions(df.sparkSession)
-    if key_reducer.stateless and few_shards:
+    if isinstance(key_reducer, _FunctionReducer) and few_shards:
         tagged = reduce_records(
             df,
             keys,

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Mapping
 
+# The names of the settings that the library itself acts on.
 INPUT_DIR = "mapred.input.dir"
 OUTPUT_DIR = "mapred.output.dir"
 REDUCE_TASKS = "mapred.reduce.tasks"

@@ -1,11 +1,13 @@
-"""Intermediate results on shared storage, where they outlive the executors that made them."""
+"""Intermediate results on shared storage, where they outlive the executors that made them.
+
+Tables that only feed a later step are removed when the Spark application ends. Outputs are kept.
+"""
 
 import tempfile
 import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
 
 from shardwise.filesystem import hadoop_path
 
@@ -40,15 +42,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Compute ``df`` once into a Parquet table and return that, under ``read_as`` if given.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table and return that table.
 
     Unlike a checkpoint, the table has a known size, from which Spark chooses join strategies, and
     later passes read only the columns they need.
     """
-    path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(read_as or df.schema).parquet(path)
+    return _store(df, new_folder(df.sparkSession, "stage"))
 
 
 def split_by(df: DataFrame, column: str) -> list[tuple[Any, DataFrame]]:
@@ -87,4 +87,6 @@ class RollingTable:
 
 def _store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     df.write.parquet(path, partitionBy=partition_by)
+    filesystem, written = hadoop_path(df.sparkSession, path)
+    filesystem.deleteOnExit(written)
     return df.sparkSession.read.schema(df.schema).parquet(path)

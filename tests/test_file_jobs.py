@@ -16,6 +16,7 @@ from shardwise.jobs.corpus.indexing import LEXICON_JOB, write_index
 from shardwise.jobs.counting.incremental import WeeklyWordCounts
 from shardwise.jobs.counting.legacy_text import FALLBACK_CHARSET, LEGACY_WORD_COUNT
 from shardwise.jobs.counting.word_count import (
+    count_words,
     count_words_in_files,
     count_words_per_folder,
     read_counts,
@@ -176,9 +177,9 @@ def test_each_log_line_lands_in_one_of_two_outputs(spark, odd_dir, tmp_path):
 
 def test_a_repeated_week_changes_nothing(spark, tmp_path):
     counts, week = WeeklyWordCounts(spark, str(tmp_path)), date(2024, 6, 3)
-    assert counts.load(week, spark.sql("SELECT 'a a' AS line"))
-    assert counts.load(None, spark.sql("SELECT 'a b' AS line"))
-    assert not counts.load(week, spark.sql("SELECT 'a a' AS line"))
+    assert counts.load(week, count_words(spark.sql("SELECT 'a a' AS line")))
+    assert counts.load(None, count_words(spark.sql("SELECT 'a b' AS line")))
+    assert not counts.load(week, count_words(spark.sql("SELECT 'a a' AS line")))
     assert counts.table.loads() == ["2024-06-03", "undated"]
     assert_same_rows(rows(counts.table.read()), [("a", 3, 2, week), ("b", 1, 1, None)])
 

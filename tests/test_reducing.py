@@ -79,14 +79,12 @@ def test_reducing_before_placing_gives_the_same_shards(spark):
             ordered = sorted(values)
             return [(f"{key} high", ordered[-1]), (f"{key} low", ordered[0])]
 
-    class StatelessExtremes(Extremes):
-        stateless = True
-
+    stateless = reducer(Extremes.schema)(Extremes().reduce)
     df = spark.range(200).selectExpr("id % 7 AS a", "string(id % 3) AS b", "id AS v")
     layout = Layout(3, lambda key, shards, _: key["a"] % shards, lambda key: key["b"].desc())
     in_place, ahead = (
-        with_position(reduce_records(df, ["a", "b"], kind(), layout=layout))
-        for kind in (Extremes, StatelessExtremes)
+        with_position(reduce_records(df, ["a", "b"], kind, layout=layout))
+        for kind in (Extremes(), stateless)
     )
     assert plan_of(ahead).count("Exchange") == 2
     assert rows(ahead) == rows(in_place)

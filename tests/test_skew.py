@@ -100,3 +100,9 @@ def test_a_tiled_join_spreads_the_matches_of_one_key(skewed):
     joined = tiled_join(left, right, "k")
     assert_same_rows(rows(joined), rows(left.join(right, "k")))
     assert largest_share(joined) < 0.35
+
+
+def test_a_tiled_join_spreads_a_key_that_is_hot_on_one_side_only(skewed, table):
+    joined = tiled_join(skewed, table, "k")
+    assert_same_rows(rows(joined), rows(skewed.join(table, "k")))
+    assert largest_share(joined) < 0.35
