@@ -8,6 +8,8 @@ from shardwise.operators.joins import lookup, repeated_lookup
 from shardwise.sources.tables import load_table
 from shardwise.workspace import RollingTable, materialize
 
+_EXIT = ("dst", "cost", "length")
+
 
 def cheapest_routes(links: DataFrame, target: int | None = None) -> DataFrame:
     """Per node, the least ``distance`` to ``target`` and the fewest ``hops`` at that cost.
@@ -41,14 +43,14 @@ def _skip_chains(edges: DataFrame) -> DataFrame:
     exits = edges.where("src != dst")
     only_exits = (
         exits.groupBy("src")
-        .agg(F.count("*").alias("ways"), *(F.min(name).alias(name) for name in edges.columns[1:]))
+        .agg(F.count("*").alias("ways"), *(F.min(name).alias(name) for name in _EXIT))
         .where("ways = 1")
         .drop("ways")
     )
     table = RollingTable(edges.sparkSession, "chains")
     jumps, unfinished = table.advance(only_exits, F.count("*"))
     while unfinished:
-        onward = jumps.toDF("dst", "next_dst", "next_cost", "next_length")
+        onward = jumps.selectExpr("src AS dst", *(f"{name} AS next_{name}" for name in _EXIT))
         doubled = lookup(jumps, onward, "dst", "left").selectExpr(
             "src",
             "coalesce(next_dst, dst) AS dst",

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only when neither side's partitioning is shared with an
-aggregate, which is the usual case in chained jobs. These joins handle hot keys explicitly.
+Adaptive execution leaves a skewed join alone when one side comes straight from an aggregate, as it
+mostly does here, and judges skew by a join's input only. These joins handle hot keys explicitly.
 """
 
 from collections.abc import Callable, Iterator

@@ -50,8 +50,8 @@ PARQUET = SparkFormat("parquet")
 
 
 def strict_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that fails on damaged and vanished files even where the session would skip them."""
-    return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    """A reader that fails on malformed records and on damaged or vanished files, in any session."""
+    return spark.read.options(mode="FAILFAST", ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
 
 def shard_writer(df: DataFrame) -> DataFrameWriter:

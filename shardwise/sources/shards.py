@@ -34,14 +34,7 @@ def read_text_shards(spark: SparkSession, path: str, folder_by: str | None = Non
     A large file is read and numbered split by split. ``folder_by`` is the column by which the
     output was sent to subfolders, if any.
     """
-    reader = strict_reader(spark)
-    if folder_by and any(name.startswith(f"{folder_by}=") for name in list_names(spark, path)):
-        text = reader.schema(f"line string, {folder_by} string").text(path)
-    else:
-        text = reader.schema("line string").text(path)
-        if folder_by:
-            text = text.withColumn(folder_by, F.lit(None).cast("string"))
-    lines = text.select(
+    lines = _scan_text(spark, path, folder_by).select(
         "*",
         shard_of_file().alias("shard"),
         F.col("_metadata.file_block_start").alias("_split"),
@@ -73,3 +66,13 @@ def number_across_shards(records: DataFrame) -> DataFrame:
     starts = accumulate((sizes.get(shard, 0) for shard in range(max(sizes, default=0))), initial=0)
     earlier = F.lit(list(starts)).cast("array<bigint>")[F.col("shard")]
     return records.withColumn("row_no", earlier + F.col("pos"))
+
+
+def _scan_text(spark: SparkSession, path: str, folder_by: str | None) -> DataFrame:
+    reader = strict_reader(spark).schema("line string")
+    if folder_by is None:
+        return reader.text(path)
+    if any(name.startswith(f"{folder_by}=") for name in list_names(spark, path)):
+        return reader.schema(f"line string, {folder_by} string").text(path)
+    # An empty output has no subfolders, and Spark would look for the column inside the files.
+    return reader.text(path).withColumn(folder_by, F.lit(None).cast("string"))

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from shardwise import (
     CustomWritable,
@@ -112,6 +113,25 @@ def test_spark_formats_round_trip_under_a_declared_schema(spark, tmp_path, name)
         read_inputs(spark, f"{tmp_path}/out", SparkFormat(name))
 
 
+def test_a_record_that_does_not_fit_the_declared_schema_fails_the_read(spark, tmp_path):
+    folder = write_files(tmp_path, {"numbers.csv": "1\ntwo\n"})
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_inputs(spark, folder, SparkFormat("csv", "v bigint")).collect()
+
+
+def test_a_registered_data_source_gets_the_settings(spark):
+    class Greetings(DataSource, DataSourceReader):
+        def reader(self, schema):
+            return self
+
+        def read(self, partition):
+            yield (self.options["greeting.text"],)
+
+    spark.dataSource.register(Greetings)
+    source, settings = SparkFormat("Greetings", "v string"), Settings({"greeting.text": "hello"})
+    assert rows(read_inputs(spark, "anywhere", source, settings)) == [("hello",)]
+
+
 @pytest.mark.parametrize(
     ("schema", "records"),
     [
