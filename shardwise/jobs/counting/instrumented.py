@@ -12,7 +12,6 @@ from shardwise.operators.counters import Counters
 from shardwise.operators.mapping import Mapper
 from shardwise.operators.reducing import reducer
 from shardwise.plans.job import Job
-from shardwise.sources.datasets import write_output
 from shardwise.sources.tables import load_corpus
 from shardwise.workspace import new_folder
 
@@ -57,6 +56,5 @@ def word_count_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus word count, and return the counters of that run."""
     counters = Counters(spark)
     lines = load_corpus(spark, data_dir).select("line")
-    counts = INSTRUMENTED_WORD_COUNT.transform(lines, counters)
-    write_output(counts, new_folder(spark, "word-count"), COUNT_LINES)
+    INSTRUMENTED_WORD_COUNT.write(lines, new_folder(spark, "word-count"), counters=counters)
     return counters.totals()

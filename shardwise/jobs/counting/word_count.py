@@ -13,7 +13,6 @@ from shardwise.operators.mapping import explode_words
 from shardwise.operators.sizing import spread
 from shardwise.plans.job import Job
 from shardwise.settings import JobRefused, Settings
-from shardwise.sources.datasets import read_inputs, write_output
 from shardwise.sources.shards import read_text_shards
 from shardwise.sources.tables import load_corpus, load_table
 from shardwise.sources.text import TextFormat
@@ -42,8 +41,8 @@ def count_records(grouped: GroupedData, settings: Settings) -> DataFrame:
 def word_count_job(shards: int = 1) -> Job:
     """The job that counts the words of text files into ``shards`` files, each sorted by word.
 
-    Counting uses the whole cluster however few shards there are. One task writes each shard, so
-    ask for more than one when the vocabulary itself is large.
+    Counting and sorting a large input use the whole cluster however few shards there are. One task
+    still copies each file together, so ask for several when the vocabulary itself is huge.
     """
     return Job(
         keys=["word"],
@@ -73,11 +72,18 @@ def count_words_per_folder(spark: SparkSession, folders: Sequence[str], output:
     """
     if len({posixpath.basename(folder.rstrip("/")) for folder in folders}) < len(folders):
         raise JobRefused("input folders need different names, as these name the outputs")
-    lines = read_inputs(spark, folders, TextFormat()).withColumn("folder", source_folder())
-    counts = count_words(lines, by=["folder"])
-    ordered = counts.repartition("folder").sortWithinPartitions("folder", "word")
-    per_folder = TextFormat(separator=",", folder_by="folder")
-    write_output(ordered, output, per_folder, inputs=folders, overwrite=True)
+
+    def emit_with_folder(lines: DataFrame, settings: Settings) -> DataFrame:
+        return explode_words(lines.withColumn("folder", source_folder()), "line", "folder")
+
+    job = Job(
+        keys=["folder", "word"],
+        mapper=emit_with_folder,
+        reducer=count_records,
+        shards=1,
+        output_format=TextFormat(separator=",", folder_by="folder"),
+    )
+    job.run(spark, folders, output, overwrite=True)
 
 
 def read_counts(spark: SparkSession, path: str, folder_by: str | None = None) -> DataFrame:
@@ -100,8 +106,7 @@ def format_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_sharded(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
     """The corpus word count as written to sorted shards that line up with MapReduce outputs."""
     output = new_folder(spark, "word-count")
-    counts = word_count_job(shards).transform(load_corpus(spark, data_dir))
-    write_output(counts, output, COUNT_LINES)
+    word_count_job(shards).write(load_corpus(spark, data_dir), output)
     return read_counts(spark, output).select("word", "cnt", "shard", "pos")
 
 

@@ -38,7 +38,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contract_to_stars(edges: DataFrame) -> DataFrame:
-    table = RollingTable(edges.sparkSession, "components")
+    table = RollingTable()
     edges, _ = table.advance(edges, F.count("*"))
     steps = cycle([_small_star, _large_star])
     quiet_steps = 0

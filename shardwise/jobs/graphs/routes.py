@@ -47,7 +47,7 @@ def _skip_chains(edges: DataFrame) -> DataFrame:
         .where("ways = 1")
         .drop("ways")
     )
-    table = RollingTable(edges.sparkSession, "chains")
+    table = RollingTable()
     jumps, unfinished = table.advance(only_exits, F.count("*"))
     while unfinished:
         onward = jumps.selectExpr("src AS dst", *(f"{name} AS next_{name}" for name in _EXIT))
@@ -66,9 +66,8 @@ def _skip_chains(edges: DataFrame) -> DataFrame:
 
 def _relax(edges: DataFrame, target: int) -> DataFrame:
     """The best route of every node that has one, extended link by link until none improves."""
-    spark = edges.sparkSession
-    table = RollingTable(spark, "routes")
-    routes = spark.sql(
+    table = RollingTable()
+    routes = edges.sparkSession.sql(
         "SELECT bigint(?) AS node_id, 0L AS distance, 0L AS hops, true AS improved", [target]
     )
     improved = 1

@@ -8,17 +8,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shardwise.functions.sharding import key_hash, range_number
+from shardwise.session import shuffle_partitions
 from shardwise.settings import NO_SETTINGS, JobRefused, Settings
 
 Partitioner = Callable[[Column, int, Settings], Column]
 KeyOrder = Callable[[Column], Column | Sequence[Column]]
 
-_SHARD = "_shard"
+SHARD = "_shard"
+
 # monotonically_increasing_id keeps a row's number within its partition in these bits.
 _ROW_NUMBER_BITS = (1 << 33) - 1
 
@@ -48,6 +50,10 @@ class Layout:
         if self.shards is not None and self.shards < 1:
             raise JobRefused(f"the number of shards must be at least 1, not {self.shards}")
 
+    def partitions_per_shard(self, spark: SparkSession) -> float:
+        """How many times wider a shuffle is than one task per shard."""
+        return 1 if self.shards is None else shuffle_partitions(spark) / self.shards
+
     def arrange(
         self, df: DataFrame, keys: Sequence[str], settings: Settings = NO_SETTINGS
     ) -> DataFrame:
@@ -61,27 +67,48 @@ class Layout:
         """Shuffle each record to its shard. A null or out-of-range number fails the job."""
         if self.shards is None:
             return df.repartition(*keys)
-        key = _key_column(keys)
-        if self.partitioner is None:
-            hashed = key_hash(key, df.select(key).schema[0].dataType)
-            return df.repartitionById(self.shards, (hashed % self.shards).cast("int"))
-
-        numbered = df.withColumn(_SHARD, self.partitioner(key, self.shards, settings))
-        if not isinstance(numbered.schema[_SHARD].dataType, IntegralType):
-            raise JobRefused("a partitioner must return whole numbers")
-        shard = _checked_shard(F.col(_SHARD), self.shards)
-        if self.shards == 1:
+        numbered = self._number(df, keys, settings)
+        if self.shards == 1 and self.partitioner is not None:
             # Spark does not evaluate the shard number when there is only one place to go.
-            numbered = numbered.where(shard == 0)
-        return numbered.repartitionById(self.shards, shard).drop(_SHARD)
+            numbered = numbered.where(F.col(SHARD) == 0)
+        return numbered.repartitionById(self.shards, SHARD).drop(SHARD)
 
     def sort_keys(
         self, df: DataFrame, keys: Sequence[str], then: Sequence[Column | str] = ()
     ) -> DataFrame:
         """Sort each partition by key, and the records of one key by ``then``."""
-        order = self.key_order(_key_column(keys)) if self.key_order else []
-        order = [order] if isinstance(order, Column) else order
-        return df.sortWithinPartitions(*order, *keys, *then)
+        return df.sortWithinPartitions(*self._order(keys), *then)
+
+    def sort_in_pieces(
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        then: Sequence[Column | str] = (),
+        settings: Settings = NO_SETTINGS,
+    ) -> DataFrame:
+        """Sort all shards with the whole cluster, leaving each in consecutive partitions.
+
+        The column ``_shard`` says where a record belongs. Even one key may span several pieces.
+        """
+        numbered = self._number(df, keys, settings)
+        salt = F.hash(*(name for name, kind in df.dtypes if "map<" not in kind))
+        return numbered.orderBy(SHARD, *self._order(keys), *then, salt)
+
+    def _number(self, df: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+        key = _key_column(keys)
+        if self.partitioner is not None:
+            numbered = df.withColumn(SHARD, self.partitioner(key, self.shards, settings))
+            if not isinstance(numbered.schema[SHARD].dataType, IntegralType):
+                raise JobRefused("a partitioner must return whole numbers")
+            return numbered.withColumn(SHARD, _checked_shard(F.col(SHARD), self.shards))
+        # With one shard any hash gives the same placement, and Spark's own is much the cheaper.
+        key_type = df.select(key).schema[0].dataType
+        hashed = F.hash(key) if self.shards == 1 else key_hash(key, key_type)
+        return df.withColumn(SHARD, (hashed % self.shards).cast("int"))
+
+    def _order(self, keys: Sequence[str]) -> list[Column | str]:
+        own = self.key_order(_key_column(keys)) if self.key_order else []
+        return [own, *keys] if isinstance(own, Column) else [*own, *keys]
 
 
 def range_partitioner(bounds: Sequence) -> Partitioner:

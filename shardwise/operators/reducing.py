@@ -13,7 +13,6 @@ from shardwise.operators.grouping import Combine, Combiner, Groups, KeyedRecords
 from shardwise.operators.layout import Layout
 from shardwise.operators.mapping import combine_records
 from shardwise.operators.records import RecordType
-from shardwise.session import shuffle_partitions
 from shardwise.settings import NO_SETTINGS, Settings
 
 ReduceFunction = Callable[[Any, Iterator, Context], Records | None]
@@ -79,8 +78,8 @@ def reduce_records(
     Spark's spilling sort brings equal keys together and values are streamed, so no group has to fit
     in memory. One call still reads all values of its key: combine them first if a key can be hot.
     """
-    few_shards = layout.shards is not None and layout.shards < shuffle_partitions(df.sparkSession)
-    if isinstance(key_reducer, _FunctionReducer) and few_shards:
+    stateless = isinstance(key_reducer, _FunctionReducer)
+    if stateless and layout.partitions_per_shard(df.sparkSession) > 1:
         tagged = reduce_records(
             df,
             keys,

@@ -12,14 +12,18 @@ from shardwise.operators.layout import KeyOrder, Layout, Partitioner
 from shardwise.operators.mapping import Mapper, combine_records, map_records
 from shardwise.operators.records import as_struct
 from shardwise.operators.reducing import Reducer, reduce_records
+from shardwise.operators.sizing import estimated_bytes
 from shardwise.settings import JobRefused, Settings
 from shardwise.sources.datasets import check_output, read_inputs, write_output
 from shardwise.sources.formats import Format
-from shardwise.sources.text import TextFormat
+from shardwise.sources.text import JoinedTextFormat, TextFormat
 
 MapStep = Callable[[DataFrame, Settings], DataFrame]
 ReduceStep = Callable[[GroupedData, Settings], DataFrame]
 
+# Sorting in pieces costs a sampling pass and a copy, which fewer pieces do not repay.
+_MIN_PIECES_PER_SHARD = 8
+
 
 @dataclass(frozen=True)
 class Job:
@@ -45,6 +49,8 @@ class Job:
         output_format: How ``run`` writes.
         mapped_schema: If given, the job is refused unless the mapper produces exactly this.
         output_schema: The same for the reducer.
+        large_input_bytes: From this input size on, a few sorted text shards are sorted by the whole
+            cluster in pieces, which are then joined, instead of by one task each.
     """
 
     keys: Sequence[str]
@@ -60,6 +66,7 @@ class Job:
     output_format: Format = TextFormat()
     mapped_schema: StructType | str | None = None
     output_schema: StructType | str | None = None
+    large_input_bytes: int = 128 << 20
 
     def configured(self, settings: Mapping[str, str | None]) -> "Job":
         """This job with ``settings`` laid over its own."""
@@ -70,11 +77,34 @@ class Job:
 
         The result is lazy, except that Python stages run at once if they count into ``counters``.
         """
-        settings = Settings(self.settings)
-        shards = settings.shards if self.shards is None else self.shards
-        layout = Layout(shards, self.partitioner, self.key_order, settings.sorts_keys)
-        mapped = _conforming(self._map(records, settings, counters), self.mapped_schema)
-        return _conforming(self._reduce(mapped, layout, settings, counters), self.output_schema)
+        settings, layout = Settings(self.settings), self._layout()
+        reduced = self._map_and_reduce(records, counters)
+        if isinstance(self.reducer, Reducer):
+            return reduced
+        if layout.shards is not None or self.reducer is None:
+            reduced = layout.place(reduced, self.keys, settings)
+        if layout.sort or self.value_order:
+            reduced = layout.sort_keys(reduced, self.keys, then=self.value_order)
+        return reduced
+
+    def write(
+        self,
+        records: DataFrame,
+        output: str,
+        *,
+        inputs: str | Sequence[str] = (),
+        overwrite: bool = False,
+        counters: Counters | None = None,
+    ) -> None:
+        """Write the job's output for ``records``, one file per shard; see ``write_output``."""
+        settings, output_format = Settings(self.settings), self.output_format
+        if self._sorts_in_pieces(records):
+            reduced = self._map_and_reduce(records, counters)
+            result = self._layout().sort_in_pieces(reduced, self.keys, self.value_order, settings)
+            output_format = JoinedTextFormat(output_format)
+        else:
+            result = self.transform(records, counters)
+        write_output(result, output, output_format, settings, inputs=inputs, overwrite=overwrite)
 
     def run(
         self,
@@ -90,11 +120,44 @@ class Job:
         inputs = settings.inputs if inputs is None else inputs
         output = settings.output if output is None else output
         check_output(spark, output, inputs, overwrite)
-        result = self.transform(read_inputs(spark, inputs, self.input_format, settings), counters)
-        write_output(
-            result, output, self.output_format, settings, inputs=inputs, overwrite=overwrite
+        records = read_inputs(spark, inputs, self.input_format, settings)
+        self.write(records, output, inputs=inputs, overwrite=overwrite, counters=counters)
+
+    def _layout(self) -> Layout:
+        settings = Settings(self.settings)
+        shards = settings.shards if self.shards is None else self.shards
+        return Layout(shards, self.partitioner, self.key_order, settings.sorts_keys)
+
+    def _sorts_in_pieces(self, records: DataFrame) -> bool:
+        return (
+            isinstance(self.output_format, TextFormat)
+            and not isinstance(self.reducer, Reducer)
+            and self._layout().sort
+            and self._layout().partitions_per_shard(records.sparkSession) >= _MIN_PIECES_PER_SHARD
+            and estimated_bytes(records) >= self.large_input_bytes
         )
 
+    def _map_and_reduce(self, records: DataFrame, counters: Counters | None) -> DataFrame:
+        """The output records. Only a Python reducer has put them into their shards already.
+
+        Any other aggregates at full parallelism, so that just its result has to be moved.
+        """
+        settings = Settings(self.settings)
+        reduced = mapped = _conforming(self._map(records, settings, counters), self.mapped_schema)
+        if isinstance(self.reducer, Reducer):
+            reduced = reduce_records(
+                mapped,
+                self.keys,
+                self.reducer,
+                layout=self._layout(),
+                value_order=self.value_order,
+                settings=settings,
+                counters=counters,
+            )
+        elif self.reducer:
+            reduced = self.reducer(mapped.groupBy(*self.keys), settings)
+        return _conforming(reduced, self.output_schema)
+
     def _map(self, records: DataFrame, settings: Settings, counters: Counters | None) -> DataFrame:
         combine = Combine(self.keys, self.combiner) if self.combiner else None
         if isinstance(self.mapper, Mapper):
@@ -106,27 +169,6 @@ class Job:
             return mapped
         return combine_records(mapped, combine, settings=settings, counters=counters)
 
-    def _reduce(
-        self, mapped: DataFrame, layout: Layout, settings: Settings, counters: Counters | None
-    ) -> DataFrame:
-        if isinstance(self.reducer, Reducer):
-            return reduce_records(
-                mapped,
-                self.keys,
-                self.reducer,
-                layout=layout,
-                value_order=self.value_order,
-                settings=settings,
-                counters=counters,
-            )
-        # Aggregate at full parallelism first, so that only the result is moved into the shards.
-        output = self.reducer(mapped.groupBy(*self.keys), settings) if self.reducer else mapped
-        if layout.shards is not None or self.reducer is None:
-            output = layout.place(output, self.keys, settings)
-        if layout.sort or self.value_order:
-            output = layout.sort_keys(output, self.keys, then=self.value_order)
-        return output
-
 
 def _conforming(df: DataFrame, declared: StructType | str | None) -> DataFrame:
     if declared is not None and df.schema.simpleString() != as_struct(declared).simpleString():

@@ -7,11 +7,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shardwise.filesystem import SUCCESS_MARKER, publish_small_file, qualify
+from shardwise.filesystem import qualify
 from shardwise.operators.callbacks import Context, Records, run_callback
 from shardwise.settings import Settings
 from shardwise.sources.formats import Format
-from shardwise.sources.task_files import GZIP_SUFFIX, create_file, open_file, scan_files
+from shardwise.sources.task_files import (
+    GZIP_SUFFIX,
+    create_file,
+    open_file,
+    scan_files,
+    write_in_tasks,
+)
 
 
 class PythonFormat(Format):
@@ -44,12 +50,9 @@ class PythonFormat(Format):
     def write(self, df: DataFrame, path: str, settings: Settings) -> None:
         folder = qualify(df.sparkSession, path)
 
-        def encode_shard(records: Iterator[tuple], context: Context) -> Records:
+        def encode_shard(records: Iterator[tuple]) -> None:
             file = f"{folder}/part-{TaskContext.get().partitionId():05d}{self.suffix}"
             with create_file(file, pack=file.endswith(GZIP_SUFFIX)) as stream:
-                self.encode(records, stream, context.settings)
-            return [(file,)]
+                self.encode(records, stream, settings)
 
-        written = run_callback(df, encode_shard, "file string", settings)
-        written.write.format("noop").mode("append").save()
-        publish_small_file(df.sparkSession, f"{folder}/{SUCCESS_MARKER}", "")
+        write_in_tasks(df, folder, encode_shard)

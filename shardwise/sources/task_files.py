@@ -6,18 +6,22 @@ Tasks reach storage through Arrow's file systems: shared mounts, HDFS, S3, GCS a
 import gzip
 import posixpath
 import re
+import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from shardwise.filesystem import SUCCESS_MARKER, publish_small_file
+from shardwise.operators.callbacks import run_callback
 from shardwise.sources.formats import strict_reader
 
 GZIP_SUFFIX = ".gz"
 
+_BUFFER_BYTES = 4 << 20
 _QUALIFIED_PATH = re.compile(r"(?s)([^:/]+):(?://([^/]*))?(/.*)")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -48,11 +52,27 @@ def create_file(path: str, pack: bool = False) -> Iterator[BinaryIO]:
     draft = f"{folder}/_attempt-{uuid.uuid4().hex}"
     filesystem.create_dir(folder)
     compression = "gzip" if pack else None
-    with filesystem.open_output_stream(draft, compression, buffer_size=1 << 20) as stream:
+    with filesystem.open_output_stream(draft, compression, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
     filesystem.move(draft, location)
 
 
+def concatenate(sources: Sequence[str], path: str) -> None:
+    """Write the file at ``path`` from the bytes of ``sources``, one after another."""
+    with create_file(path) as target:
+        for source in sources:
+            filesystem, location = _locate(source)
+            with filesystem.open_input_file(location) as stream:
+                shutil.copyfileobj(stream, target, _BUFFER_BYTES)
+
+
+def write_in_tasks(df: DataFrame, folder: str, write: Callable[[Iterator[tuple]], None]) -> None:
+    """Call ``write`` with the rows of each non-empty partition, then mark ``folder`` complete."""
+    nothing = run_callback(df, lambda rows, context: write(rows) or (), "unused int")
+    nothing.write.format("noop").mode("append").save()
+    publish_small_file(df.sparkSession, f"{folder}/{SUCCESS_MARKER}", "")
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, rest = _QUALIFIED_PATH.fullmatch(path).groups(default="")
     root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"

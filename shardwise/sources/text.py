@@ -1,14 +1,19 @@
 """Text files: UTF-8 lines that end in LF, CR or CRLF. Malformed bytes are read as U+FFFD."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwise.filesystem import qualify
 from shardwise.functions.lines import format_record
+from shardwise.operators.layout import SHARD
+from shardwise.session import shuffle_partitions
 from shardwise.settings import SEPARATOR, Settings
 from shardwise.sources.formats import Format, shard_writer, strict_reader
+from shardwise.sources.task_files import concatenate, write_in_tasks
+from shardwise.workspace import write_stage
 
 
 @dataclass(frozen=True)
@@ -21,6 +26,7 @@ class TextFormat(Format):
     Attributes:
         separator: What is written between fields; by default the job's setting, or else a tab.
         folder_by: A column that is not written, but sends each record to a subfolder of its own.
+            Records keep their order only if they are sorted by it first.
     """
 
     separator: str | None = None
@@ -31,10 +37,44 @@ class TextFormat(Format):
         return lines.select(F.make_valid_utf8("value").alias("line"))
 
     def write(self, df: DataFrame, path: str, settings: Settings) -> None:
-        separator = settings.get(SEPARATOR, "\t") if self.separator is None else self.separator
-        folders = [self.folder_by] if self.folder_by else []
-        fields = [F.col(name).cast("string") for name in df.columns if name not in folders]
-        line = format_record(*fields, separator=separator)
-        lines = df.where(F.coalesce(*fields).isNotNull()).select(line.alias("_line"), *folders)
-        writer = shard_writer(lines).partitionBy(*folders)
-        writer.text(path, compression=settings.codec or "none")
+        _write_lines(df, path, self, settings)
+
+
+@dataclass(frozen=True)
+class JoinedTextFormat(Format):
+    """Writes the result of ``Layout.sort_in_pieces`` as ``text`` would write the whole shards.
+
+    The whole cluster formats and compresses the pieces. All that is left to a shard's own task is
+    to copy their bytes, in order, into one file.
+    """
+
+    text: TextFormat
+
+    def write(self, df: DataFrame, path: str, settings: Settings) -> None:
+        spark = df.sparkSession
+        staged = write_stage(spark, lambda to: _write_lines(df, to, self.text, settings, [SHARD]))
+        pieces = spark.read.format("binaryFile").load(staged, recursiveFileLookup=True)
+
+        name = rf"(?s)/{SHARD}=([0-9]+)(.*)/part-([0-9]+)[^/]*?(\.txt[^/]*)\z"
+        shard, subfolder, number, suffix = (F.regexp_extract("path", name, n) for n in range(1, 5))
+        file = F.format_string("%s/part-%05d%s", subfolder, shard.cast("int"), suffix)
+        in_order = F.sort_array(F.collect_list(F.struct(number.cast("int"), "path")))["path"]
+        files = pieces.groupBy(file.alias("file")).agg(in_order.alias("pieces"))
+        folder = qualify(spark, path)
+
+        def join_pieces(rows: Iterator[tuple]) -> None:
+            for target, sources in rows:
+                concatenate(sources, folder + target)
+
+        write_in_tasks(files.repartition(shuffle_partitions(spark), "file"), folder, join_pieces)
+
+
+def _write_lines(
+    df: DataFrame, path: str, text: TextFormat, settings: Settings, outer: Sequence[str] = ()
+) -> None:
+    separator = settings.get(SEPARATOR, "\t") if text.separator is None else text.separator
+    folders = [*outer, text.folder_by] if text.folder_by else outer
+    fields = [F.col(name).cast("string") for name in df.columns if name not in folders]
+    line = format_record(*fields, separator=separator)
+    lines = df.where(F.coalesce(*fields).isNotNull()).select(line.alias("_line"), *folders)
+    shard_writer(lines).partitionBy(*folders).text(path, compression=settings.codec or "none")

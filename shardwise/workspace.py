@@ -5,6 +5,7 @@ Tables that only feed a later step are removed when the Spark application ends.
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,6 +34,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/shardwise/{label}-{uuid.uuid4().hex}"
 
 
+def write_stage(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """Let ``write`` create a new folder that lasts until the application ends; return its path."""
+    path = new_folder(spark, "stage")
+    write(path)
+    filesystem, written = hadoop_path(spark, path)
+    filesystem.deleteOnExit(written)
+    return path
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, keeping its partitions and the order of the rows inside them."""
     context = df.sparkSession.sparkContext
@@ -48,7 +58,8 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a known size, from which Spark chooses join strategies, and
     later passes read only the columns they need.
     """
-    return _store(df, new_folder(df.sparkSession, "stage"))
+    stored, _ = _store(df)
+    return stored
 
 
 def split_by(df: DataFrame, column: str) -> list[tuple[Any, DataFrame]]:
@@ -56,7 +67,7 @@ def split_by(df: DataFrame, column: str) -> list[tuple[Any, DataFrame]]:
 
     One pass stores every value's rows in a folder of their own, so no part rescans the whole.
     """
-    stored = _store(df, new_folder(df.sparkSession, "split"), partition_by=column)
+    stored, _ = _store(df, partition_by=column)
     values = [row[column] for row in stored.select(column).distinct().collect()]
     return [
         (value, stored.where(stored[column].eqNullSafe(value)).drop(column))
@@ -67,8 +78,7 @@ def split_by(df: DataFrame, column: str) -> list[tuple[Any, DataFrame]]:
 class RollingTable:
     """The state of an iterative job. Only the latest iteration stays on storage."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        self._folder = new_folder(spark, label)
+    def __init__(self):
         self._latest: str | None = None
 
     def advance(self, state: DataFrame, progress: Column) -> tuple[DataFrame, int]:
@@ -76,8 +86,8 @@ class RollingTable:
 
         The state that was returned before is no longer readable afterwards.
         """
-        path, observation = f"{self._folder}/{uuid.uuid4().hex}", Observation()
-        stored = _store(state.observe(observation, progress.alias("progress")), path)
+        observation = Observation()
+        stored, path = _store(state.observe(observation, progress.alias("progress")))
         if self._latest:
             filesystem, superseded = hadoop_path(state.sparkSession, self._latest)
             filesystem.delete(superseded, True)
@@ -85,8 +95,7 @@ class RollingTable:
         return stored, observation.get["progress"]
 
 
-def _store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    df.write.parquet(path, partitionBy=partition_by)
-    filesystem, written = hadoop_path(df.sparkSession, path)
-    filesystem.deleteOnExit(written)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _store(df: DataFrame, partition_by: str | None = None) -> tuple[DataFrame, str]:
+    spark = df.sparkSession
+    path = write_stage(spark, lambda to: df.write.parquet(to, partitionBy=partition_by))
+    return spark.read.schema(df.schema).parquet(path), path

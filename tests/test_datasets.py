@@ -137,12 +137,12 @@ def test_a_load_that_stops_midway_leaves_the_table_usable(spark, tmp_path):
 
 
 def test_a_rolling_table_keeps_only_its_latest_state(spark):
-    table, state = RollingTable(spark, "test"), spark.range(4)
+    table, state, folders = RollingTable(), spark.range(4), []
     for expected in (10, 14, 18):
         state, progress = table.advance(state.selectExpr("id + 1 AS id"), F.sum("id"))
         assert progress == expected
-    state_folder = Path(urlparse(state.inputFiles()[0]).path).parent
-    assert list(state_folder.parent.iterdir()) == [state_folder]
+        folders.append(Path(urlparse(state.inputFiles()[0]).path).parent)
+    assert [folder.exists() for folder in folders] == [False, False, True]
 
 
 def test_a_cluster_must_name_its_shared_folder():

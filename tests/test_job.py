@@ -1,11 +1,23 @@
 """Whole jobs, chains of them, and jobs described by settings."""
 
+import gzip
 import os
 from dataclasses import replace
 
 import pytest
 
-from shardwise import Job, JobRefused, Settings, mapper, reducer, run_chain
+from shardwise import (
+    Job,
+    JobRefused,
+    Layout,
+    Settings,
+    TextFormat,
+    mapper,
+    range_partitioner,
+    reducer,
+    run_chain,
+)
+from shardwise.filesystem import is_complete
 from shardwise.functions.text import split_words
 from shardwise.jobs.counting.spectrum import frequency_spectrum, spectrum_steps
 from shardwise.jobs.counting.word_count import count_records, emit_words, word_count_job
@@ -14,7 +26,18 @@ from shardwise.jobs.pairs.totals import TOTALS_JOB
 from shardwise.plans.descriptions import read_descriptions
 from shardwise.settings import INPUT_DIR, OUTPUT_DIR, REDUCE_TASKS, SEPARATOR, SORT_DISABLE
 from shardwise.sources.tables import load_table
-from tests.support import assert_same_rows, part_files, part_texts, plan_of, rows, write_files
+from tests.support import (
+    assert_same_rows,
+    largest_share,
+    part_files,
+    part_texts,
+    plan_of,
+    rows,
+    session_conf,
+    write_files,
+)
+
+GZIP = {"mapred.output.compress": "true", "mapred.output.compression.codec": "gzip"}
 
 
 @pytest.fixture
@@ -42,6 +65,41 @@ def test_native_and_python_stages_write_the_same_files(
     assert part_texts(tmp_path / "out") == ["the\t3\na\t1\n", "é\t2\nhello,world\t1\n"]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        Job(["k"], reducer=count_records, shards=1),
+        Job(["k"], reducer=count_records, shards=3, key_order=lambda key: key.desc()),
+        Job(["k"], shards=2, partitioner=range_partitioner(["5"]), value_order=["id"]),
+        Job(["k"], shards=2, value_order=["id"], settings=GZIP),
+        Job(["odd", "k", "id"], shards=1, output_format=TextFormat(folder_by="odd")),
+    ],
+)
+def test_shards_sorted_in_pieces_equal_those_sorted_whole(spark, tmp_path, as_if_large, job):
+    def contents(folder):
+        return {
+            (file.parent.relative_to(folder), file.name[:10]): (
+                gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes()
+            )
+            for file in folder.rglob("part-*")
+        }
+
+    df = spark.range(3000).selectExpr("string(id % 3 * id) AS k", "id", "'é ' || id % 2 AS odd")
+    job.write(df, f"{tmp_path}/whole")
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "24"}):
+        replace(job, large_input_bytes=0).write(df, f"{tmp_path}/joined")
+    # Spark's writer leaves a part 0 even for an empty shard; joining leaves no empty file.
+    filled = {name: text for name, text in contents(tmp_path / "whole").items() if text}
+    assert contents(tmp_path / "joined") == filled != {}
+    assert all(file.name[10] == "." for file in (tmp_path / "joined").rglob("part-*"))
+    assert is_complete(spark, f"{tmp_path}/joined")
+
+
+def test_sorting_in_pieces_spreads_one_shard_and_its_hot_key(spark, as_if_large):
+    df = spark.range(3000).selectExpr("id % 2 * id AS k", "id")
+    assert largest_share(Layout(1).sort_in_pieces(df, ["k"])) < 0.2
+
+
 def test_settings_can_describe_the_whole_run(spark, tmp_path, inputs):
     settings = {
         INPUT_DIR: ",".join([inputs[0], inputs[0]]),
