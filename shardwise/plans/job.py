@@ -68,6 +68,10 @@ class Job:
     output_schema: StructType | str | None = None
     large_input_bytes: int = 128 << 20
 
+    def __post_init__(self):
+        if isinstance(self.keys, str) or not self.keys:
+            raise JobRefused(f"keys must be a list of column names, not {self.keys!r}")
+
     def configured(self, settings: Mapping[str, str | None]) -> "Job":
         """This job with ``settings`` laid over its own."""
         return replace(self, settings={**self.settings, **settings})

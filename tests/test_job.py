@@ -117,6 +117,12 @@ def test_an_unset_mapper_and_reducer_pass_records_through(spark):
     assert rows(Job(["k"], shards=1, value_order=["v"]).transform(df)) == records
 
 
+@pytest.mark.parametrize("keys", ["word", []])
+def test_keys_must_be_a_list_of_columns(keys):
+    with pytest.raises(JobRefused, match="list of column names"):
+        Job(keys)
+
+
 def test_a_native_job_aggregates_before_it_shuffles(spark):
     lines = spark.createDataFrame([("a b",)], "line string")
     plan = plan_of(word_count_job(shards=2).transform(lines))

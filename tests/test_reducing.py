@@ -71,6 +71,13 @@ def test_keys_are_equal_exactly_when_spark_says_so(spark, key):
     assert sorted(rows(folded.select("v"))) == [(1,), (2,), (2,), (2,)]
 
 
+def test_instants_that_share_a_local_time_stay_different_keys(spark):
+    half_past_one_twice = "timestamp_seconds(1730622600 + id * 3600) AS k"
+    df = spark.range(0, 2, numPartitions=1).selectExpr(half_past_one_twice, "1L AS v")
+    with session_conf(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        assert rows(fold_by_key(df, ["k"], operator.add).select("v")) == [(1,), (1,)]
+
+
 def test_reducing_before_placing_gives_the_same_shards(spark):
     class Extremes(Reducer):
         schema = "label string, v bigint"

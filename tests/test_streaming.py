@@ -92,6 +92,21 @@ def test_a_fold_keeps_large_integers_exact_beside_nulls(run_with_crash):
     assert_same_rows(rows(job.result()), [(large, large - 1), (None, large), (1, None)])
 
 
+def test_a_fold_may_keep_nested_values_as_its_state(run_with_crash):
+    @mapper("k bigint, seen array<bigint>, tally struct<n: bigint>")
+    def note(record, context):
+        yield record.k, [record.v], {"n": 1}
+
+    def merge(one, other):
+        return sorted(one[0] + other[0]), {"n": one[1]["n"] + other[1]["n"]}
+
+    def noting(spark, folder):
+        return FoldStream(spark, folder, note, ["k"], merge)
+
+    job = run_with_crash(noting, "k bigint, v bigint", [(1, 5), (1, 3)], [(1, 4)])
+    assert rows(job.result()) == [(1, [3, 4, 5], {"n": 3})]
+
+
 def test_each_hit_is_appended_exactly_once(run_with_crash):
     def errors(spark, folder):
         return GrepStream(spark, folder, "line string", SERVER_ERROR_PATTERN)
