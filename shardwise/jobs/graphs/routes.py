@@ -8,8 +8,6 @@ from shardwise.operators.joins import lookup, repeated_lookup
 from shardwise.sources.tables import load_table
 from shardwise.workspace import RollingTable, materialize
 
-_EXIT = ("dst", "cost", "length")
-
 
 def cheapest_routes(links: DataFrame, target: int | None = None) -> DataFrame:
     """Per node, the least ``distance`` to ``target`` and the fewest ``hops`` at that cost.
@@ -35,33 +33,47 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _skip_chains(edges: DataFrame) -> DataFrame:
-    """Link each node that has a single way out directly to the end of its chain of such nodes.
+    """Extend each link within a one- or two-way chain of nodes to the end of that chain.
 
     Relaxation advances one link per step. Pointer doubling crosses a chain in logarithmically many
     steps instead. When no more chains end, the remaining ones are loops that lead nowhere.
     """
     exits = edges.where("src != dst")
-    only_exits = (
+    chain_nodes = (
         exits.groupBy("src")
-        .agg(F.count("*").alias("ways"), *(F.min(name).alias(name) for name in _EXIT))
-        .where("ways = 1")
-        .drop("ways")
+        .agg(F.count("*").alias("n"), F.array(F.min("dst"), F.max("dst")).alias("ways"))
+        .where("n <= 2")
+        .drop("n")
     )
-    table = RollingTable()
-    jumps, unfinished = table.advance(only_exits, F.count("*"))
-    while unfinished:
-        onward = jumps.selectExpr("src AS dst", *(f"{name} AS next_{name}" for name in _EXIT))
-        doubled = lookup(jumps, onward, "dst", "left").selectExpr(
+    table, unfinished = RollingTable(), F.count("next_link")
+    jumps, remaining = table.advance(_chain_links(exits, chain_nodes), unfinished)
+    while remaining:
+        onward = jumps.selectExpr("link AS next_link", "struct(*) AS onward")
+        doubled = lookup(jumps, onward, "next_link", "left").selectExpr(
+            "link",
             "src",
-            "coalesce(next_dst, dst) AS dst",
-            "cost + coalesce(next_cost, 0) AS cost",
-            "length + coalesce(next_length, 0) AS length",
-            "next_dst IS NOT NULL AS extended",
+            "coalesce(onward.dst, dst) AS dst",
+            "cost + coalesce(onward.cost, 0) AS cost",
+            "length + coalesce(onward.length, 0) AS length",
+            "onward.next_link",
         )
-        jumps, extended = table.advance(doubled, F.count_if("extended"))
-        jumps = jumps.drop("extended")
-        unfinished = extended if extended < unfinished else 0
-    return lookup(exits, jumps.select("src"), "src", "left_anti").unionByName(jumps)
+        jumps, still_remaining = table.advance(doubled, unfinished)
+        remaining = still_remaining if still_remaining < remaining else 0
+    return lookup(exits, chain_nodes, "src", "left_anti").unionByName(jumps.select(exits.columns))
+
+
+def _chain_links(exits: DataFrame, chain_nodes: DataFrame) -> DataFrame:
+    """The links out of chain nodes, each with the ``next_link`` if a route has no other choice.
+
+    A cheapest route never turns straight back, so that way does not count as a choice.
+    """
+    own = lookup(exits, chain_nodes, "src", "left_semi")
+    ahead = lookup(own, chain_nodes.withColumnRenamed("src", "dst"), "dst", "left")
+    return ahead.withColumn("ways", F.array_distinct(F.expr("array_remove(ways, src)"))).selectExpr(
+        "concat(src, '>', dst) AS link",
+        *exits.columns,
+        "IF(size(ways) = 1, concat(dst, '>', ways[0]), NULL) AS next_link",
+    )
 
 
 def _relax(edges: DataFrame, target: int) -> DataFrame:

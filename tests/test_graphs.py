@@ -1,6 +1,8 @@
 """What the SQL comparisons do not show: resuming, long chains and overflow."""
 
+import heapq
 import random
+import statistics
 
 import pytest
 
@@ -51,13 +53,42 @@ def test_a_long_chain_is_one_component_after_few_steps(spark, stored_steps):
     assert len(stored_steps) < 30
 
 
-def test_a_long_chain_is_routed_in_few_steps(spark, stored_steps):
+@pytest.mark.parametrize("two_way", [False, True])
+def test_a_long_chain_is_routed_in_few_steps(spark, stored_steps, two_way):
     nodes, links = chain(spark, 1000)
+    if two_way:
+        links = links.union(links.select("dst", "src", "weight"))
     routes = rows(cheapest_routes(links, target=nodes[0]))
     assert_same_rows(routes, [(node, 2 * hops, hops) for hops, node in enumerate(nodes)])
     assert len(stored_steps) < 20
 
 
+def test_routes_in_a_sparse_graph_survive_lost_executors(spark, monkeypatch):
+    draw, advance = random.Random(4), RollingTable.advance
+    links = [(node, draw.randrange(300), draw.randrange(4)) for node in [*range(300), *range(40)]]
+    links += [(dst, src, draw.randrange(4)) for src, dst, _ in links[::2]]
+    target = statistics.mode(dst for _, dst, _ in links)
+    expected, queue = {}, [(0, 0, target)]
+    while queue:
+        distance, hops, node = heapq.heappop(queue)
+        if expected.setdefault(node, (distance, hops)) == (distance, hops):
+            for src, dst, weight in links:
+                if dst == node and src not in expected:
+                    heapq.heappush(queue, (distance + weight, hops + 1, src))
+
+    def after_losing_everything(table, *arguments):
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
+            environment.blockManager().master().removeRdd(cached, True)
+        return advance(table, *arguments)
+
+    monkeypatch.setattr(RollingTable, "advance", after_losing_everything)
+    routes = cheapest_routes(spark.createDataFrame(links, SCHEMAS["link_pairs"]), target)
+    assert 100 < len(expected) < 300
+    assert_same_rows(rows(routes), [(n, *expected.get(n, (None, None))) for n in range(300)])
+
+
 def test_of_equally_cheap_routes_the_shorter_counts(spark):
     links = [(1, 2, 0), (2, 3, 0), (3, 0, 5), (1, 0, 5), (2, 1, 0), (4, 0, 9), (4, 2, 1), (0, 5, 1)]
     routes = cheapest_routes(spark.createDataFrame(links, SCHEMAS["link_pairs"]))
