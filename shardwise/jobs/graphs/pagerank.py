@@ -3,7 +3,7 @@
 The stored state has each node's out-``degree`` and its ``rank``: its score times the node count.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.filesystem import is_complete
@@ -28,18 +28,17 @@ def rank_nodes(
     schema = write_once(_initial_state(edges), paths[0]).schema
     done = max(number for number, path in enumerate(paths) if is_complete(spark, path))
     state = spark.read.schema(schema).parquet(paths[done])
-    nodes, unlinked = state.agg(F.count("*"), _unlinked_rank()).first()
+    nodes = state.count()
     if not nodes:
         return state.selectExpr("node_id", "rank AS score")
 
     with repeated_lookup(edges, "src") as follow_links:
         for path in paths[done + 1 :]:
+            unlinked = state.where("degree = 0").agg(F.zeroifnull(F.sum("rank"))).scalar()
             linked = state.where("degree > 0")
             sent = follow_links(linked.selectExpr("node_id AS src", "rank / degree AS share"))
             updated = _next_state(state, sent, 1 - damping + damping * unlinked / nodes, damping)
-            observation = Observation()
-            state = write_once(updated.observe(observation, _unlinked_rank()), path)
-            unlinked = observation.get["unlinked"]
+            state = write_once(updated, path)
     return state.select("node_id", (F.col("rank") / nodes).alias("score"))
 
 
@@ -53,7 +52,7 @@ def _initial_state(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node_id").agg(F.sum("outgoing").alias("degree"), F.lit(1.0).alias("rank"))
 
 
-def _next_state(state: DataFrame, sent: DataFrame, base: float, damping: float) -> DataFrame:
+def _next_state(state: DataFrame, sent: DataFrame, base: Column, damping: float) -> DataFrame:
     """Sum what each node receives, in every task first, so a hub's links never meet in one place.
 
     Adding the old state as zero shares keeps the nodes that receive nothing, without a second join.
@@ -64,7 +63,3 @@ def _next_state(state: DataFrame, sent: DataFrame, base: float, damping: float)
         .groupBy("node_id")
         .agg(F.max("degree").alias("degree"), (base + damping * F.sum("share")).alias("rank"))
     )
-
-
-def _unlinked_rank() -> Column:
-    return F.expr("sum(IF(degree = 0, rank, 0D)) AS unlinked")

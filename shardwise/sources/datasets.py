@@ -31,8 +31,9 @@ def read_inputs(
 ) -> DataFrame:
     """The records of all ``paths`` as one dataset, in a single scan.
 
-    A path is a file, a folder or a glob pattern, and is read once per listing. Files whose names
-    start with ``_`` or ``.`` are skipped. No paths at all, or a missing one, fails the job.
+    A path is a file, a folder or a glob pattern, and is read once per listing. Subfolders are not
+    searched, and files whose names start with ``_`` or ``.`` are skipped. No paths at all, or a
+    missing one, fails the job.
     """
     if not paths:
         raise JobRefused("no input path was given")

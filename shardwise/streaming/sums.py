@@ -18,7 +18,7 @@ class DistinctSumStream(StreamJob):
     """Keeps each key's number of records and the sum of their values.
 
     Rows equal in ``pair_id``, ``k`` and ``v`` are one record however far apart they arrive. The
-    state therefore grows with the records; keep it on disk with Spark's RocksDB state store.
+    state therefore grows with the records; keep it in RocksDB, as ``build_session`` does.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

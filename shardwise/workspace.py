@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shardwise.filesystem import hadoop_path
 
@@ -82,17 +82,18 @@ class RollingTable:
         self._latest: str | None = None
 
     def advance(self, state: DataFrame, progress: Column) -> tuple[DataFrame, int]:
-        """Store the next state; return it with the aggregate ``progress``, taken during the write.
+        """Store the next state; return it with the value of the aggregate ``progress``.
 
         The state that was returned before is no longer readable afterwards.
         """
-        observation = Observation()
-        stored, path = _store(state.observe(observation, progress.alias("progress")))
+        stored, path = _store(state)
         if self._latest:
             filesystem, superseded = hadoop_path(state.sparkSession, self._latest)
             filesystem.delete(superseded, True)
         self._latest = path
-        return stored, observation.get["progress"]
+        # An Observation would save this scan, but leaves a Spark 4.1 session unserializable, which
+        # breaks some MLlib models for whoever uses the session next.
+        return stored, stored.agg(progress).first()[0]
 
 
 def _store(df: DataFrame, partition_by: str | None = None) -> tuple[DataFrame, str]:
