@@ -9,6 +9,7 @@ from shardwise.functions.numbers import nearest_rank, widen
 from shardwise.operators.aggregation import count_by, merge_group
 from shardwise.operators.sequences import running_totals
 from shardwise.sources.tables import load_table
+from shardwise.workspace import materialize
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
 
@@ -63,10 +64,10 @@ def compare_key_sets(df: DataFrame, dataset: str, key: str) -> DataFrame:
     once per such set, never per key.
     """
     holders = df.groupBy(key).agg(F.sort_array(F.collect_set(dataset)).alias("members"))
-    sets = count_by(holders, "members")
+    sets = materialize(count_by(holders, "members"))
     shared = _member_pairs(sets).groupBy("a", "b").agg(F.sum("cnt").alias("shared"))
 
-    sizes = sets.select(F.explode_outer("members").alias("name"), "cnt").groupBy("name").sum("cnt")
+    sizes = sets.select(F.explode("members").alias("name"), "cnt").groupBy("name").sum("cnt")
     member = F.struct("name", F.col("sum(cnt)").alias("keys"))
     report = _member_pairs(sizes.agg(F.sort_array(F.collect_list(member)).alias("members")))
     return (

@@ -102,9 +102,12 @@ def _snapshot(value: Any) -> Any:
 
 def _to_list(column: pa.Array) -> list:
     """Python values of an Arrow array, through NumPy where that is lossless: it is far faster."""
-    is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
-    if pa.types.is_string(column.type) or (is_number and column.null_count == 0):
+    if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
         return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
+        values = column.fill_null(0).to_numpy().astype(object)
+        values[column.is_null().to_numpy(zero_copy_only=False)] = None
+        return values.tolist()
     return column.to_pylist(maps_as_pydicts="strict")
 
 
