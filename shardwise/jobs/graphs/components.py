@@ -16,6 +16,11 @@ from shardwise.sources.tables import load_table
 from shardwise.workspace import RollingTable
 
 
+def smallest_connected(links: DataFrame) -> DataFrame:
+    """Each ``node`` of ``links`` that is connected to smaller ones, with the ``smallest`` of them."""
+    return _contract_to_stars(undirected_edges(links)).selectExpr("high AS node", "low AS smallest")
+
+
 def label_components(links: DataFrame) -> DataFrame:
     """Per node, the smallest id in its component and the component's number of nodes."""
     links = complete_links(links)

@@ -50,3 +50,11 @@ def cut_points(df: DataFrame, key: Column, ranges: int, sample_rows: int) -> Dat
     quantile = f"keys[int(cut * size(keys) div {ranges:d})]"
     cuts = f"transform(slice(sequence(1L, {ranges:d}L), 1, {ranges - 1:d}), cut -> {quantile})"
     return sample.selectExpr(f"CASE WHEN size(keys) > 0 THEN {cuts} END AS cuts")
+
+
+def constant_cuts(df: DataFrame, key: Column, ranges: int, sample_rows: int) -> Column:
+    """The distinct ``cut_points`` as a constant sorted array, which is empty if ``df`` is."""
+    points = cut_points(df, key, ranges, sample_rows)
+    as_json = points.select(F.to_json("cuts")).first()[0]
+    cuts = F.from_json(F.lit(as_json or "[]"), points.schema["cuts"].dataType)
+    return F.sort_array(F.array_distinct(cuts))

@@ -11,6 +11,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shardwise.filesystem import hadoop_path
+from shardwise.session import overridden
+
+# Once a result is stored, nothing reads the shuffles that led to it. Left to garbage collection,
+# those of every step of a long job would pile up on the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,7 +42,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def write_stage(spark: SparkSession, write: Callable[[str], None]) -> str:
     """Let ``write`` create a new folder that lasts until the application ends; return its path."""
     path = new_folder(spark, "stage")
-    write(path)
+    with overridden(spark, _RELEASE_SHUFFLES):
+        write(path)
     filesystem, written = hadoop_path(spark, path)
     filesystem.deleteOnExit(written)
     return path
