@@ -1,11 +1,11 @@
 """Removes every passage that has occurred before, anywhere in a corpus, by sorting suffixes.
 
 A *window* is the ``length`` bytes at some position, and a byte goes if a window that covers it
-equals an earlier one. Prefix doubling finds the equal windows. A row per byte would make each of its
-sorts some fifty times the size of the corpus, so its input is first narrowed, without loss:
+equals an earlier one. Prefix doubling finds the equal windows. A record per byte would make each of
+its sorts some thirty times the size of the corpus, so its input is first narrowed, without loss:
 
-- A window's *anchor* is the smallest hash among its substrings of some shorter length. Equal windows
-  have equal anchors, so the windows of an anchor that occurs once need no sorting.
+- A window's *anchor* is the smallest hash among its substrings of some shorter length. Equal
+  windows have equal anchors, so the windows of an anchor that occurs once need no sorting.
 - A *stretch* is a run of windows with one anchor. Copies of a stretch are sorted once, and not at
   all if their anchor has no other stretch. A stretch is told by a 64-bit hash beside its anchor.
 
@@ -13,21 +13,22 @@ Short anchors do this cheaply for the whole corpus, and longer ones do it again
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from operator import and_
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shardwise.llm.batches import blocks_of, map_batches, map_rows, objects, offsets_of
 from shardwise.llm.expressions import draw
-from shardwise.llm.suffix_ranks import SEED_BYTES, rank_repeated_windows
-from shardwise.operators.joins import HotKeys, lookup
+from shardwise.llm.packing import PACKED, bucket_count, map_buckets, pack, records_of
+from shardwise.llm.suffix_ranks import SEED_BYTES, later_windows, rank_windows
+from shardwise.operators.layout import with_position
 from shardwise.operators.sizing import estimated_bytes
 from shardwise.session import shuffle_partitions
+from shardwise.sources.shards import number_across_shards
 from shardwise.workspace import materialize
 
 LENGTH = 100
@@ -38,7 +39,11 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # No stretch or piece crosses a multiple of this, which bounds every row but a document's own.
 _BLOCK_BYTES = 1 << 16
 _SAMPLE_BYTES_PER_PARTITION = 1 << 16
-_HOT_FROM_SAMPLED = 20
+_STRETCH = np.dtype(
+    [(name, np.int64) for name in ("anchor", "content", *_DOCUMENT)]
+    + [(name, np.int32) for name in ("origin", "first", "last")]
+    + [("must_sort", bool)]
+)
 
 
 def remove_repeats(
@@ -67,8 +72,8 @@ def remove_repeats(
     """
     if anchor_lengths is None:
         anchor_lengths = (length + 2) // 3, length - length // 8
-    if not all(1 <= each <= length for each in (length, *anchor_lengths)):
-        raise ValueError("length must be positive, and anchors from 1 to that length")
+    if not all(1 <= each <= length <= _BLOCK_BYTES for each in (length, *anchor_lengths)):
+        raise ValueError(f"length must be from 1 to {_BLOCK_BYTES}, and anchors from 1 to length")
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
@@ -82,79 +87,87 @@ def remove_repeats(
     for anchor_length in anchor_lengths:
         shared = materialize(_shared_stretches(pieces, length, anchor_length))
         repeated.append(shared.where("is_copy").select(*_DOCUMENT, "first", "last"))
-        pieces = _numbered(_cut_out(pieces, shared.where("NOT is_copy"), length))
+        pieces = materialize(_cut_out(pieces, shared.where("NOT is_copy"), length))
     if not anchor_lengths:
-        pieces = _numbered(pieces.distinct())
-    repeated.append(_later_windows(pieces, rank_repeated_windows(pieces, length, seed_bytes)))
+        all_windows = pieces.withColumns({"first": F.lit(0), "last": F.length("bytes") - length})
+        pieces = materialize(_cut_out(pieces, all_windows, length))
+    repeated.append(_sort_out(pieces, length, seed_bytes))
     return _remove(texts, reduce(DataFrame.unionByName, repeated), length)
 
 
 def _shared_stretches(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """The stretches that are copies of earlier ones, and the others that must be sorted.
 
-    A frequent anchor is dealt out to many groups, each of which sends its own first copies on.
+    An anchor that a sample shows to fill much of a bucket is dealt out over all buckets, each of
+    which sends its own first copies on.
     """
-    partitions = shuffle_partitions(pieces.sparkSession)
-    share = _SAMPLE_BYTES_PER_PARTITION * partitions / (estimated_bytes(pieces) + 1)
-    sample = _stretches(pieces.where(draw(*_DOCUMENT, "origin") < share), length, anchor_length)
-    frequent = sample.groupBy("anchor").count().where(F.col("count") >= _HOT_FROM_SAMPLED)
-    hottest = frequent.orderBy(F.desc("count"), "anchor").limit(2 * partitions).collect()
-    is_hot = F.col("anchor").isin([row.anchor for row in hottest])
-    salt = F.pmod(F.hash(*_DOCUMENT), F.lit(partitions))
-
-    of_anchor = Window.partitionBy("group").orderBy("content", *_DOCUMENT, "first")
-    whole = of_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_content = F.lag("content").over(of_anchor).eqNullSafe(F.col("content"))
-    same_place = [F.lag(name).over(of_anchor) == F.col(name) for name in (*_DOCUMENT, "first")]
-    return (
-        _stretches(pieces, length, anchor_length)
-        .withColumn("group", F.when(is_hot, F.xxhash64("anchor", salt)).otherwise(F.col("anchor")))
-        .withColumn("is_hot", is_hot)
-        .select(
-            *_DOCUMENT,
-            "origin",
-            "first",
-            "last",
-            "is_hot",
-            same_content.alias("is_copy"),
-            reduce(and_, same_place, same_content).alias("of_repeated_row"),
-            (F.first("content").over(whole) != F.last("content").over(whole)).alias("has_rival"),
-        )
-        .where("NOT of_repeated_row AND (is_copy OR has_rival OR is_hot)")
-        .select(*_DOCUMENT, "origin", "first", "last", "is_copy")
-    )
-
-
-def _stretches(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """Each stretch's ``anchor``, ``content`` hash, and ``first`` and ``last`` window."""
-
-    def find(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        keys = [batch[name].to_numpy() for name in (*_DOCUMENT, "origin")]
-        for block in blocks_of(objects(batch["bytes"]), _BLOCK_BYTES, length - 1):
-            data, bounds = b"".join(block.parts), offsets_of([len(part) for part in block.parts])
-            hashes = _slide(np.frombuffer(data, np.uint8).astype(np.uint64), anchor_length, _mix)
-            anchors = _slide(hashes * _MULTIPLIER, length - anchor_length + 1, np.minimum)
-
-            # Windows that reach into the next part are cut off as stretches of their own.
-            ends = bounds[1:] - length + 1
-            changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-            cuts = np.union1d(changes, np.concatenate([bounds[:-1], ends]))
-            parts = np.searchsorted(bounds, cuts[:-1], "right") - 1
-            inside = cuts[:-1] < ends[parts]
-            firsts, lasts, parts = cuts[:-1][inside], cuts[1:][inside] - 1, parts[inside]
-
-            spans = map(slice, firsts.tolist(), (lasts + length).tolist())
-            contents = np.fromiter(map(xxh3_64_intdigest, map(data.__getitem__, spans)), np.uint64)
-            *document, origin = (key[block.owners[parts]] for key in keys)
-            shift = origin + block.starts[parts] - bounds[parts]
-            hashed = anchors[firsts].view(np.int64), contents.view(np.int64)
-            yield *document, origin, firsts + shift, lasts + shift, *hashed
-
-    return map_batches(
-        pieces.select(*_DOCUMENT, "origin", "bytes"),
-        find,
-        "doc bigint, digest bigint, origin int, first int, last int, anchor bigint, content bigint",
+    spark, pieces = pieces.sparkSession, pieces.select(*_DOCUMENT, "origin", "bytes")
+    find = partial(_find_stretches, length=length, anchor_length=anchor_length)
+    sample_bytes = _SAMPLE_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    share = sample_bytes / max(estimated_bytes(pieces), sample_bytes)
+    sample = map_batches(
+        pieces.where(draw(*_DOCUMENT, "origin") < share),
+        lambda batch: [[find(batch)["anchor"]]],
+        "anchor bigint",
     )
+    counts = materialize(sample.groupBy("anchor").count())
+    sampled = counts.agg(F.sum("count")).first()[0] or 0
+    buckets = bucket_count(spark, sampled / share)
+    is_hot = F.col("count") > 1 + sampled // (2 * buckets)
+    hot = counts.where(is_hot).toArrow()["anchor"].to_numpy()
+
+    def send(batch: pa.RecordBatch) -> Iterator[Sequence]:
+        found = find(batch)
+        dealt_out = np.isin(found["anchor"], hot)
+        found["must_sort"] |= dealt_out
+        salt = (found["doc"] + found["digest"] + found["first"]) * dealt_out
+        yield pack(found, (found["anchor"] + salt) % buckets)
+
+    schema = "doc bigint, digest bigint, origin int, first int, last int, is_copy boolean"
+    return map_buckets(map_batches(pieces, send, PACKED), _STRETCH, _compare_stretches, schema)
+
+
+def _find_stretches(pieces: pa.RecordBatch, length: int, anchor_length: int) -> np.ndarray:
+    keys, found = [pieces[name].to_numpy() for name in (*_DOCUMENT, "origin")], []
+    for block in blocks_of(objects(pieces["bytes"]), _BLOCK_BYTES, length - 1):
+        data, bounds = b"".join(block.parts), offsets_of([len(part) for part in block.parts])
+        hashes = _slide(np.frombuffer(data, np.uint8).astype(np.uint64), anchor_length, _mix)
+        hashes *= _MULTIPLIER
+        anchors = _slide(hashes, length - anchor_length + 1, np.minimum)
+
+        # Windows that reach into the next part are cut off as stretches of their own.
+        ends = bounds[1:] - length + 1
+        is_cut = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
+        is_cut[bounds[:-1]] = is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut)
+        parts = np.searchsorted(bounds, cuts[:-1], "right") - 1
+        inside = cuts[:-1] < ends[parts]
+        firsts, lasts, parts = cuts[:-1][inside], cuts[1:][inside] - 1, parts[inside]
+        # If the anchor leaves the window and the stretch goes on, it has the anchor twice.
+        outlives_anchor = (hashes[: len(anchors)] == anchors) & ~is_cut[1:]
+        recurs = np.logical_or.reduceat(outlives_anchor, cuts[:-1])[inside]
+
+        spans = map(slice, firsts.tolist(), (lasts + length).tolist())
+        contents = np.fromiter(map(xxh3_64_intdigest, map(data.__getitem__, spans)), np.uint64)
+        *document, origin = (key[block.owners[parts]] for key in keys)
+        shift = origin + block.starts[parts] - bounds[parts]
+        fields = anchors[firsts], contents, *document, origin, firsts + shift, lasts + shift, recurs
+        found.append(records_of(_STRETCH, *fields).view(np.uint8))
+    return np.concatenate([np.empty(0, np.uint8), *found]).view(_STRETCH)
+
+
+def _compare_stretches(stretches: np.ndarray) -> Sequence:
+    _, anchor_of, times = np.unique(stretches["anchor"], return_inverse=True, return_counts=True)
+    shared = stretches.compress((times[anchor_of] > 1) | stretches["must_sort"])
+    order = "anchor", "content", *_DOCUMENT, "first"
+    shared = shared.take(np.lexsort([shared[name] for name in reversed(order)]))
+    same = np.zeros((len(order), len(shared)), bool)
+    same[:, 1:] = [shared[name][1:] == shared[name][:-1] for name in order]
+    same_anchor, is_copy, *_, of_repeated_row = np.logical_and.accumulate(same)
+
+    has_rival = np.isin(shared["anchor"], shared["anchor"][same_anchor & ~is_copy])
+    wanted = ~of_repeated_row & (is_copy | has_rival | shared["must_sort"])
+    return *(shared[name][wanted] for name in _STRETCH.names[2:-1]), is_copy[wanted]
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
@@ -188,18 +201,12 @@ def _cut_out(pieces: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     return map_rows(wanted, cut, "doc bigint, digest bigint, origin int, bytes binary")
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """The pieces stored with unique numbers, which a lost executor then cannot change."""
-    return materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
-
-
-def _later_windows(pieces: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Of the windows of each rank, all but the earliest."""
-    place = F.struct(*_DOCUMENT, (F.col("origin") + F.col("offset")).alias("first"))
-    placed = materialize(ranks.join(pieces, "piece").select("rank", place.alias("place")))
-    earliest = placed.groupBy("rank").agg(F.min("place").alias("earliest"))
-    later = lookup(placed, earliest, "rank", hot_keys=HotKeys(ranks, "rank"))
-    return later.where("place > earliest").selectExpr("place.*", "place.first AS last")
+def _sort_out(pieces: DataFrame, length: int, seed_bytes: int) -> DataFrame:
+    """The runs of windows in ``pieces`` that equal an earlier one, by prefix doubling."""
+    in_order = materialize(with_position(pieces.distinct().orderBy(*_DOCUMENT, "origin")))
+    numbered = number_across_shards(in_order).withColumnRenamed("row_no", "piece")
+    later = later_windows(rank_windows(numbered, length, seed_bytes)).join(numbered, "piece")
+    return later.selectExpr(*_DOCUMENT, "origin + first AS first", "origin + last AS last")
 
 
 def _remove(texts: DataFrame, repeated: DataFrame, length: int) -> DataFrame:

@@ -1,40 +1,52 @@
 """Ranks suffixes by their first bytes, by prefix doubling with discarding (Dementiev et al., 2008).
 
-The suffixes are sorted and ranked by a short prefix. Each is then paired with the rank of the suffix
-that starts that much later, and sorting the pairs ranks a prefix twice as long. A suffix whose rank
-is unique, or that pairs with such a one, can equal no other and is discarded on the way.
+The suffixes are sorted and ranked by a short prefix. Each is then paired with the rank of the
+suffix that starts that much later, and sorting the pairs ranks a prefix twice as long. A suffix
+whose rank is unique, or that pairs with such a one, can equal no other and is discarded on the way.
 
-Every sort is a sample sort whose cut points have ranges of their own. A prefix that a large share
-of the suffixes have is such a cut point, so they get their rank in many tasks without meeting.
+Every sort is a sample sort: Spark shuffles the keys into ranges, and each is sorted by a task. A
+key that fills much of a range is made a cut point, and takes its rank from there. Its suffixes need
+not meet then, and are dealt out over all tasks.
 """
 
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import pairwise
-from operator import or_
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardwise.functions.sharding import range_number
-from shardwise.operators.sizing import constant_cuts
-from shardwise.session import shuffle_partitions
-from shardwise.workspace import RollingTable
+from shardwise.llm.batches import PerWorker, blocks_of, map_batches, objects, ranges, run_offsets
+from shardwise.llm.packing import PACKED, bucket_count, map_buckets, pack, records_of
+from shardwise.operators.sizing import spread
+from shardwise.workspace import RollingTable, materialize
 
 SEED_BYTES = 32
+# A position is the number of a piece, above this many bits for the offset in it.
+OFFSET_BITS = 20
+# ``later`` is set if the task that gave the rank gave it to a smaller position too.
+RANKED = np.dtype([("position", np.int64), ("rank", np.int64), ("later", bool)])
 
-_RANGES_PER_PARTITION = 4
-_SAMPLE_ROWS_PER_RANGE = 25
-_SAMPLE_PIECES_PER_RANGE = 8
+_OFFSET_MASK = (1 << OFFSET_BITS) - 1
+_PLACE_BITS = 32
+_BYTES_AT_ONCE = 1 << 18
+_SAMPLED_PER_RANGE = 64
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+Keys = Callable[[DataFrame, Callable[[np.ndarray], Sequence]], DataFrame]
 
-def rank_repeated_windows(pieces: DataFrame, length: int, seed_bytes: int = SEED_BYTES) -> DataFrame:
-    """``(piece, offset, rank)`` for every window of ``length`` bytes that equals another one.
 
-    Ranks are equal for equal windows and ascend with their bytes. A few unique windows may be
-    returned too.
+def rank_windows(pieces: DataFrame, length: int, seed_bytes: int = SEED_BYTES) -> DataFrame:
+    """Packed ``RANKED`` records of all windows of ``length`` bytes that equal another one.
+
+    Ranks are equal for equal windows and ascend with their bytes. A piece's are in one bucket.
 
     Args:
-        pieces: A stored table with a unique number ``piece`` and at least ``length`` ``bytes``.
+        pieces: A stored table of consecutive numbers ``piece``, each with ``bytes`` that are at
+            least ``length`` and fewer than ``2 ** OFFSET_BITS`` long.
         length: The length of the prefixes to rank by.
         seed_bytes: The most bytes that the first sort compares.
     """
@@ -43,60 +55,132 @@ def rank_repeated_windows(pieces: DataFrame, length: int, seed_bytes: int = SEED
         lengths.insert(0, (lengths[0] + 1) // 2)
     offsets = [longer - shorter for shorter, longer in pairwise(lengths)]
 
-    ranges = _RANGES_PER_PARTITION * shuffle_partitions(pieces.sparkSession)
-    thinning = pieces.count() // (_SAMPLE_PIECES_PER_RANGE * ranges) + 1
-    table = RollingTable()
-    keyed = _prefixes(pieces, lengths[0], offsets)
-    ranks, left = table.advance(_rank_repeated(keyed, ranges, thinning), F.count("*"))
+    windows = F.length("bytes") - length + 1
+    count = pieces.agg(F.sum(F.least(windows * 2 ** len(offsets), F.length("bytes")))).first()[0]
+    count, table = count or 0, RollingTable()
+
+    def rerank(source: DataFrame, unit: str, keys: Keys, width: int) -> tuple[DataFrame, int]:
+        ranked = _sample_sort(source, unit, keys, _keyed(width), count)
+        stored, size = table.advance(ranked, F.sum(F.length("records")))
+        return stored, (size or 0) // RANKED.itemsize
+
+    ranks, count = rerank(pieces, "piece", partial(_prefixes, lengths[0], offsets), lengths[0])
     for offset in offsets:
-        if not left:
-            break
-        keyed = _pairs(ranks, offset)
-        ranks, left = table.advance(_rank_repeated(keyed, ranges, thinning), F.count("*"))
+        if count:
+            ranks, count = rerank(ranks, "bucket", partial(_pairs, offset), 16)
     return ranks
 
 
-def _prefixes(pieces: DataFrame, seed: int, offsets: list[int]) -> DataFrame:
-    """The first bytes of each suffix whose rank goes into that of some whole window."""
+def later_windows(ranks: DataFrame) -> DataFrame:
+    """Runs ``(piece, first, last)`` of the offsets whose rank a smaller position has too."""
+
+    def unpack(records: np.ndarray) -> Sequence:
+        sure = np.sort(records["position"][records["later"]])
+        runs = run_offsets(sure - np.arange(len(sure)))
+        unsure = records[~records["later"] & (records["rank"] % (1 << _PLACE_BITS) == 0)]
+        first = np.concatenate([sure[runs[:-1]], unsure["position"]])
+        last = np.concatenate([sure[runs[1:] - 1], unsure["position"]])
+        rank = np.concatenate([np.full(len(runs) - 1, -1), unsure["rank"]])
+        return first >> OFFSET_BITS, first & _OFFSET_MASK, last & _OFFSET_MASK, rank
+
+    # Of a rank that was dealt out, only the first position from each task is still in doubt.
+    schema = "piece bigint, first int, last int, rank bigint"
+    found = materialize(map_buckets(ranks, RANKED, unpack, schema))
+    place = F.row_number().over(Window.partitionBy("rank").orderBy("piece", "first"))
+    settled = found.where("rank >= 0").withColumn("place", place).where("place > 1").drop("place")
+    return found.where("rank < 0").unionByName(settled).drop("rank")
+
+
+def _keyed(width: int) -> np.dtype:
+    """Records whose bytes sort by key, then position."""
+    return np.dtype([("key", f"S{width}"), ("position", ">i8")])
+
+
+def _prefixes(seed: int, offsets: list[int], pieces: DataFrame, send: Callable) -> DataFrame:
+    """Key by its first bytes each suffix whose rank goes into that of some whole window."""
     shifts = reduce(lambda sums, offset: sums | {each + offset for each in sums}, offsets, {0})
-    last = F.length("bytes") - seed
-    is_needed = (F.col("offset").between(shift, last - sum(offsets) + shift) for shift in shifts)
-    return (
-        pieces.select("piece", "bytes", F.explode(F.sequence(F.lit(0), last)).alias("offset"))
-        .where(reduce(or_, is_needed))
-        .select("piece", "offset", F.substring("bytes", F.col("offset") + 1, seed).alias("key"))
-    )
-
-
-def _pairs(ranks: DataFrame, offset: int) -> DataFrame:
-    later = Window.partitionBy("piece").orderBy("offset").rangeBetween(offset, offset)
-    return (
-        ranks.withColumn("later", F.first("rank").over(later))
-        .where("later IS NOT NULL")
-        .select("piece", "offset", F.struct("rank", "later").alias("key"))
-    )
-
-
-def _rank_repeated(keyed: DataFrame, ranges: int, thinning: int) -> DataFrame:
-    """Replace each ``key`` by its range and its place within that, and discard unique ones."""
-    key = F.col("key")
-    sample = keyed.where(F.pmod(F.xxhash64("piece"), F.lit(thinning)) == 0)
-    cuts = constant_cuts(sample, key, ranges, _SAMPLE_ROWS_PER_RANGE * ranges)
-    is_cut = F.get(cuts, F.col("range") - 1).eqNullSafe(key)
-    salt = F.when(is_cut, F.pmod(F.hash("piece"), F.lit(ranges)) + 1).otherwise(0)
-
-    in_order = Window.partitionBy("range", "salt").orderBy(key)
-    place = F.when(F.col("salt") == 0, F.dense_rank().over(in_order)).otherwise(0)
-    has_equal = (F.lag(key).over(in_order) == key) | (F.lead(key).over(in_order) == key)
-    return (
-        keyed.withColumn("range", range_number(key, cuts, ranges))
-        .withColumn("salt", salt)
-        .select(
-            "piece",
-            "offset",
-            (F.shiftleft(F.col("range").cast("bigint"), 32) + place).alias("rank"),
-            ((F.col("salt") > 0) | has_equal).alias("repeated"),
-        )
-        .where("repeated")
-        .drop("repeated")
-    )
+
+    def key(batch: pa.RecordBatch) -> Iterator[Sequence]:
+        for block in blocks_of(objects(batch["bytes"]), _BYTES_AT_ONCE, seed - 1):
+            sizes = np.array([len(part) for part in block.parts])
+            offset = ranges(block.starts, sizes)
+            owner = block.owners.repeat(sizes)
+            last_window = batch["size"].to_numpy()[owner] - seed - sum(offsets)
+            needed = np.any([(offset >= s) & (offset <= last_window + s) for s in shifts], axis=0)
+            at = np.flatnonzero(needed & (offset <= (block.starts + sizes - seed).repeat(sizes)))
+            keys = sliding_window_view(np.frombuffer(b"".join(block.parts), np.uint8), seed)[at]
+            positions = batch["piece"].to_numpy()[owner[at]] << OFFSET_BITS | offset[at]
+            yield send(records_of(_keyed(seed), keys.view(f"S{seed}").ravel(), positions))
+
+    sized = pieces.select("piece", "bytes", F.length("bytes").alias("size"))
+    return map_batches(spread(sized), key, PACKED)
+
+
+def _pairs(offset: int, ranks: DataFrame, send: Callable) -> DataFrame:
+    """Key each suffix by its own rank and that of the suffix ``offset`` bytes on."""
+
+    def key(records: np.ndarray) -> Sequence:
+        order = np.argsort(records["position"])
+        positions, rank = records["position"][order], records["rank"][order]
+        partners = np.searchsorted(positions, positions + offset) % len(positions)
+        paired = positions[partners] == positions + offset
+        keys = np.column_stack([rank[paired], rank[partners[paired]]]).astype(">i8")
+        return send(records_of(_keyed(16), keys.view("S16").ravel(), positions[paired]))
+
+    return map_buckets(ranks, RANKED, key, PACKED)
+
+
+def _sample_sort(source: DataFrame, unit: str, keys: Keys, dtype: np.dtype, count: int) -> DataFrame:
+    """Rank the ``count`` or so suffixes that ``keys`` makes of ``source``, but for unique ones."""
+    spark = source.sparkSession
+    buckets = bucket_count(spark, count)
+    units = min(buckets // spark.sparkContext.defaultParallelism, 100)
+    thinning = count // (units * buckets * _SAMPLED_PER_RANGE) + 1
+
+    def sample(keyed: np.ndarray) -> Sequence:
+        drawn = keyed[_scatter(keyed["position"], thinning) == 0]
+        return pack(drawn, np.zeros(len(drawn), int))
+
+    drawn = keys(source.where(F.col(unit) % units == 0), sample).toArrow()["records"]
+    drawn = np.sort(np.frombuffer(b"".join(drawn.to_pylist()), dtype)["key"])
+    distinct, times = np.unique(drawn, return_counts=True)
+    frequent = distinct[times > 1 + len(drawn) // (2 * buckets)]
+    cuts = np.union1d(drawn[:: len(drawn) // buckets + 1][1:], frequent)
+    sorter = PerWorker(spark, _RangeSorter, cuts, frequent, buckets)
+    sent = keys(source, lambda keyed: sorter.get().send(keyed))
+    return map_buckets(sent, dtype, lambda keyed: sorter.get().rank(keyed), PACKED)
+
+
+class _RangeSorter:
+    """The two halves of a sample sort. A rank is a key's range above its place in that range."""
+
+    def __init__(self, cuts: np.ndarray, frequent: np.ndarray, buckets: int):
+        self._cuts, self._buckets = cuts, buckets
+        self._opens_with_frequent = np.concatenate([[False], np.isin(cuts, frequent)])
+
+    def send(self, keyed: np.ndarray) -> Sequence:
+        numbers, is_frequent = self._locate(keyed["key"])
+        numbers[is_frequent] = _scatter(keyed["position"][is_frequent], self._buckets)
+        return pack(keyed, numbers % self._buckets)
+
+    def rank(self, keyed: np.ndarray) -> Sequence:
+        keyed.view(f"S{keyed.itemsize}").sort()
+        runs = run_offsets(keyed["key"])
+        numbers, is_frequent = self._locate(keyed["key"][runs[:-1]])
+        ranks = numbers << _PLACE_BITS | np.where(is_frequent, 0, runs[1:])
+        later, sizes = np.ones(len(keyed), bool), np.diff(runs)
+        later[runs[:-1]] = False
+        ranked = records_of(RANKED, keyed["position"], ranks.repeat(sizes), later)
+        ranked = ranked.compress((is_frequent | (sizes > 1)).repeat(sizes))
+        return pack(ranked, _scatter(ranked["position"] >> OFFSET_BITS, self._buckets))
+
+    def _locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        numbers = np.searchsorted(self._cuts, keys, "right")
+        is_frequent = self._opens_with_frequent[numbers]
+        maybe = np.flatnonzero(is_frequent)
+        is_frequent[maybe] = keys[maybe] == self._cuts[numbers[maybe] - 1]
+        return numbers, is_frequent
+
+
+def _scatter(numbers: np.ndarray, buckets: int) -> np.ndarray:
+    return (numbers.astype(np.uint64) * _MULTIPLIER >> 32).astype(np.int64) % buckets
