@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shardwise.jobs.learning.passes import cached
 from shardwise.llm.batches import lists, map_batches, offsets_of, ranges, run_offsets
 from shardwise.llm.expressions import let
+from shardwise.llm.packing import PACKED, map_buckets, pack, records_of
 from shardwise.operators.joins import lookup
 from shardwise.session import shuffle_partitions
 from shardwise.workspace import RollingTable, materialize
@@ -31,9 +32,9 @@ BEAM = 256
 SETTLED_SHARE = 0.15
 
 _NEAREST = "array<struct<distance: double, node: bigint>>"
-_OFFERS = f"node bigint, offers {_NEAREST}"
+_OFFER = np.dtype([("taker", np.int64), ("distance", np.float64), ("node", np.int64)])
 _NUMBERS_PER_BLOCK = 1 << 18
-_ROWS_AT_ONCE = 1 << 12
+_TRIPS_AT_ONCE = 1 << 12
 _RANDOM_GROUPS = 3
 _OFFERS_PER_MEETING = 4
 _SHORTCUTS = 6
@@ -85,9 +86,7 @@ class NeighbourGraph:
             .groupBy(F.col("asker").alias("node"))
             .agg(F.slice(F.sort_array(F.collect_list(hit)), 1, k + 1).alias("hits"))
         )
-        others = F.filter(
-            "hits", lambda each: (each["vec_id"] != F.col("vec_id")) | (each["node"] != F.col("node"))
-        )
+        others = F.expr("filter(hits, hit -> hit.vec_id != vec_id OR hit.node != node)")
         return (
             lookup(asking.drop("vector"), hits, "node")
             .select("vec_id", F.posexplode(F.slice(others, 1, k)))
@@ -96,21 +95,22 @@ class NeighbourGraph:
 
     def _walk(self, queries: DataFrame, beam: int) -> DataFrame:
         """Each query's ``nearest`` nodes, starting at the entry points and at its own node."""
+        blocks = self.blocks
 
-        def measure(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            return _measure_targets(visitors, residents, beam)
+        def measure(parties: pa.Table, residents: pa.Table) -> pa.Table:
+            return _send_home(_measure_targets(_visitors(parties), residents), beam, blocks)
 
         first_nodes = self.nodes.select("node").orderBy("node").limit(_ENTRY_POINTS).collect()
         entries = F.lit([row.node for row in first_nodes]).cast("array<bigint>")
         state = queries.withColumn("nearest", F.array().cast(_NEAREST))
         visits = _visits(state, F.array_union(entries, F.array("node")), beam)
-        placed = self.nodes.select(F.pmod("node", self.blocks).alias("block"), "node", "vector")
+        placed = self.nodes.select(F.pmod("node", blocks).alias("block"), "node", "vector")
         table = RollingTable()
-        with cached(_by_block(placed, self.blocks)) as residents:
+        with cached(_by_block(placed, blocks)) as residents:
             residents.count()
             while True:
-                meetings = _deal(visits, self.blocks).groupBy("block")
-                offers = meetings.cogroup(residents.groupBy("block")).applyInArrow(measure, _OFFERS)
+                meetings = _deal(visits, blocks).groupBy("block")
+                offers = meetings.cogroup(residents.groupBy("block")).applyInArrow(measure, PACKED)
                 state, fresh = table.advance(_accept(state, offers, beam), F.sum(F.size("fresh")))
                 if not fresh:
                     return state
@@ -153,16 +153,16 @@ def build_graph(
     blocks = cores * max(1, math.ceil(count * dimension / _NUMBERS_PER_BLOCK / cores))
 
     def step(state: DataFrame, hosts: DataFrame, offers_each: int) -> DataFrame:
-        def introduce(visitors: pa.Table) -> pa.Table:
-            return _introduce(visitors, offers_each, degree)
+        def introduce(parties: pa.Table) -> pa.Table:
+            return _send_home(_introduce(_visitors(parties), offers_each), degree, blocks)
 
         meetings = _deal(_visits(hosts, hosts.hosts, degree), blocks).groupBy("block")
-        return _accept(state, meetings.applyInArrow(introduce, _OFFERS), degree)
+        return _accept(state, meetings.applyInArrow(introduce, PACKED), degree)
 
     groups = F.lit(max(1, count // degree))
-    at_random = F.array(*(F.pmod(F.xxhash64("node", F.lit(i)), groups) for i in range(_RANDOM_GROUPS)))
+    at_random = [F.pmod(F.xxhash64("node", F.lit(i)), groups) for i in range(_RANDOM_GROUPS)]
     state = vectors.withColumn("nearest", F.array().cast(_NEAREST))
-    state = step(state, state.withColumn("hosts", F.array_distinct(at_random)), degree)
+    state = step(state, state.withColumn("hosts", F.array_distinct(F.array(at_random))), degree)
     # Some of the first, far neighbours stay as links, so that a search can leave a cluster.
     state = state.withColumn("shortcuts", F.slice(F.reverse("nearest.node"), 1, _SHORTCUTS))
     table = RollingTable()
@@ -222,24 +222,32 @@ def _visits(state: DataFrame, targets: Column, width: int) -> DataFrame:
 
 
 def _deal(visits: DataFrame, blocks: int) -> DataFrame:
-    """Send each vector to the blocks of its targets, with the targets that lie there."""
+    """Send each vector to the blocks of its targets, with the targets that lie there.
+
+    Those that go from one batch to one block travel as a party, in one row.
+    """
 
     def split(batch: pa.RecordBatch) -> Iterator[Sequence]:
         targets = batch["targets"].flatten().to_numpy()
-        trips = batch["targets"].value_parent_indices().to_numpy() * blocks + targets % blocks
+        trips = targets % blocks * len(batch) + batch["targets"].value_parent_indices().to_numpy()
         order = np.argsort(trips)
         offsets = run_offsets(trips[order])
-        rows, block = np.divmod(trips[order][offsets[:-1]], blocks)
+        block, rows = np.divmod(trips[order[offsets[:-1]]], len(batch))
         by_trip, travellers = lists(offsets, targets[order]), batch.drop_columns("targets")
-        for start in range(0, len(rows), _ROWS_AT_ONCE):
-            some = slice(start, start + _ROWS_AT_ONCE)
-            yield block[some], *travellers.take(rows[some]).columns, by_trip[some]
+        for start in range(0, len(rows), _TRIPS_AT_ONCE):
+            some = slice(start, start + _TRIPS_AT_ONCE)
+            visitors = travellers.take(rows[some]).append_column("targets", by_trip[some])
+            parties = run_offsets(block[some])
+            yield block[some][parties[:-1]], lists(parties, visitors.to_struct_array())
 
-    vector = visits.schema["vector"].dataType.simpleString()
-    schema = f"block int, node bigint, vector {vector}, bound double, targets array<bigint>"
+    schema = f"block int, party array<{visits.schema.simpleString()}>"
     return _by_block(map_batches(visits, split, schema), blocks)
 
 
+def _visitors(parties: pa.Table) -> pa.Table:
+    return pa.Table.from_struct_array(parties["party"].combine_chunks().flatten())
+
+
 def _by_block(rows: DataFrame, blocks: int) -> DataFrame:
     numbered = rows.withColumn("block", F.col("block").cast("int"))
     partitions = min(blocks, shuffle_partitions(rows.sparkSession))
@@ -247,7 +255,13 @@ def _by_block(rows: DataFrame, blocks: int) -> DataFrame:
 
 
 def _accept(state: DataFrame, offers: DataFrame, width: int) -> DataFrame:
-    """Merge the offers into each ``nearest``, and list the nodes that are new there as ``fresh``."""
+    """Merge packed offers into each ``nearest``; the nodes that are new there are ``fresh``."""
+
+    def gather(received: np.ndarray) -> Sequence:
+        best = _best_offers(received, width)
+        offsets = run_offsets(best["taker"])
+        found = pa.StructArray.from_arrays([best["distance"], best["node"]], ["distance", "node"])
+        return best["taker"][offsets[:-1]], lists(offsets, found)
 
     def distinct_head(ranked: Column) -> Column:
         return let(
@@ -258,7 +272,7 @@ def _accept(state: DataFrame, offers: DataFrame, width: int) -> DataFrame:
             ),
         )
 
-    gathered = offers.groupBy("node").agg(F.flatten(F.collect_list("offers")).alias("offers"))
+    gathered = map_buckets(offers, _OFFER, gather, f"node bigint, offers {_NEAREST}")
     merged = let(F.sort_array(F.concat("before", "offers")), distinct_head)
     return (
         state.withColumnRenamed("nearest", "before")
@@ -269,7 +283,7 @@ def _accept(state: DataFrame, offers: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _introduce(visitors: pa.Table, offers_each: int, degree: int) -> pa.Table:
+def _introduce(visitors: pa.Table, offers_each: int) -> np.ndarray:
     """Compare the vectors that meet at each target, and offer each the nearest of the others."""
     visitors = visitors.sort_by("node")
     nodes, bounds = visitors["node"].to_numpy(), visitors["bound"].to_numpy()
@@ -292,10 +306,10 @@ def _introduce(visitors: pa.Table, offers_each: int, degree: int) -> pa.Table:
     pairs, distances = map(np.concatenate, zip(*found))
     pairs, first = np.unique(pairs, return_index=True)
     takers, offered = np.divmod(pairs, len(nodes))
-    return _best_offers(nodes[takers], distances[first], nodes[offered], degree)
+    return records_of(_OFFER, nodes[takers], distances[first], nodes[offered])
 
 
-def _measure_targets(visitors: pa.Table, residents: pa.Table, beam: int) -> pa.Table:
+def _measure_targets(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
     """Offer each visiting vector those of its targets that are within its bound."""
     found = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
     if len(visitors) and len(residents):
@@ -309,18 +323,22 @@ def _measure_targets(visitors: pa.Table, residents: pa.Table, beam: int) -> pa.T
             squares = np.einsum("ij,ij->i", gaps, gaps)
             near = np.flatnonzero(squares <= bound)
             found.append((np.full(len(near), visitor), squares[near], nodes[places[near]]))
-    return _best_offers(*map(np.concatenate, zip(*found)), beam)
-
-
-def _best_offers(
-    takers: np.ndarray, distances: np.ndarray, offered: np.ndarray, most: int
-) -> pa.Table:
-    order = np.lexsort((offered, distances, takers))
-    offsets = run_offsets(takers[order])
-    counts = np.minimum(np.diff(offsets), most)
-    kept = order[ranges(offsets[:-1], counts)]
-    offers = pa.StructArray.from_arrays([distances[kept], offered[kept]], ["distance", "node"])
-    return pa.table({"node": takers[order[offsets[:-1]]], "offers": lists(offsets_of(counts), offers)})
+    return records_of(_OFFER, *map(np.concatenate, zip(*found)))
+
+
+def _send_home(offers: np.ndarray, most: int, blocks: int) -> pa.Table:
+    best = _best_offers(offers, most)
+    homes, records = pack(best, (best["taker"] % blocks).astype(np.int32))
+    return pa.table({"bucket": homes, "records": records.cast(pa.binary())})
+
+
+def _best_offers(offers: np.ndarray, most: int) -> np.ndarray:
+    """The nearest distinct nodes that each taker is offered, by taker and distance."""
+    offers = offers.take(np.lexsort((offers["node"], offers["taker"])))
+    offers = offers.take(np.union1d(run_offsets(offers["taker"]), run_offsets(offers["node"]))[:-1])
+    order = np.lexsort((offers["distance"], offers["taker"]))
+    offsets = run_offsets(offers["taker"])
+    return offers.take(order[ranges(offsets[:-1], np.minimum(np.diff(offsets), most))])
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
