@@ -3,62 +3,61 @@
 From a random start, which is all that MLlib's LDA offers, two themes often end up in one topic.
 Here the start is the leading singular vectors of the file-by-word matrix, rotated to be sparse
 (Rohe and Zeng, 2023). A few passes of expectation-maximization then suffice.
+
+Every word and occurrence takes part. The model is two tables, one by word and one by file, that are
+joined to the matrix; only sums whose size depends on the number of topics leave the cluster.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.jobs.counting.word_count import count_words
-from shardwise.jobs.learning.passes import cached, sum_over_batches
-from shardwise.operators.joins import lookup
-from shardwise.operators.sequences import number_rows
+from shardwise.jobs.learning.passes import sum_over_batches
+from shardwise.operators.aggregation import top_per_group
+from shardwise.operators.joins import HotKeys, lookup
 from shardwise.operators.sizing import spread
 from shardwise.sources.tables import load_corpus
 from shardwise.workspace import materialize
 
 _MIX_SCHEMA = "file_id bigint, topic_no int, share double, top_words string"
-_MIN_FILES_PER_WORD = 5
-_MAX_SHARE_OF_FILES = 0.3
-# A longer file's counts are scaled down to this sum, or one archive would decide all the topics.
-_MAX_FILE_WEIGHT = 200
+# A word found in this many files has half the say of one that is known well.
+_HALF_EVIDENCE_FILES = 5
 _SPARE_VECTORS = 10
-_POWER_PASSES = 4
+_POWER_PASSES = 5
 _ROTATION_STEPS = 50
-_MIX_STEPS = 8
-_SMOOTHING = 0.1
-_ENTRIES_AT_ONCE = 1 << 18
+_WORD_SMOOTHING = 0.02
+_MIX_SMOOTHING = 0.1
 _WORDS_PER_LABEL = 8
 
 
-def discover_topics(
-    lines: DataFrame, topics: int = 6, passes: int = 3, max_columns: int = 1 << 16
-) -> DataFrame:
+def discover_topics(lines: DataFrame, topics: int = 6, passes: int = 2) -> DataFrame:
     """Per file with words and ``topic_no``, the topic's ``share`` and its ``top_words``.
 
-    A file's shares sum to 1. They are equal if it has none of the words that tell topics apart.
-    Every task holds the model, a matrix of ``topics`` by at most ``max_columns``.
+    A file's shares sum to 1.
     """
     counts = materialize(count_words(lines, by=["file_id"]))
-    n_files = counts.select("file_id").distinct().count()
-    if not n_files:
+    files = counts.select("file_id").distinct()
+    if not (n_files := files.count()):
         return lines.sparkSession.createDataFrame([], _MIX_SCHEMA)
-    vocabulary = _assign_columns(counts, n_files, max_columns)
-    files = _weigh_files(counts, vocabulary)
+    matrix = _Matrix(counts, n_files)
 
-    with cached(spread(files)) as held:
-        model = _spectral_start(held, topics, min(vocabulary.count(), max_columns))
-        for _ in range(passes):
-            model = _SMOOTHING + sum_over_batches(held, partial(_reassign, model), model.shape)
+    mixes = _spectral_start(matrix, files, topics)
+    divided = matrix.joined(mixes, "file_id")
+    for _ in range(max(passes, 1)):
+        likelihoods = _per_topic(_add_up(divided, "word", "fit_weight", topics), topics)
+        both = matrix.joined(likelihoods, "word", matrix.joined(_prefixed(mixes), "file_id"))
+        products = [F.col(name) * F.col(f"mix_{name}") for name in _names(topics)]
+        divided = both.select(*matrix.entries.columns, *_as_shares(products, 0.0))
+        totals = _add_up(divided, "file_id", "weight", topics)
+        mixes = totals.select("file_id", *_as_shares(_columns(topics), _MIX_SMOOTHING))
 
-    mixes = files.mapInArrow(partial(_infer_mixes, model), "file_id bigint, mix array<double>")
-    shares = mixes.select("file_id", F.posexplode("mix").alias("topic_no", "share"))
-    return shares.withColumn("top_words", F.lit(_label(model, vocabulary))[F.col("topic_no")])
+    shares = mixes.select("file_id", F.posexplode(F.array(_columns(topics))))
+    labelled = shares.select("*", F.lit(_label(likelihoods, topics))[shares.pos])
+    return labelled.toDF("file_id", "topic_no", "share", "top_words")
 
 
 def topic_model(spark: SparkSession, data_dir: str, topics: int = 6) -> DataFrame:
@@ -66,120 +65,122 @@ def topic_model(spark: SparkSession, data_dir: str, topics: int = 6) -> DataFram
     return discover_topics(load_corpus(spark, data_dir), topics)
 
 
-def _assign_columns(counts: DataFrame, n_files: int, max_columns: int) -> DataFrame:
-    """The ``place`` and model ``column`` of each word that is neither rare nor nearly everywhere.
+class _Matrix:
+    """The file-by-word matrix, with three positive weights for every count.
 
-    The most widespread words get half of the columns to themselves, and the others share the rest.
-    A corpus too small to have such words uses all that it has.
+    ``weight`` is the count times how much its word can tell. ``fit_weight`` levels off smoothly with
+    the length of the file, or one archive would decide all the topics. ``scaled`` is that over the
+    regularised square roots of its row and column sums.
     """
-    reach = counts.groupBy("word").agg(F.count("*").alias("n"))
-    telling = reach.where(F.col("n").between(_MIN_FILES_PER_WORD, _MAX_SHARE_OF_FILES * n_files))
-    chosen = (reach if telling.isEmpty() else telling).selectExpr("word", "-n AS rarity")
-    ranked = number_rows(chosen, [], ["rarity", "word"], "place")
-    index, half = F.col("place") - 1, max_columns // 2
-    column = F.when(index < half, index).otherwise(half + index % half).cast("int")
-    return materialize(ranked.select("word", "place", column.alias("column")))
-
-
-def _weigh_files(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each file's ``columns`` and their ``weights``: no more of them than the model is wide."""
-    per_file = (
-        lookup(counts, vocabulary.drop("place"), "word", "left")
-        .groupBy("file_id", "column")
-        .agg(F.expr("sum(cnt) FILTER (WHERE column IS NOT NULL) AS cnt"))
-        .groupBy("file_id")
-        .agg(
-            F.expr("collect_list(struct(column, cnt)) FILTER (WHERE cnt > 0) AS cells"),
-            F.expr(f"least(1D, {_MAX_FILE_WEIGHT} / sum(cnt)) AS scale"),
+
+    def __init__(self, counts: DataFrame, n_files: int):
+        self._hot_keys = {key: HotKeys(counts, key) for key in ("file_id", "word")}
+        reach = F.count("*")
+        telling = F.log((n_files + 1) / reach) * reach / (reach + _HALF_EVIDENCE_FILES)
+        words = materialize(counts.groupBy("word").agg(telling.alias("telling")))
+        weighed = self.joined(words, "word", counts).withColumn("weight", F.expr("cnt * telling"))
+
+        lengths = materialize(weighed.groupBy("file_id").agg(F.sum("weight").alias("length")))
+        typical = lengths.agg(F.exp(F.avg(F.log("length")))).first()[0]
+        damping = 2 * typical / (F.col("length") + 2 * typical)
+        weighed = self.joined(lengths, "file_id", weighed).withColumns(
+            {"fit_weight": F.col("weight") * damping, "length": F.col("length") * damping}
         )
-    )
-    weights = "transform(cells.cnt, cnt -> cnt * scale) AS weights"
-    return materialize(per_file.selectExpr("file_id", "cells.column AS columns", weights))
+
+        masses = materialize(weighed.groupBy("word").agg(F.sum("fit_weight").alias("mass")))
+        typical_mass = masses.agg(F.expr("exp(sum(mass * ln(mass)) / sum(mass))")).first()[0]
+        scale = F.sqrt((F.col("mass") + typical_mass) * (F.col("length") + typical))
+        entries = self.joined(masses, "word", weighed).select(
+            "file_id", "word", "weight", "fit_weight", (F.col("fit_weight") / scale).alias("scaled")
+        )
+        self.entries = materialize(spread(materialize(entries)))
+
+    def joined(self, table: DataFrame, key: str, entries: DataFrame | None = None) -> DataFrame:
+        """The entries, each with the row of ``table`` for its file or its word."""
+        rows = self.entries if entries is None else entries
+        return lookup(rows, table, key, hot_keys=self._hot_keys[key])
 
 
-def _spectral_start(files: DataFrame, topics: int, width: int) -> np.ndarray:
-    """Word weights per topic, from subspace iteration on the words' co-occurrence in files."""
-    [frequency] = sum_over_batches(files, partial(_frequency, width), (1, width))
-    scale = np.sqrt(frequency + frequency.mean())
-    vectors = np.random.default_rng(0).normal(size=(topics + _SPARE_VECTORS, width))
+def _spectral_start(matrix: _Matrix, files: DataFrame, topics: int) -> DataFrame:
+    """Each file's first mix, from subspace iteration on the words that files have in common."""
+    width = topics + _SPARE_VECTORS
+    at_random = ((F.hash("file_id", F.lit(name)) / 2**31).alias(name) for name in _names(width))
+    vectors = materialize(files.select("file_id", *at_random))
     for _ in range(_POWER_PASSES):
-        product = sum_over_batches(files, partial(_cooccur, vectors / scale), vectors.shape)
-        vectors = np.linalg.svd(product / scale, full_matrices=False)[2]
+        by_word = _add_up(matrix.joined(vectors, "file_id"), "word", "scaled", width)
+        by_file = _add_up(matrix.joined(by_word, "word"), "file_id", "scaled", width)
+        axes, squares, _ = np.linalg.svd(_moments(by_file, width, power=1))
+        vectors = _times(by_file, axes / np.sqrt(squares + 1e-12 * squares[0]))
 
-    # The quartimax rotation turns each vector towards a few words of its own, with a positive sign.
-    rotated = leading = np.resize(vectors[:topics], (topics, width))
+    # The quartimax rotation turns each vector towards a few files of its own.
+    fourth, turn = _moments(vectors, topics, power=2).reshape((topics,) * 4), np.eye(topics)
     for _ in range(_ROTATION_STEPS):
-        left, _, right = np.linalg.svd(rotated**3 @ leading.T)
-        rotated = left @ right @ leading
-    positive = np.maximum(rotated * np.sign((rotated**3).sum(axis=1, keepdims=True)), 0)
-    return positive * scale + _SMOOTHING * frequency / np.linalg.norm(scale)
+        left, _, right = np.linalg.svd(np.einsum("abcd,bt,ct,dt->at", fourth, turn, turn, turn))
+        turn = left @ right
+    rotated = materialize(_times(vectors, turn))
+    skews = rotated.agg(*(F.sum(column**3) for column in _columns(topics))).first()
+    signed = (column * float(np.sign(skew)) for column, skew in zip(_columns(topics), skews))
+    strengths = [F.greatest(column, F.lit(0.0)) ** 2 for column in signed]
+    sharp = rotated.select("file_id", *_as_shares(strengths, 1e-30))
+    return sharp.select("file_id", *_as_shares(_columns(topics), _MIX_SMOOTHING / topics))
 
 
-def _label(model: np.ndarray, vocabulary: DataFrame) -> list[str]:
-    """Per topic, the words that it favours most over the other topics, joined by spaces."""
-    likelihood = model / model.sum(axis=1, keepdims=True)
-    favoured = np.argsort(likelihood.mean(axis=0) - likelihood)[:, :_WORDS_PER_LABEL].tolist()
-    places = {column + 1 for columns in favoured for column in columns}
-    word_of = dict(vocabulary.where(F.col("place").isin(places)).select("column", "word").collect())
-    return [" ".join(word_of[column] for column in columns) for columns in favoured]
+def _add_up(entries: DataFrame, key: str, weight: str, width: int) -> DataFrame:
+    sums = (F.sum(F.col(weight) * F.col(name)).alias(name) for name in _names(width))
+    return materialize(entries.groupBy(key).agg(*sums))
+
 
+def _per_topic(by_word: DataFrame, topics: int) -> DataFrame:
+    """Each topic's distribution over all words."""
+    smoothed = [column + _WORD_SMOOTHING for column in _columns(topics)]
+    totals = by_word.agg(*map(F.sum, smoothed)).first()
+    shares = (column / total for column, total in zip(smoothed, totals))
+    return by_word.select("word", *shares).toDF("word", *_names(topics))
 
-class _Entries(NamedTuple):
-    """The non-zero entries of some rows of the file-by-word matrix, inside a task."""
 
-    file_ids: pa.Array
-    rows: np.ndarray
-    columns: np.ndarray
-    weights: np.ndarray
+def _label(likelihoods: DataFrame, topics: int) -> list[str]:
+    """Per topic, the words that it favours most over the other topics, joined by spaces."""
+    leads = F.array([column - sum(_columns(topics)) / topics for column in _columns(topics)])
+    by_topic = likelihoods.select("word", F.posexplode(leads).alias("topic", "lead"))
+    top = top_per_group(by_topic, ["topic"], [F.desc("lead"), "word"], _WORDS_PER_LABEL).collect()
+    in_order = sorted(top, key=lambda row: row.place)
+    return [" ".join(row.word for row in in_order if row.topic == topic) for topic in range(topics)]
 
-    def by_file(self, values: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(self.rows, row, len(self.file_ids)) for row in values])
 
-    def by_column(self, values: np.ndarray, width: int) -> np.ndarray:
-        return np.array([np.bincount(self.columns, row, width) for row in values])
+def _moments(vectors: DataFrame, width: int, power: int) -> np.ndarray:
+    """The sums of the products of two columns or, with ``power`` 2, of two pairs of columns."""
+    shape = (width**power,) * 2
+    return sum_over_batches(vectors.select(_names(width)), partial(_products, power), shape)
 
-    def explain(self, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each file's mix of topics, and each entry's weight divided among the topics."""
-        likelihood = (model / model.sum(axis=1, keepdims=True))[:, self.columns]
-        mixes = np.ones((len(model), len(self.file_ids)))
-        for _ in range(_MIX_STEPS):
-            divided = likelihood * mixes[:, self.rows]
-            divided *= self.weights / divided.sum(axis=0)
-            mixes = _SMOOTHING + self.by_file(divided)
-        return mixes / mixes.sum(axis=0), divided
 
+def _products(power: int, batch: pa.RecordBatch) -> np.ndarray:
+    rows = np.column_stack([column.to_numpy() for column in batch.columns])
+    if power == 2:
+        rows = (rows[:, :, None] * rows[:, None, :]).reshape(len(rows), -1)
+    return rows.T @ rows
 
-def _entries(batch: pa.RecordBatch) -> Iterator[_Entries]:
-    """A batch of files in parts of a bounded number of entries."""
-    columns = batch["columns"].flatten()
-    if len(columns) > _ENTRIES_AT_ONCE and len(batch) > 1:
-        yield from _entries(batch[: len(batch) // 2])
-        yield from _entries(batch[len(batch) // 2 :])
-    else:
-        arrays = batch["columns"].value_parent_indices(), columns, batch["weights"].flatten()
-        yield _Entries(batch["file_id"], *(array.to_numpy() for array in arrays))
+
+def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """The leading columns of each file's vector, multiplied by a small matrix."""
+    sums = (
+        " + ".join(f"{name} * {factor:.17e}D" for name, factor in zip(_names(len(column)), column))
+        for column in matrix.T
+    )
+    return vectors.selectExpr("file_id", *sums).toDF("file_id", *_names(matrix.shape[1]))
 
 
-def _frequency(width: int, batch: pa.RecordBatch) -> np.ndarray:
-    return sum(part.by_column([part.weights], width) for part in _entries(batch))
+def _as_shares(amounts: list[Column], smoothing: float) -> list[Column]:
+    total = sum(amounts) + smoothing * len(amounts)
+    return [((x + smoothing) / total).alias(name) for x, name in zip(amounts, _names(len(amounts)))]
 
 
-def _cooccur(vectors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """``vectors`` times the words' co-occurrence matrix, which is never formed."""
-    total = np.zeros_like(vectors)
-    for part in _entries(batch):
-        lengths = part.by_file([part.weights]) + _MAX_FILE_WEIGHT / 2
-        projected = part.by_file(vectors[:, part.columns] * part.weights) / lengths
-        total += part.by_column(projected[:, part.rows] * part.weights, vectors.shape[1])
-    return total
+def _prefixed(mixes: DataFrame) -> DataFrame:
+    return mixes.toDF("file_id", *(f"mix_{name}" for name in mixes.columns[1:]))
 
 
-def _reassign(model: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    return sum(part.by_column(part.explain(model)[1], model.shape[1]) for part in _entries(batch))
+def _names(width: int) -> list[str]:
+    return [f"x{number}" for number in range(width)]
 
 
-def _infer_mixes(model: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in _entries(batch):
-            mixes, _ = part.explain(model)
-            yield pa.record_batch({"file_id": part.file_ids, "mix": mixes.T.tolist()})
+def _columns(width: int) -> list[Column]:
+    return [F.col(name) for name in _names(width)]

@@ -99,14 +99,22 @@ def test_topics_recover_the_themes_without_labels(themed_lines):
     assert sum(words.startswith(f"{file_id % 3}-") for file_id, words in main_words) >= 85
 
 
-def test_words_share_columns_when_there_are_more_than_the_model_holds(themed_lines):
-    mixes = discover_topics(themed_lines, topics=3, max_columns=100)
+def test_a_vocabulary_of_any_size_takes_part(spark, themed_lines):
+    rare_words = spark.range(70_000).selectExpr("id % 90 AS file_id", "'rare-' || id AS line")
+    mixes = discover_topics(themed_lines.union(themed_lines).union(rare_words), topics=3)
     main_topics = rows(mixes.groupBy("file_id").agg(F.max_by("topic_no", "share")))
     pairings = Counter((file_id % 3, topic) for file_id, topic in main_topics).most_common(3)
     assert len({topic for (_, topic), _ in pairings}) == 3
     assert sum(files for _, files in pairings) >= 85
 
 
+def test_words_of_few_files_and_whole_long_files_decide_mixes_too(spark):
+    lines = [(1, "a b"), (2, "a b"), (3, "c d"), (4, "c d"), (5, "a b " * 30_000)]
+    mixes = discover_topics(spark.createDataFrame(lines, "file_id bigint, line string"), topics=2)
+    shares = dict(rows(mixes.where("top_words LIKE 'a b%'").select("file_id", "share")))
+    assert shares[1] > 0.7 and shares[3] < 0.3 and shares[5] > shares[1]
+
+
 def test_topics_agree_with_the_labels_given_by_hand(spark, sample_dir):
     labels = dict(query(sample_dir, "SELECT file_id, topic FROM corpus_files"))
     mixes = topic_model(spark, sample_dir)
