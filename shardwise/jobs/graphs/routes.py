@@ -1,12 +1,16 @@
 """Cheapest routes to one node, by Bellman-Ford relaxation from the nodes that last improved."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.jobs.graphs.adjacency import link_ends
 from shardwise.operators.joins import lookup, repeated_lookup
 from shardwise.sources.tables import load_table
-from shardwise.workspace import RollingTable, materialize
+from shardwise.workspace import GrowingTable, RollingTable, materialize
+
+_LINKS_PER_STEP = 6
 
 
 def cheapest_routes(links: DataFrame, target: int | None = None) -> DataFrame:
@@ -77,28 +81,40 @@ def _chain_links(exits: DataFrame, chain_nodes: DataFrame) -> DataFrame:
 
 
 def _relax(edges: DataFrame, target: int) -> DataFrame:
-    """The best route of every node that has one, extended link by link until none improves."""
-    table = RollingTable()
-    routes = edges.sparkSession.sql(
-        "SELECT bigint(?) AS node_id, 0L AS distance, 0L AS hops, true AS improved", [target]
+    """The best route of every node that has one, extended until none improves.
+
+    A step crosses several links in one plan, and stores only the routes that it improved.
+    """
+    table = GrowingTable()
+    improved = edges.sparkSession.sql(
+        "SELECT bigint(?) AS node_id, 0L AS distance, 0L AS hops, true AS open", [target]
     )
-    improved = 1
     with repeated_lookup(edges, "dst") as links_into:
-        while improved:
-            frontier = routes.where("improved").selectExpr("node_id AS dst", "distance", "hops")
-            offers = links_into(frontier).selectExpr(
-                "src AS node_id",
-                "distance + cost AS distance",
-                "hops + length AS hops",
-                "true AS improved",
-            )
-            # A known route sorts before an equal offer, so only a real gain counts as improved.
-            best = (
-                routes.withColumn("improved", F.lit(False))
-                .unionByName(offers)
-                .groupBy("node_id")
-                .agg(F.expr("min(struct(distance, hops, improved)) AS best"))
-                .select("node_id", "best.*")
-            )
-            routes, improved = table.advance(best, F.count_if("improved"))
-    return routes.drop("improved")
+        while True:
+            improved, found = table.extend(improved)
+            known = found.groupBy("node_id").agg(F.expr("min(struct(distance, hops)) AS known"))
+            improved = improved.where("open")
+            if improved.isEmpty():
+                return known.select("node_id", "known.*")
+            for _ in range(_LINKS_PER_STEP):
+                improved = _cross_one_link(improved, known, links_into)
+
+
+def _cross_one_link(improved: DataFrame, known: DataFrame, links_into: Callable) -> DataFrame:
+    """Add the gains that follow from the ``open`` routes. These gains are then the open ones."""
+    asking = improved.withColumn("dst", F.col("node_id"))
+    own_and_offered = """stack(2,
+        node_id, distance, hops, false,
+        IF(open, src, NULL), distance + cost, hops + length, true
+    ) AS (node_id, distance, hops, open)"""
+    # A route in hand sorts before an equal offer, so only a real gain is opened again.
+    return (
+        links_into(asking, "right")
+        .selectExpr(own_and_offered)
+        .where("node_id IS NOT NULL")
+        .groupBy("node_id")
+        .agg(F.expr("min(struct(distance, hops, open)) AS best"))
+        .join(known, "node_id", "left")
+        .where("known IS NULL OR struct(best.distance, best.hops) < known")
+        .select("node_id", "best.*")
+    )

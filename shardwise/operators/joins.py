@@ -15,6 +15,7 @@ from shardwise.operators.sizing import fits_broadcast, sample_about, useful_part
 from shardwise.session import shuffle_partitions
 
 _SAMPLE_ROWS_PER_SHARE = 50
+_SALT = "_salt"
 
 
 class HotKeys:
@@ -69,32 +70,32 @@ def lookup(
 
 
 @contextmanager
-def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that inner-joins ``rows`` to one table after another, for iterative jobs.
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[..., DataFrame]]:
+    """A function that joins one table after another to ``rows``, for iterative jobs.
 
-    The rows are cached, already partitioned and sorted by key, so each join shuffles only its
-    table. Rows with hot keys are cached where they are. A lost partition is rebuilt from ``rows``.
+    The rows are cached, already partitioned and sorted, so each join shuffles only its table. Rows
+    with a hot key are dealt over all partitions, to each of which that key's table row then goes.
+    The table occurs once in the plan, so joins can be chained. A lost partition is rebuilt from
+    ``rows``. The function takes the table and ``how``: ``inner``, or ``right`` to keep all of it.
     """
     keyed = rows.where(F.isnotnull(key))
-    hot_values = HotKeys(keyed, key).values
-    is_hot = F.col(key).isin(hot_values)
+    is_hot = F.col(key).isin(HotKeys(keyed, key).values)
     partitions = useful_partitions(rows, shuffle_partitions(rows.sparkSession))
-    cold = keyed.where(~is_hot).repartition(partitions, key).sortWithinPartitions(key).persist()
-    hot = keyed.where(is_hot).persist()
+    one_salt = F.when(is_hot, F.pmod(F.hash("*"), F.lit(partitions))).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
+    dealt = keyed.withColumn(_SALT, one_salt).repartition(partitions, key, _SALT)
+    held = dealt.sortWithinPartitions(key, _SALT).persist()
 
-    def join(table: DataFrame) -> DataFrame:
-        matched = cold.join(F.broadcast(table) if fits_broadcast(table) else table, key)
-        if not hot_values:
-            return matched
-        return matched.unionByName(hot.join(F.broadcast(table.where(is_hot)), key))
+    def join(table: DataFrame, how: str = "inner") -> DataFrame:
+        salted = table.withColumn(_SALT, F.explode(all_salts))
+        return held.join(salted, [key, _SALT], how).drop(_SALT)
 
     try:
         # The planner learns how a cache is partitioned only once it is filled.
-        cold.count()
+        held.count()
         yield join
     finally:
-        cold.unpersist()
-        hot.unpersist()
+        held.unpersist()
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

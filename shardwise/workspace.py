@@ -55,7 +55,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     root = shared_root(df.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if folder.isDefined():
+        filesystem, written = hadoop_path(df.sparkSession, folder.get())
+        filesystem.deleteOnExit(written)
+    return stored
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -102,6 +107,19 @@ class RollingTable:
         return stored, stored.agg(progress).first()[0]
 
 
+class GrowingTable:
+    """The state of an iterative job whose steps only add rows. No step rewrites earlier ones."""
+
+    def __init__(self):
+        self._parts: list[str] = []
+
+    def extend(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store more rows; return them, and all rows so far."""
+        stored, path = _store(rows)
+        self._parts.append(path)
+        return stored, rows.sparkSession.read.schema(rows.schema).parquet(*self._parts)
+
+
 def _store(df: DataFrame, partition_by: str | None = None) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = write_stage(spark, lambda to: df.write.parquet(to, partitionBy=partition_by))

@@ -6,28 +6,41 @@ import statistics
 
 import pytest
 
+from shardwise import workspace
 from shardwise.jobs.graphs.components import label_components
 from shardwise.jobs.graphs.matrices import multiply
 from shardwise.jobs.graphs.pagerank import rank_nodes
 from shardwise.jobs.graphs.routes import cheapest_routes
 from shardwise.sources.tables import SCHEMAS, load_table
-from shardwise.workspace import RollingTable
 from tests.support import assert_same_rows, part_files, rows, write_files
 
 
 @pytest.fixture
 def stored_steps(monkeypatch):
-    """Grows by one entry for every step that an iterative job stores."""
-    steps, advance = [], RollingTable.advance
+    """Grows by the number of rows of every table that a job stores."""
+    steps, store = [], workspace._store
 
-    def counting(table, *arguments):
-        steps.append(table)
-        return advance(table, *arguments)
+    def counting(*arguments):
+        stored, path = store(*arguments)
+        steps.append(stored.count())
+        return stored, path
 
-    monkeypatch.setattr(RollingTable, "advance", counting)
+    monkeypatch.setattr(workspace, "_store", counting)
     return steps
 
 
+def dijkstra(links, target):
+    best, queue = {}, [(0, 0, target)]
+    while queue:
+        distance, hops, node = heapq.heappop(queue)
+        if node not in best:
+            best[node] = distance, hops
+            for src, dst, weight in links:
+                if dst == node:
+                    heapq.heappush(queue, (distance + weight, hops + 1, src))
+    return best
+
+
 def chain(spark, length):
     nodes = random.Random(1).sample(range(length), length)
     links = [(src, dst, 2) for dst, src in zip(nodes, nodes[1:])]
@@ -63,27 +76,32 @@ def test_a_long_chain_is_routed_in_few_steps(spark, stored_steps, two_way):
     assert len(stored_steps) < 20
 
 
+@pytest.mark.parametrize(("width", "length"), [(2, 24), (12, 12)])
+def test_ladders_and_grids_store_few_steps_and_only_their_gains(spark, stored_steps, width, length):
+    draw, nodes = random.Random(5), range(width * length)
+    sides = [(n, n + 1) for n in nodes if (n + 1) % width] + [(n - width, n) for n in nodes[width:]]
+    links = [(*ends, draw.randint(5, 9)) for side in sides for ends in (side, side[::-1])]
+    routes = rows(cheapest_routes(spark.createDataFrame(links, SCHEMAS["link_pairs"]), target=0))
+    assert_same_rows(routes, [(node, *route) for node, route in dijkstra(links, 0).items()])
+    assert len(stored_steps) < (width + length) / 2
+    assert sum(stored_steps[1:]) < 1.5 * len(nodes)
+
+
 def test_routes_in_a_sparse_graph_survive_lost_executors(spark, monkeypatch):
-    draw, advance = random.Random(4), RollingTable.advance
+    draw, store = random.Random(4), workspace._store
     links = [(node, draw.randrange(300), draw.randrange(4)) for node in [*range(300), *range(40)]]
     links += [(dst, src, draw.randrange(4)) for src, dst, _ in links[::2]]
     target = statistics.mode(dst for _, dst, _ in links)
-    expected, queue = {}, [(0, 0, target)]
-    while queue:
-        distance, hops, node = heapq.heappop(queue)
-        if expected.setdefault(node, (distance, hops)) == (distance, hops):
-            for src, dst, weight in links:
-                if dst == node and src not in expected:
-                    heapq.heappush(queue, (distance + weight, hops + 1, src))
+    expected = dijkstra(links, target)
 
-    def after_losing_everything(table, *arguments):
+    def after_losing_everything(*arguments):
         environment = spark._jvm.org.apache.spark.SparkEnv.get()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
             environment.blockManager().master().removeRdd(cached, True)
-        return advance(table, *arguments)
+        return store(*arguments)
 
-    monkeypatch.setattr(RollingTable, "advance", after_losing_everything)
+    monkeypatch.setattr(workspace, "_store", after_losing_everything)
     routes = cheapest_routes(spark.createDataFrame(links, SCHEMAS["link_pairs"]), target)
     assert 100 < len(expected) < 300
     assert_same_rows(rows(routes), [(n, *expected.get(n, (None, None))) for n in range(300)])
