@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shardwise.session import overridden
 from shardwise.sources.stored_table import StoredTable
 
 # A batch writes only the keys that it changed. The table is rewritten after this many batches.
 BATCHES_PER_REWRITE = 16
 
+# Streaming state grows with the keys, so it belongs on disk rather than on the JVM heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = 64 << 30
@@ -31,11 +40,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Process ``stream`` in the background until the returned query is stopped."""
-        return self._resumable(stream).trigger(processingTime=interval).start()
+        return self._resume(stream, processingTime=interval)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
-        self._resumable(stream).trigger(availableNow=True).start().awaitTermination()
+        self._resume(stream, availableNow=True).awaitTermination()
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -45,8 +54,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The output of all batches so far."""
 
-    def _resumable(self, stream: DataFrame) -> DataStreamWriter:
-        return self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
+    def _resume(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
+        with overridden(stream.sparkSession, _STATE_ON_DISK):
+            return writer.trigger(**trigger).start()
 
 
 def merge_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,5 @@
 """Running sums per key over a stream that may deliver a record more than once."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,7 +15,7 @@ class DistinctSumStream(StreamJob):
     """Keeps each key's number of records and the sum of their values.
 
     Rows equal in ``pair_id``, ``k`` and ``v`` are one record however far apart they arrive. The
-    state therefore grows with the records; keep it in RocksDB, as ``build_session`` does.
+    state therefore grows with the records, on the executors' disks.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,8 +23,7 @@ class DistinctSumStream(StreamJob):
         self._sums = StoredTable(spark, f"{folder}/sums", _SCHEMA, _add_up, BATCHES_PER_REWRITE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = stream.select("pair_id", "k", "v")
-        unseen = records.mapInArrow(_drop_near_copies, records.schema).dropDuplicates()
+        unseen = stream.select("pair_id", "k", "v").dropDuplicates()
         return unseen.writeStream.foreachBatch(self._add_batch)
 
     def result(self) -> DataFrame:
@@ -38,12 +34,6 @@ class DistinctSumStream(StreamJob):
         merge_batch(self._sums, increments, batch_id)
 
 
-def _drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no map-side step; this keeps a flood of copies off one task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-
 def _add_up(sums: DataFrame) -> DataFrame:
     return sums.groupBy("k").agg(
         F.sum("n_records").alias("n_records"), F.sum("total").alias("total")

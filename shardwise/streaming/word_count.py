@@ -1,33 +1,35 @@
 """A word count that stays current as text arrives."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shardwise.jobs.counting.word_count import count_words
 from shardwise.sources.stored_table import StoredTable
-from shardwise.streaming.base import BATCHES_PER_REWRITE, StreamJob, merge_batch
+from shardwise.streaming.base import BATCHES_PER_REWRITE, StreamJob
 
 
 class WordCountStream(StreamJob):
-    """Keeps the occurrences ``cnt`` of each ``word`` in a stream of ``line`` rows."""
+    """Keeps the occurrences ``cnt`` of each ``word`` in a stream of ``line`` rows.
+
+    The stored table is the only state: each batch's counts are added to it exactly once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._counts = StoredTable(
-            spark, f"{folder}/counts", "word string, cnt bigint", _latest, BATCHES_PER_REWRITE
+            spark, f"{folder}/counts", "word string, cnt bigint", _add_up, BATCHES_PER_REWRITE
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        changed = count_words(stream).writeStream.outputMode("update")
-        return changed.foreachBatch(partial(merge_batch, self._counts))
+        return stream.writeStream.foreachBatch(self._add_batch)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
+    def _add_batch(self, lines: DataFrame, batch_id: int) -> None:
+        self._counts.apply("stream", count_words(lines), sequence=batch_id)
+
 
-def _latest(counts: DataFrame) -> DataFrame:
-    """A running count never falls, so its latest value is its greatest."""
-    return counts.groupBy("word").agg(F.max("cnt").alias("cnt"))
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
