@@ -5,13 +5,13 @@ import sys
 from pyspark import cloudpickle
 
 from shardwise.operators.callbacks import Context
-from shardwise.operators.counters import Counters
+from shardwise.operators.counters import Count, Counted, Counters
 from shardwise.operators.grouping import Combine
 from shardwise.operators.layout import Layout, python_partitioner, range_partitioner
 from shardwise.operators.mapping import Mapper, map_records, mapper
 from shardwise.operators.reducing import Reducer, fold_by_key, reduce_records, reducer
 from shardwise.plans.chain import run_chain
-from shardwise.plans.job import Job
+from shardwise.plans.job import Input, Job
 from shardwise.settings import JobRefused, Settings
 from shardwise.sources.codecs import PythonFormat
 from shardwise.sources.datasets import read_inputs, write_output
@@ -25,10 +25,13 @@ from shardwise.sources.whole_files import WholeFileFormat
 __all__ = [
     "Combine",
     "Context",
+    "Count",
+    "Counted",
     "Counters",
     "CustomWritable",
     "Format",
     "HadoopFormat",
+    "Input",
     "Job",
     "JobRefused",
     "Layout",

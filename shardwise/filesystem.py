@@ -1,7 +1,9 @@
 """Paths and folder metadata, on any file system that the Spark session can reach."""
 
 import posixpath
+import re
 import uuid
+from collections.abc import Sequence
 from pathlib import PurePosixPath
 
 from py4j.java_gateway import JavaObject
@@ -64,6 +66,16 @@ def overlaps(first: str, second: str) -> bool:
     return one.is_relative_to(other) or other.is_relative_to(one)
 
 
+def plain_path(path: str) -> str:
+    """A qualified path without its scheme and authority."""
+    return re.sub("^[^:/]+:(//[^/]*)?", "", path)
+
+
+def common_parent(paths: Sequence[str]) -> str:
+    """The deepest folder, as a plain path, that holds all of some qualified paths."""
+    return posixpath.commonpath([posixpath.dirname(plain_path(path)) for path in paths] or ["/"])
+
+
 def completed_at(spark: SparkSession, folder: str) -> int | None:
     """When a job committed ``folder``, in epoch milliseconds; ``None`` if no job did."""
     filesystem, marker = hadoop_path(spark, f"{folder}/{SUCCESS_MARKER}")

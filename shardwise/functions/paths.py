@@ -4,22 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def uri_path(uri: Column | str) -> Column:
-    """The decoded path of a file URI, without scheme and authority."""
-    return _unescape(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""))
+def without_scheme(path: Column | str) -> Column:
+    """A qualified path without its scheme and authority."""
+    return F.regexp_replace(path, "^[^:/]+:(//[^/]*)?", "")
 
 
 def source_file() -> Column:
-    """The path of the file that a row is being read from."""
-    return uri_path("_metadata.file_path")
+    """The path, without scheme, of the file that a row is being read from."""
+    return unescape(without_scheme("_metadata.file_path"))
 
 
-def source_folder() -> Column:
-    """The name of the folder that holds the file that a row is being read from."""
-    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-    return _unescape(F.substring_index(folder_and_file, "/", 1))
-
-
-def _unescape(text: Column) -> Column:
+def unescape(text: Column) -> Column:
+    """``text`` with its percent escapes decoded."""
     # url_decode follows the rules for forms, where a plus sign would stand for a space.
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.functions.text import split_words
 from shardwise.jobs.counting.word_count import count_words
-from shardwise.operators.callbacks import Context, Records
 from shardwise.operators.joins import HotKeys, lookup
 from shardwise.operators.layout import length_partitioner
-from shardwise.operators.mapping import explode_words, mapper
+from shardwise.operators.mapping import explode_words
 from shardwise.operators.sequences import number_rows
 from shardwise.plans.job import Job
 from shardwise.settings import Settings
@@ -23,9 +21,8 @@ INDEX_FILES = SparkFormat(
 LEXICON_SCHEMA = "word string, n_files bigint, first_file bigint"
 
 
-@mapper("word string, file_id bigint")
-def _emit_word_and_file(record: tuple, context: Context) -> Records:
-    return [(word, record.file_id) for word in split_words(record.line)]
+def _emit_word_and_file(lines: DataFrame, settings: Settings) -> DataFrame:
+    return explode_words(lines, "line", "file_id")
 
 
 def _count_files(grouped: GroupedData, settings: Settings) -> DataFrame:

@@ -1,21 +1,26 @@
 """Word count: from text to sorted files of unquoted ``word,count`` lines."""
 
 import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from shardwise.filesystem import common_parent, plain_path
 from shardwise.functions.lines import format_record, parse_count_line
-from shardwise.functions.paths import source_folder
 from shardwise.operators.aggregation import count_by
 from shardwise.operators.mapping import explode_words
 from shardwise.operators.sizing import spread
 from shardwise.plans.job import Job
 from shardwise.settings import JobRefused, Settings
+from shardwise.sources.datasets import write_output
+from shardwise.sources.formats import separate_scans
+from shardwise.sources.listing import resolve
 from shardwise.sources.shards import read_text_shards
 from shardwise.sources.tables import load_corpus, load_table
-from shardwise.sources.text import TextFormat
+from shardwise.sources.task_files import GZIP_SUFFIX
+from shardwise.sources.text import TextFormat, read_lines
 from shardwise.workspace import new_folder
 
 # What is added to an input path to name its default output folder.
@@ -41,8 +46,8 @@ def count_records(grouped: GroupedData, settings: Settings) -> DataFrame:
 def word_count_job(shards: int = 1) -> Job:
     """The job that counts the words of text files into ``shards`` files, each sorted by word.
 
-    Counting and sorting a large input use the whole cluster however few shards there are. One task
-    still copies each file together, so ask for several when the vocabulary itself is huge.
+    Counting uses the whole cluster however few shards there are. Each file's distinct words are
+    then sorted by one task, so ask for several when the vocabulary itself is huge.
     """
     return Job(
         keys=["word"],
@@ -65,25 +70,32 @@ def count_words_in_files(
     return output
 
 
-def count_words_per_folder(spark: SparkSession, folders: Sequence[str], output: str) -> None:
+def count_words_per_folder(
+    spark: SparkSession, folders: Sequence[str], output: str, unpack: Sequence[str] = (GZIP_SUFFIX,)
+) -> None:
     """Count each input folder into one sorted file under ``output/folder=<its name>``.
 
-    All folders share one scan and one aggregation. An earlier output is replaced.
+    A folder's name is its path below the parent that all share. They are scanned and counted
+    together, and sorted each by its own task. An earlier output is replaced.
     """
-    if len({posixpath.basename(folder.rstrip("/")) for folder in folders}) < len(folders):
-        raise JobRefused("input folders need different names, as these name the outputs")
-
-    def emit_with_folder(lines: DataFrame, settings: Settings) -> DataFrame:
-        return explode_words(lines.withColumn("folder", source_folder()), "line", "folder")
-
-    job = Job(
-        keys=["folder", "word"],
-        mapper=emit_with_folder,
-        reducer=count_records,
-        shards=1,
-        output_format=TextFormat(separator=",", folder_by="folder"),
-    )
-    job.run(spark, folders, output, overwrite=True)
+    counts = sorted_counts_per_folder(spark, folders, unpack)
+    files = TextFormat(separator=",", folder_by="folder")
+    write_output(counts, output, files, inputs=folders, overwrite=True)
+
+
+def sorted_counts_per_folder(
+    spark: SparkSession, folders: Sequence[str], unpack: Sequence[str] = (GZIP_SUFFIX,)
+) -> DataFrame:
+    """The rows that ``count_words_per_folder`` writes, as they are partitioned and sorted."""
+    paths = resolve(spark, folders)
+    if not paths or len(separate_scans(paths)) > 1:
+        raise JobRefused("there must be input folders, and none may lie within another")
+    parent = common_parent(paths).rstrip("/")
+    names = "|".join(re.escape(posixpath.relpath(plain_path(path), parent or "/")) for path in paths)
+    folder = F.regexp_extract("path", rf"^{re.escape(parent)}/({names})(/|\z)", 1)
+    lines = read_lines(spark, folders, unpack).withColumn("folder", folder)
+    counts = count_words(lines, by=["folder"])
+    return counts.repartition("folder").sortWithinPartitions("folder", "word")
 
 
 def read_counts(spark: SparkSession, path: str, folder_by: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shardwise.filesystem import hadoop_path
 from shardwise.functions.numbers import narrow, widen
 from shardwise.operators.aggregation import count_by
 from shardwise.operators.layout import Layout
@@ -90,17 +91,19 @@ def daily_output_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def republished_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one folder holds after counts per key, per path on top, and per key again unasked.
 
-    The second run replaces the first. The third does not ask to overwrite, and is refused.
+    The second run replaces the first, whose files this job wrote itself and so does not keep. The
+    third does not ask to overwrite, and is refused.
     """
     pairs = load_table(spark, data_dir, "text_pairs")
     source, output = table_path(data_dir, "text_pairs"), new_folder(spark, "published-counts")
 
-    def publish(column: str, shards: int, overwrite: bool = False) -> None:
+    def publish(column: str, shards: int, overwrite: bool = False) -> str | None:
         counts = Layout(shards).arrange(count_by(pairs, F.col(column).alias("k")), ["k"])
-        write_output(counts, output, COUNT_FILES, inputs=source, overwrite=overwrite)
+        return write_output(counts, output, COUNT_FILES, inputs=source, overwrite=overwrite)
 
     publish("k", shards=4)
-    publish("input_path", shards=1, overwrite=True)
+    filesystem, first_run = hadoop_path(spark, publish("input_path", shards=1, overwrite=True))
+    filesystem.delete(first_run, True)
     with suppress(JobRefused):
         publish("k", shards=4)
     return read_inputs(spark, output, COUNT_FILES)

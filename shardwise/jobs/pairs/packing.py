@@ -1,15 +1,26 @@
-"""Many small files packed into a few SequenceFiles, which later jobs open far more cheaply."""
+"""Files stored anew: many small ones packed into SequenceFiles, or each under another codec."""
 
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.operators.sizing import estimated_bytes
-from shardwise.sources.datasets import read_inputs, write_output
+from shardwise.filesystem import common_parent, qualify
+from shardwise.functions.paths import without_scheme
+from shardwise.settings import JobRefused
+from shardwise.sources.datasets import check_output, read_inputs, write_output
 from shardwise.sources.hadoop import HadoopFormat
-from shardwise.sources.task_files import scan_files
-from shardwise.sources.whole_files import WholeFileFormat
+from shardwise.sources.listing import list_files, reading_tasks, resolve
+from shardwise.sources.task_files import (
+    BUFFER_BYTES,
+    COMPRESSORS,
+    GZIP_SUFFIX,
+    create_file,
+    open_file,
+    write_in_tasks,
+)
+from shardwise.sources.whole_files import read_contents
 
 PACK_FILES = HadoopFormat("path string, content binary")
 
@@ -18,18 +29,18 @@ def pack_files(
     spark: SparkSession,
     inputs: Sequence[str],
     output: str,
-    name: Callable[[Column], Column] | None = None,
+    rename: Callable[[DataFrame], DataFrame] | None = None,
     pack_bytes: int = 256 << 20,
 ) -> None:
-    """Write each visible file as a record of its path and its bytes, about ``pack_bytes`` a pack.
+    """Write each visible file as a record of its name and its bytes, about ``pack_bytes`` a pack.
 
-    ``name`` turns a file's path into its key, for instance by cutting off a common prefix.
+    Only the listing is shuffled: a file is read by the task that packs it. Its ``name`` is its
+    path, unless ``rename`` changes that column of the listing.
     """
-    files = read_inputs(spark, inputs, WholeFileFormat())
-    if name is not None:
-        files = files.withColumn("path", name(F.col("path")))
-    packs = estimated_bytes(scan_files(spark, inputs)) // pack_bytes + 1
-    write_output(files.repartition(packs, "path"), output, PACK_FILES, inputs=inputs)
+    files = list_files(spark, inputs).withColumn("name", without_scheme("path"))
+    packs = (files.agg(F.sum("length")).first()[0] or 0) // pack_bytes + 1
+    named = rename(files) if rename else files
+    write_output(read_contents(named.repartition(packs, "name")), output, PACK_FILES, inputs=inputs)
 
 
 def read_pack_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -37,3 +48,34 @@ def read_pack_manifest(spark: SparkSession, path: str) -> DataFrame:
     return read_inputs(spark, path, PACK_FILES).selectExpr(
         "path", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS sha256"
     )
+
+
+def recompress_files(
+    spark: SparkSession,
+    inputs: Sequence[str],
+    output: str,
+    suffix: str,
+    unpack: Sequence[str] = (GZIP_SUFFIX,),
+) -> None:
+    """Write each visible file's unpacked bytes into the new folder ``output``, packed anew.
+
+    ``suffix`` is ``.gz``, ``.bz2`` or ``.deflate``. A file keeps its path below the parent that all
+    inputs share, and its whole name with that ending added, so that no two names can clash.
+    """
+    if suffix not in COMPRESSORS:
+        raise JobRefused(f"the ending must be one of {list(COMPRESSORS)}, not {suffix!r}")
+    check_output(spark, output, inputs, overwrite=False)
+    parent, folder = common_parent(resolve(spark, inputs)), qualify(spark, output)
+
+    def convert(rows: Iterator[tuple]) -> None:
+        for path, plain_path in rows:
+            compressor = COMPRESSORS[suffix]()
+            target = f"{folder}/{posixpath.relpath(plain_path, parent)}{suffix}"
+            with open_file(path, unpack) as source, create_file(target) as packed:
+                while chunk := source.read(BUFFER_BYTES):
+                    packed.write(compressor.compress(chunk))
+                packed.write(compressor.flush())
+
+    files = list_files(spark, inputs)
+    dealt = files.repartition(reading_tasks(files), "path").select("path", without_scheme("path"))
+    write_in_tasks(dealt.toDF("path", "plain_path"), folder, convert)

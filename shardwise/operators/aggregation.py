@@ -36,6 +36,8 @@ def collect_pages(df: DataFrame, keys: Sequence[str], value: str, page_size: int
 
     No task sees a whole key, so a key may hold any share of the data.
     """
+    if page_size < 1:
+        raise ValueError(f"the page size must be at least 1, not {page_size}")
     one = F.lit(1)
     numbered = running_totals(
         df.select(*keys, value), keys, [value], {"_place": one}, overall={"n_values": one}

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from shardwise.operators.counters import COUNTER_SCHEMA, Counters
 from shardwise.operators.records import RecordType
 from shardwise.settings import NO_SETTINGS, Settings
-from shardwise.workspace import checkpoint
+from shardwise.workspace import checkpoint, materialize
 
 _INCREMENT = "_increment"
 _MAX_PENDING_COUNTERS = 10_000
@@ -43,17 +43,26 @@ class Context:
         return [(group, name, amount) for (group, name), amount in pending.items()]
 
 
+class _UncountedContext(Context):
+    """The context of a run whose counters nobody asked for, so none are kept."""
+
+    def count(self, group: str | enum.Enum, name: str | None = None, amount: int = 1) -> None:
+        pass
+
+
 def run_callback(
     df: DataFrame,
     task: Callable[[Iterator[tuple], Context], Records],
     schema: StructType | str,
     settings: Settings = NO_SETTINGS,
     counters: Counters | None = None,
+    keep_layout: bool = True,
 ) -> DataFrame:
     """Call ``task`` once per non-empty partition with its rows; the result is what it emits.
 
     Partitions and row order are kept. The result is lazy unless ``counters`` is given: then the
-    stage runs now, into a checkpoint, so that records and counts come from one execution.
+    stage runs now and is stored, so that records and counts come from one execution. Without
+    ``keep_layout`` it is stored by columns, and neither of the two is read for the other.
     """
     source, target = RecordType(df.schema), RecordType(schema)
 
@@ -64,10 +73,11 @@ def run_callback(
 
     if counters is None:
         return df.mapInArrow(
-            lambda batches: emit(batches, Context(settings)), target.schema.toNullable()
+            lambda batches: emit(batches, _UncountedContext(settings)), target.schema.toNullable()
         )
 
-    stored = checkpoint(_emit_with_counts(df, emit, target.schema, settings))
+    store = checkpoint if keep_layout else materialize
+    stored = store(_emit_with_counts(df, emit, target.schema, settings))
     is_count = F.col(_INCREMENT).isNotNull()
     counters.add(stored.where(is_count).select(f"{_INCREMENT}.*"))
     return stored.where(~is_count).drop(_INCREMENT)

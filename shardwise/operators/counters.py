@@ -5,13 +5,44 @@ its output instead, so they are stored exactly when its records are, and their n
 known in advance or fit on one machine.
 """
 
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwise.workspace import materialize
+
 COUNTER_SCHEMA = "counter_group string, counter_name string, total bigint"
 
+_INCREMENT = f"struct<{COUNTER_SCHEMA}>"
+_INCREMENTS, _PASSES = "_increments", "_passes"
+
+
+class Count(NamedTuple):
+    """An amount that each row adds to a counter. Every part is a constant or an expression."""
+
+    group: Column | str
+    name: Column | str
+    amount: Column | int = 1
+
+
+class Counted(NamedTuple):
+    """The result of a mapper or reducer that is made of expressions, with what it counts.
+
+    Attributes:
+        rows: All that the stage sees, including what it drops.
+        counts: What each of those rows counts.
+        emit: The columns that the stage passes on.
+        where: The rows that it passes on; by default all.
+    """
+
+    rows: DataFrame
+    counts: Sequence[Count]
+    emit: Sequence[Column | str] = ("*",)
+    where: Column | bool = True
+
 
 class Counters:
     """Gathers the counts of every stage that it is handed to."""
@@ -21,16 +52,32 @@ class Counters:
         self._increments: list[DataFrame] = []
 
     def add(self, increments: DataFrame) -> None:
-        """Include rows of ``COUNTER_SCHEMA`` in the totals."""
-        self._increments.append(increments)
+        """Include rows of ``COUNTER_SCHEMA`` in the totals. They are added up now, and once."""
+        self._increments.append(materialize(_add_up(increments)))
 
     def totals(self) -> DataFrame:
         """One row of ``COUNTER_SCHEMA`` per counter that is not zero."""
         if not self._increments:
             return self._spark.createDataFrame([], COUNTER_SCHEMA)
-        return (
-            reduce(DataFrame.unionByName, self._increments)
-            .groupBy("counter_group", "counter_name")
-            .agg(F.sum("total").alias("total"))
-            .where("total != 0")
-        )
+        return _add_up(reduce(DataFrame.unionByName, self._increments)).where("total != 0")
+
+
+def records_of(stage: DataFrame | Counted, counters: Counters | None) -> DataFrame:
+    """What a stage made of expressions passes on. Its counts cost nothing without ``counters``.
+
+    With them the stage runs now, into a table where the counts are a column beside the records, so
+    that both come from one execution and neither is read for the other.
+    """
+    if isinstance(stage, DataFrame):
+        return stage
+    if counters is None or not stage.counts:
+        return stage.rows.where(F.lit(stage.where)).select(*stage.emit)
+    increments = [F.struct(*map(F.lit, count)).cast(_INCREMENT) for count in stage.counts]
+    extra = F.array(increments).alias(_INCREMENTS), F.lit(stage.where).alias(_PASSES)
+    stored = materialize(stage.rows.select(*stage.emit, *extra))
+    counters.add(stored.select(F.inline(_INCREMENTS)))
+    return stored.where(_PASSES).drop(_INCREMENTS, _PASSES)
+
+
+def _add_up(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("counter_group", "counter_name").agg(F.sum("total").alias("total"))

@@ -79,21 +79,6 @@ class Layout:
         """Sort each partition by key, and the records of one key by ``then``."""
         return df.sortWithinPartitions(*self._order(keys), *then)
 
-    def sort_in_pieces(
-        self,
-        df: DataFrame,
-        keys: Sequence[str],
-        then: Sequence[Column | str] = (),
-        settings: Settings = NO_SETTINGS,
-    ) -> DataFrame:
-        """Sort all shards with the whole cluster, leaving each in consecutive partitions.
-
-        The column ``_shard`` says where a record belongs. Even one key may span several pieces.
-        """
-        numbered = self._number(df, keys, settings)
-        salt = F.hash(*(name for name, kind in df.dtypes if "map<" not in kind))
-        return numbered.orderBy(SHARD, *self._order(keys), *then, salt)
-
     def _number(self, df: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
         key = _key_column(keys)
         if self.partitioner is not None:

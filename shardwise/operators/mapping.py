@@ -76,7 +76,7 @@ def map_records(
         emitted = record_mapper.run(map(record_class._make, rows), context)
         return keyed.combine(emitted, combine, context) if combine else emitted
 
-    return run_callback(df, task, record_mapper.schema, settings, counters)
+    return run_callback(df, task, record_mapper.schema, settings, counters, keep_layout=False)
 
 
 def combine_records(
@@ -92,7 +92,7 @@ def combine_records(
     def task(rows: Iterator[tuple], context: Context) -> Records:
         return keyed.combine(rows, combine, context)
 
-    return run_callback(df, task, df.schema.toNullable(), settings, counters)
+    return run_callback(df, task, df.schema.toNullable(), settings, counters, keep_layout=False)
 
 
 def key_by(df: DataFrame, key: Column, value: Column) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from shardwise.filesystem import overlaps
 from shardwise.settings import JobRefused, Settings
 
+# In a stored description, a larger number is taken for a typing error.
+MAX_SHARDS = 9999
+
 
 def read_descriptions(job_settings: DataFrame) -> dict[str, Settings]:
     """The settings of each ``job_name``. Of a setting made twice, the higher ``setting_id`` wins.
@@ -27,7 +30,7 @@ def read_descriptions(job_settings: DataFrame) -> dict[str, Settings]:
 def find_fault(settings: Settings, known_inputs: Container[str]) -> str | None:
     """Why a described job must not run, or ``None`` if it is sound."""
     try:
-        inputs, output, _ = settings.inputs, settings.output, settings.shards
+        inputs, output, _ = settings.inputs, settings.output, settings.shards_up_to(MAX_SHARDS)
     except JobRefused as refusal:
         return str(refusal)
     for path in inputs:

@@ -2,27 +2,36 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardwise.operators.counters import Counters
+from shardwise.operators.counters import Counted, Counters, records_of
 from shardwise.operators.grouping import Combine, Combiner
 from shardwise.operators.layout import KeyOrder, Layout, Partitioner
 from shardwise.operators.mapping import Mapper, combine_records, map_records
 from shardwise.operators.records import as_struct
 from shardwise.operators.reducing import Reducer, reduce_records
-from shardwise.operators.sizing import estimated_bytes
-from shardwise.settings import JobRefused, Settings
+from shardwise.operators.skipping import map_or_skip
+from shardwise.settings import QUARANTINE_DIR, JobRefused, Settings
 from shardwise.sources.datasets import check_output, read_inputs, write_output
-from shardwise.sources.formats import Format
-from shardwise.sources.text import JoinedTextFormat, TextFormat
+from shardwise.sources.formats import PARQUET, Format
+from shardwise.sources.text import TextFormat
 
-MapStep = Callable[[DataFrame, Settings], DataFrame]
-ReduceStep = Callable[[GroupedData, Settings], DataFrame]
+MapStep = Callable[[DataFrame, Settings], DataFrame | Counted]
+ReduceStep = Callable[[GroupedData, Settings], DataFrame | Counted]
 
-# Sorting in pieces costs a sampling pass and a copy, which fewer pieces do not repay.
-_MIN_PIECES_PER_SHARD = 8
+
+@dataclass(frozen=True)
+class Input:
+    """One of several kinds of input to a job, with a format and a mapper of its own."""
+
+    name: str
+    paths: str | Sequence[str]
+    input_format: Format
+    mapper: Mapper | MapStep | None = None
 
 
 @dataclass(frozen=True)
@@ -31,7 +40,10 @@ class Job:
 
     Mapper and reducer each come in two forms. A function over DataFrames stays in the JVM, where
     Spark pushes filters down and aggregates before the shuffle. A ``Mapper`` or ``Reducer`` runs
-    any Python code. The forms mix freely.
+    any Python code. The forms mix freely. A function that counts returns a ``Counted``.
+
+    An error in a ``Mapper`` fails the job, unless the setting ``mapred.skip.out.dir`` names a new
+    folder. The records that raise one are then written there, and the job goes on without them.
 
     Attributes:
         keys: The columns of the mapped records that form the key. The others are the value.
@@ -49,8 +61,6 @@ class Job:
         output_format: How ``run`` writes.
         mapped_schema: If given, the job is refused unless the mapper produces exactly this.
         output_schema: The same for the reducer.
-        large_input_bytes: From this input size on, a few sorted text shards are sorted by the whole
-            cluster in pieces, which are then joined, instead of by one task each.
     """
 
     keys: Sequence[str]
@@ -66,7 +76,6 @@ class Job:
     output_format: Format = TextFormat()
     mapped_schema: StructType | str | None = None
     output_schema: StructType | str | None = None
-    large_input_bytes: int = 128 << 20
 
     def __post_init__(self):
         if isinstance(self.keys, str) or not self.keys:
@@ -79,17 +88,9 @@ class Job:
     def transform(self, records: DataFrame, counters: Counters | None = None) -> DataFrame:
         """The job's output for ``records``: partition *n* holds shard *n*, in its final order.
 
-        The result is lazy, except that Python stages run at once if they count into ``counters``.
+        The result is lazy, except that stages run at once if they count or skip records.
         """
-        settings, layout = Settings(self.settings), self._layout()
-        reduced = self._map_and_reduce(records, counters)
-        if isinstance(self.reducer, Reducer):
-            return reduced
-        if layout.shards is not None or self.reducer is None:
-            reduced = layout.place(reduced, self.keys, settings)
-        if layout.sort or self.value_order:
-            reduced = layout.sort_keys(reduced, self.keys, then=self.value_order)
-        return reduced
+        return self._reduce(self._map(records, counters), counters)
 
     def write(
         self,
@@ -101,14 +102,10 @@ class Job:
         counters: Counters | None = None,
     ) -> None:
         """Write the job's output for ``records``, one file per shard; see ``write_output``."""
-        settings, output_format = Settings(self.settings), self.output_format
-        if self._sorts_in_pieces(records):
-            reduced = self._map_and_reduce(records, counters)
-            result = self._layout().sort_in_pieces(reduced, self.keys, self.value_order, settings)
-            output_format = JoinedTextFormat(output_format)
-        else:
-            result = self.transform(records, counters)
-        write_output(result, output, output_format, settings, inputs=inputs, overwrite=overwrite)
+        result, settings = self.transform(records, counters), Settings(self.settings)
+        write_output(
+            result, output, self.output_format, settings, inputs=inputs, overwrite=overwrite
+        )
 
     def run(
         self,
@@ -127,52 +124,80 @@ class Job:
         records = read_inputs(spark, inputs, self.input_format, settings)
         self.write(records, output, inputs=inputs, overwrite=overwrite, counters=counters)
 
+    def run_joined(
+        self,
+        spark: SparkSession,
+        inputs: Sequence[Input],
+        output: str,
+        *,
+        overwrite: bool = False,
+        counters: Counters | None = None,
+    ) -> None:
+        """Run on several kinds of input, whose formats and mappers stand in for the job's own.
+
+        The reducer meets the values of all inputs. Each has the name of its ``input`` and the
+        columns of all mappers, by the names of the inputs, with null where its own has none.
+        """
+        settings, by_name = Settings(self.settings), {each.name: each for each in inputs}
+        if not inputs or len(by_name) < len(inputs):
+            raise JobRefused("a joined run needs inputs, each with a name of its own")
+        for each in inputs:
+            check_output(spark, output, each.paths, overwrite)
+        mapped = []
+        for name, each in sorted(by_name.items()):
+            job = replace(self, mapper=each.mapper, combiner=None)
+            if QUARANTINE_DIR in settings:
+                job = job.configured({QUARANTINE_DIR: f"{settings[QUARANTINE_DIR]}/{name}"})
+            records = read_inputs(spark, each.paths, each.input_format, settings)
+            mapped.append(job._map(records, counters).select(F.lit(name).alias("input"), "*"))
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mapped)
+        replace(self, mapper=None).write(together, output, overwrite=overwrite, counters=counters)
+
     def _layout(self) -> Layout:
         settings = Settings(self.settings)
         shards = settings.shards if self.shards is None else self.shards
         return Layout(shards, self.partitioner, self.key_order, settings.sorts_keys)
 
-    def _sorts_in_pieces(self, records: DataFrame) -> bool:
-        return (
-            isinstance(self.output_format, TextFormat)
-            and not isinstance(self.reducer, Reducer)
-            and self._layout().sort
-            and self._layout().partitions_per_shard(records.sparkSession) >= _MIN_PIECES_PER_SHARD
-            and estimated_bytes(records) >= self.large_input_bytes
-        )
-
-    def _map_and_reduce(self, records: DataFrame, counters: Counters | None) -> DataFrame:
-        """The output records. Only a Python reducer has put them into their shards already.
-
-        Any other aggregates at full parallelism, so that just its result has to be moved.
-        """
+    def _map(self, records: DataFrame, counters: Counters | None) -> DataFrame:
         settings = Settings(self.settings)
-        reduced = mapped = _conforming(self._map(records, settings, counters), self.mapped_schema)
+        combine = Combine(self.keys, self.combiner) if self.combiner else None
+        if not isinstance(self.mapper, Mapper):
+            mapped = records_of(self.mapper(records, settings) if self.mapper else records, counters)
+        elif QUARANTINE_DIR in settings:
+            check_output(records.sparkSession, settings[QUARANTINE_DIR], (), overwrite=False)
+            mapped, failed = map_or_skip(records, self.mapper, settings=settings, counters=counters)
+            write_output(failed, settings[QUARANTINE_DIR], PARQUET)
+        else:
+            return map_records(
+                records, self.mapper, combine=combine, settings=settings, counters=counters
+            )
+        if combine is None:
+            return mapped
+        return combine_records(mapped, combine, settings=settings, counters=counters)
+
+    def _reduce(self, mapped: DataFrame, counters: Counters | None) -> DataFrame:
+        """A reducer of expressions aggregates on the whole cluster, and only its result is placed."""
+        settings, layout = Settings(self.settings), self._layout()
+        reduced = mapped = _conforming(mapped, self.mapped_schema)
         if isinstance(self.reducer, Reducer):
             reduced = reduce_records(
                 mapped,
                 self.keys,
                 self.reducer,
-                layout=self._layout(),
+                layout=layout,
                 value_order=self.value_order,
                 settings=settings,
                 counters=counters,
             )
-        elif self.reducer:
-            reduced = self.reducer(mapped.groupBy(*self.keys), settings)
+            return _conforming(reduced, self.output_schema)
+        if self.reducer:
+            reduced = records_of(self.reducer(mapped.groupBy(*self.keys), settings), counters)
+        if layout.shards is not None or self.reducer is None:
+            reduced = layout.place(reduced, self.keys, settings)
+        if layout.sort or self.value_order:
+            reduced = layout.sort_keys(reduced, self.keys, then=self.value_order)
         return _conforming(reduced, self.output_schema)
 
-    def _map(self, records: DataFrame, settings: Settings, counters: Counters | None) -> DataFrame:
-        combine = Combine(self.keys, self.combiner) if self.combiner else None
-        if isinstance(self.mapper, Mapper):
-            return map_records(
-                records, self.mapper, combine=combine, settings=settings, counters=counters
-            )
-        mapped = self.mapper(records, settings) if self.mapper else records
-        if combine is None:
-            return mapped
-        return combine_records(mapped, combine, settings=settings, counters=counters)
-
 
 def _conforming(df: DataFrame, declared: StructType | str | None) -> DataFrame:
     if declared is not None and df.schema.simpleString() != as_struct(declared).simpleString():

@@ -11,10 +11,21 @@ SORT_DISABLE = "mapred.sort.disable"
 SEPARATOR = "mapred.textoutputformat.separator"
 COMPRESS = "mapred.output.compress"
 COMPRESSION_CODEC = "mapred.output.compression.codec"
+QUARANTINE_DIR = "mapred.skip.out.dir"
 
 DEFAULT_CODEC = "org.apache.hadoop.io.compress.DefaultCodec"
 GZIP_CODEC = "org.apache.hadoop.io.compress.GzipCodec"
 
+# The short names that may stand for a codec's class.
+_CODECS = {
+    "deflate": DEFAULT_CODEC,
+    "gzip": GZIP_CODEC,
+    "bzip2": "org.apache.hadoop.io.compress.BZip2Codec",
+    "lz4": "org.apache.hadoop.io.compress.Lz4Codec",
+    "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
+}
+_MAX_PARTITIONS = (1 << 31) - 1
+
 
 class JobRefused(ValueError):
     """A job was turned down before it read or wrote any data."""
@@ -51,12 +62,16 @@ class Settings(Mapping[str, str]):
     @property
     def shards(self) -> int | None:
         """The number of output shards, if set."""
+        return self.shards_up_to(_MAX_PARTITIONS)
+
+    def shards_up_to(self, limit: int) -> int | None:
+        """The number of output shards, if set. More than ``limit`` are refused."""
         text = self.get(REDUCE_TASKS)
         if text is None:
             return None
-        number = re.fullmatch("0*([1-9][0-9]{0,3})", text)
-        if number is None:
-            raise JobRefused(f"{REDUCE_TASKS} must be a number from 1 to 9999, not {text!r}")
+        number = re.fullmatch("0*([1-9][0-9]{0,9})", text)
+        if number is None or int(number[1]) > limit:
+            raise JobRefused(f"{REDUCE_TASKS} must be a number from 1 to {limit}, not {text!r}")
         return int(number[1])
 
     @property
@@ -69,7 +84,8 @@ class Settings(Mapping[str, str]):
         """The class name of the output compression codec, if compression is on."""
         if self.get(COMPRESS) != "true":
             return None
-        return self.get(COMPRESSION_CODEC, DEFAULT_CODEC)
+        name = self.get(COMPRESSION_CODEC, DEFAULT_CODEC)
+        return _CODECS.get(name, name)
 
     def _required(self, name: str) -> str:
         if name not in self:

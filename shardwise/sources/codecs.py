@@ -11,20 +11,15 @@ from shardwise.filesystem import qualify
 from shardwise.operators.callbacks import Context, Records, run_callback
 from shardwise.settings import Settings
 from shardwise.sources.formats import Format
-from shardwise.sources.task_files import (
-    GZIP_SUFFIX,
-    create_file,
-    open_file,
-    scan_files,
-    write_in_tasks,
-)
+from shardwise.sources.listing import list_files, reading_tasks
+from shardwise.sources.task_files import GZIP_SUFFIX, create_file, open_file, write_in_tasks
 
 
 class PythonFormat(Format):
     """A format defined by how one file is decoded or encoded.
 
     Subclasses declare the ``schema`` of what they decode and implement either method or both.
-    Spark lists the files and deals them to tasks. Files are streamed but never split.
+    The files that are not empty are dealt to tasks, which stream them. None is ever split.
     """
 
     schema: StructType | str
@@ -44,8 +39,9 @@ class PythonFormat(Format):
                 with open_file(path) as stream:
                     yield from self.decode(stream, context.settings)
 
-        files = scan_files(spark, paths).select("path")
-        return run_callback(files, decode_files, self.schema, settings)
+        files = list_files(spark, paths).where("length > 0")
+        dealt = files.repartition(reading_tasks(files), "path").select("path")
+        return run_callback(dealt, decode_files, self.schema, settings)
 
     def write(self, df: DataFrame, path: str, settings: Settings) -> None:
         folder = qualify(df.sparkSession, path)

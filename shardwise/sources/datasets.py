@@ -29,11 +29,11 @@ def read_inputs(
     input_format: Format,
     settings: Settings = NO_SETTINGS,
 ) -> DataFrame:
-    """The records of all ``paths`` as one dataset, in a single scan.
+    """The records of all ``paths`` as one dataset.
 
-    A path is a file, a folder or a glob pattern, and is read once per listing. Subfolders are not
-    searched, and files whose names start with ``_`` or ``.`` are skipped. No paths at all, or a
-    missing one, fails the job.
+    A path is a file, a folder or a glob pattern, and is read once per listing. Subfolders are read
+    too, whatever their names, but nothing whose name starts with ``_`` or ``.``. No paths at all,
+    or a missing one, fails the job.
     """
     if not paths:
         raise JobRefused("no input path was given")
@@ -48,17 +48,17 @@ def write_output(
     *,
     inputs: str | Sequence[str] = (),
     overwrite: bool = False,
-) -> None:
+) -> str | None:
     """Write one file per partition of ``df`` into the folder ``path``, if ``check_output`` agrees.
 
     With ``overwrite``, an earlier output stays in place until the new one is complete, and the two
     are then swapped. Nothing is deleted: the earlier one is kept under ``_replaced`` beside
-    ``path``.
+    ``path``, in the folder that is returned.
     """
     spark = df.sparkSession
     if not check_output(spark, path, inputs, overwrite):
         output_format.write(df, path, settings)
-        return
+        return None
 
     target = filesystem.qualify(spark, path)
     if not inputs and any(filesystem.overlaps(target, unquote(uri)) for uri in df.inputFiles()):
@@ -69,6 +69,7 @@ def write_output(
     filesystem.rename(spark, target, f"{beside}/old")
     filesystem.rename(spark, f"{beside}/new", target)
     _log.warning("the earlier content of %s is kept in %s/old", path, beside)
+    return beside
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:

@@ -1,12 +1,22 @@
 """The interface between jobs and files, and the formats that Spark provides itself."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from shardwise.filesystem import hadoop_path
+from shardwise.functions.paths import source_file
 from shardwise.settings import JobRefused, Settings
+from shardwise.sources.listing import resolve
+
+_FILE_SOURCES = ("parquet", "orc", "json", "csv", "text", "xml", "avro")
+# A file without records holds a header or a schema at most.
+_LARGEST_EMPTY_FILE = 1 << 14
 
 
 class Format:
@@ -25,21 +35,32 @@ class Format:
 class SparkFormat(Format):
     """A Spark data source: ``parquet``, ``orc``, ``json``, ``csv`` or one that you registered.
 
-    Reading needs the ``schema``, which is never inferred.
+    Reading needs the ``schema``, which is never inferred, neither from files nor from the names of
+    folders. ``path_column`` names an added column for the file that each record is read from.
     """
 
     name: str
     schema: StructType | str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    path_column: str | None = None
 
     def read(self, spark: SparkSession, paths: Sequence[str], settings: Settings) -> DataFrame:
         if self.schema is None:
             raise JobRefused(f"reading {self.name} needs a declared schema")
         reader = strict_reader(spark).format(self.name).schema(self.schema)
-        return reader.options(**self._options(settings)).load(list(paths))
+        reader = reader.options(**self._options(settings))
+        if self.name not in _FILE_SOURCES:
+            return reader.load(list(paths))
+        reader = reader.option("pathGlobFilter", self.options.get("pathGlobFilter", "[!_]*"))
+        added = {self.path_column: source_file()} if self.path_column else {}
+        scans = separate_scans(resolve(spark, paths))
+        return reduce(DataFrame.union, (reader.load(some).withColumns(added) for some in scans))
 
     def write(self, df: DataFrame, path: str, settings: Settings) -> None:
         shard_writer(df).format(self.name).options(**self._options(settings)).save(path)
+        if self.name in _FILE_SOURCES:
+            reader = df.sparkSession.read.format(self.name).options(**self._options(settings))
+            _discard_empty_first_part(df.sparkSession, reader.schema(df.schema), path)
 
     def _options(self, settings: Settings) -> dict[str, str]:
         # Only dotted names are handed on: a job's own "path" or "header" is not meant for Spark.
@@ -50,10 +71,42 @@ PARQUET = SparkFormat("parquet")
 
 
 def strict_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that fails on malformed records and on damaged or vanished files, in any session."""
-    return spark.read.options(mode="FAILFAST", ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    """A reader that enters all subfolders and fails on anything malformed, damaged or vanished."""
+    return spark.read.options(
+        recursiveFileLookup=True, mode="FAILFAST", ignoreCorruptFiles=False, ignoreMissingFiles=False
+    )
+
+
+def separate_scans(paths: Sequence[str]) -> list[list[str]]:
+    """Resolved paths as patterns for a reader, in groups within which no file is listed twice.
+
+    One scan reads a file once however often it is listed. Paths that do not overlap share a scan.
+    """
+    groups: list[tuple[dict, set]] = [({}, set())]
+    for path in paths:
+        place = PurePosixPath(path)
+        for members, ancestors in groups:
+            if place not in ancestors and members.keys().isdisjoint([place, *place.parents]):
+                break
+        else:
+            groups.append((members := {}, ancestors := set()))
+        members[place] = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+        ancestors.update(place.parents)
+    return [list(members.values()) for members, _ in groups]
 
 
 def shard_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that keeps each partition in one file even where the session would cut it up."""
     return df.write.option("maxRecordsPerFile", 0)
+
+
+def _discard_empty_first_part(spark: SparkSession, reader: DataFrameReader, folder: str) -> None:
+    """Take back the file that the write just made for shard 0 if that is empty and others are not.
+
+    As the only file it stays, since it tells other readers the schema.
+    """
+    filesystem, pattern = hadoop_path(spark, f"{folder}/part-*")
+    parts = filesystem.globStatus(pattern)
+    if len(parts or ()) > 1 and parts[0].getLen() <= _LARGEST_EMPTY_FILE:
+        if reader.load(parts[0].getPath().toString()).isEmpty():
+            filesystem.delete(parts[0].getPath(), False)

@@ -15,12 +15,22 @@ from pyspark.sql.types import NullType, StructField, StructType
 
 from shardwise.filesystem import hadoop_path
 from shardwise.operators.records import as_struct
-from shardwise.settings import JobRefused, Settings
+from shardwise.session import overridden
+from shardwise.settings import COMPRESSION_CODEC, JobRefused, Settings
 from shardwise.sources.formats import Format
 
 _IO = "org.apache.hadoop.io"
 _MAPREDUCE = "org.apache.hadoop.mapreduce"
 _BRIDGE = "org.apache.spark.api.python"
+# These rules replace a result without rows by one without partitions.
+_KEEP_EMPTY_PARTITIONS = {
+    "spark.sql.optimizer.excludedRules": (
+        "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation"
+    ),
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    ),
+}
 
 # Per Spark type, the Writable that stores it and the Spark encoder that carries it.
 _WRITABLES = {
@@ -57,6 +67,7 @@ class HadoopFormat(Format):
         output_class: The ``OutputFormat`` to write with.
         key: The key's Writable, if it is not the standard one for its type.
         value: The same for the value.
+        empty_files: Whether an empty shard gets a file too.
     """
 
     schema: StructType | str
@@ -64,6 +75,7 @@ class HadoopFormat(Format):
     output_class: str = f"{_MAPREDUCE}.lib.output.SequenceFileOutputFormat"
     key: CustomWritable | None = None
     value: CustomWritable | None = None
+    empty_files: bool = False
 
     def read(self, spark: SparkSession, paths: Sequence[str], settings: Settings) -> DataFrame:
         job = _configured_job(spark, settings)
@@ -71,6 +83,7 @@ class HadoopFormat(Format):
             file_input = _java(spark, f"{_MAPREDUCE}.lib.input.FileInputFormat")
             file_input.addInputPath(job, hadoop_path(spark, path)[1])
         conf = job.getConfiguration()
+        conf.set("mapreduce.input.fileinputformat.input.dir.recursive", "true")
         fields, writables = self._sides()
         classes = [_load_class(spark, writable.class_name) for writable in writables]
         stored = spark._jsc.newAPIHadoopRDD(conf, _load_class(spark, self.input_class), *classes)
@@ -96,7 +109,8 @@ class HadoopFormat(Format):
         if [field.dataType for field in df.schema] != [field.dataType for field in fields]:
             raise JobRefused(f"{df.schema.simpleString()} is not {fields.simpleString()}")
 
-        pairs = getattr(df._jdf, "as")(_pair_encoder(spark, fields)).rdd()
+        with overridden(spark, _KEEP_EMPTY_PARTITIONS if self.empty_files else {}):
+            pairs = getattr(df._jdf, "as")(_pair_encoder(spark, fields)).rdd()
         standard = _java(spark, f"{_BRIDGE}.JavaToWritableConverter")()
         converters = [writable.write_converter for writable in writables]
         stored = _convert(spark, pairs, converters, standard).toJavaRDD()
@@ -104,10 +118,11 @@ class HadoopFormat(Format):
         # The lazy wrapper opens a file at its first record, so empty shards leave none.
         conf = _configured_job(spark, settings).getConfiguration()
         conf.set("mapreduce.output.lazyoutputformat.outputformat", self.output_class)
-        lazy_output = _load_class(spark, f"{_MAPREDUCE}.lib.output.LazyOutputFormat")
+        lazy = f"{_MAPREDUCE}.lib.output.LazyOutputFormat"
+        output = _load_class(spark, self.output_class if self.empty_files else lazy)
         classes = [_load_class(spark, writable.class_name) for writable in writables]
         pair_rdd = _java(spark, "org.apache.spark.api.java.JavaPairRDD").fromJavaRDD(stored)
-        pair_rdd.saveAsNewAPIHadoopFile(path, *classes, lazy_output, conf)
+        pair_rdd.saveAsNewAPIHadoopFile(path, *classes, output, conf)
 
     def _sides(self) -> tuple[StructType, list[CustomWritable]]:
         fields = as_struct(self.schema)
@@ -130,7 +145,8 @@ def _load_class(spark: SparkSession, name: str) -> JavaObject:
 
 def _configured_job(spark: SparkSession, settings: Settings) -> JavaObject:
     job = _java(spark, f"{_MAPREDUCE}.Job").getInstance(spark._jsc.hadoopConfiguration())
-    for name, value in settings.items():
+    codec = {COMPRESSION_CODEC: settings.codec} if settings.codec else {}
+    for name, value in {**settings, **codec}.items():
         job.getConfiguration().set(name, value)
     return job
 

@@ -6,6 +6,7 @@ does not tell Python which file a line came from. Use ``TextFormat`` unless offs
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -13,65 +14,81 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.operators.sizing import estimated_bytes
 from shardwise.settings import Settings
 from shardwise.sources.formats import Format
-from shardwise.sources.task_files import GZIP_SUFFIX, open_file, scan_files
+from shardwise.sources.listing import list_files, reading_tasks
+from shardwise.sources.task_files import BUFFER_BYTES, GZIP_SUFFIX, open_file
+
+SPLIT_BYTES = 128 << 20
 
-_CHUNK_BYTES = 1 << 20
 _END_OF_FILE = (1 << 63) - 1
-_CHUNK_SCHEMA = "path string, byte_offset array<bigint>, line array<binary>"
+_CHUNK_SCHEMA = "path string, split bigint, byte_offset array<bigint>, line array<binary>"
 
 
 @dataclass(frozen=True)
 class OffsetTextFormat(Format):
-    """Reads ``path``, ``byte_offset`` and ``line`` from plain and gzip text files.
+    """Reads ``path``, ``byte_offset`` and ``line`` from plain and compressed text files.
 
     A plain file is read in parallel, ``split_bytes`` at a time; each line belongs to the split in
-    which it starts. Offsets count a file's unpacked, undecoded bytes.
+    which it starts. Offsets count a file's unpacked, undecoded bytes. ``unpack`` holds the endings
+    of the files that are compressed, among ``.gz``, ``.bz2`` and ``.deflate``.
     """
 
-    split_bytes: int = 128 << 20
+    split_bytes: int = SPLIT_BYTES
+    unpack: Sequence[str] = (GZIP_SUFFIX,)
 
     def read(self, spark: SparkSession, paths: Sequence[str], settings: Settings) -> DataFrame:
-        files = scan_files(spark, paths)
-        packed = F.col("path").endswith(GZIP_SUFFIX)
-        last_start = F.when(packed, 0).otherwise(F.col("length") - 1)
-        starts = F.sequence(F.lit(0), last_start, F.lit(self.split_bytes))
-        end = F.when(packed, _END_OF_FILE).otherwise(F.col("start") + self.split_bytes)
-        splits = files.select("path", F.explode(starts).alias("start")).withColumn("end", end)
-
-        tasks = estimated_bytes(files) // self.split_bytes + spark.sparkContext.defaultParallelism
-        chunks = splits.repartition(tasks).mapInArrow(_read_splits, _CHUNK_SCHEMA)
-        lines = chunks.select("path", F.inline(F.arrays_zip("byte_offset", "line")))
-        decoded = F.make_valid_utf8(F.col("line").cast("string"))
-        return lines.withColumn("line", F.rtrim(decoded, F.lit("\r\n")))
-
-
-def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = list_files(spark, paths)
+        return read_line_splits(files, self.unpack, self.split_bytes).drop("split")
+
+
+def read_line_splits(
+    files: DataFrame, unpack: Sequence[str], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The lines of listed ``files`` as ``OffsetTextFormat`` reads them, each with its ``split``."""
+    packed = F.regexp_extract("path", r"\.[^.]*\z", 0).isin(list(unpack))
+    last_start = F.when(packed, 0).otherwise(F.col("length") - 1)
+    starts = F.sequence(F.lit(0), last_start, F.lit(split_bytes))
+    end = F.when(packed, _END_OF_FILE).otherwise(F.col("start") + split_bytes)
+    splits = files.where("length > 0").select("path", F.explode(starts).alias("start"))
+
+    dealt = splits.withColumn("end", end).repartition(reading_tasks(files, split_bytes))
+    chunks = dealt.mapInArrow(partial(_read_splits, unpack), _CHUNK_SCHEMA)
+    lines = chunks.select("path", "split", F.inline(F.arrays_zip("byte_offset", "line")))
+    decoded = F.make_valid_utf8(F.col("line").cast("string"))
+    return lines.withColumn("line", F.rtrim(decoded, F.lit("\r\n")))
+
+
+def _read_splits(
+    unpack: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One row per chunk of lines, so that the path crosses to the JVM once and not per line."""
     for batch in batches:
         for split in batch.to_pylist():
-            for offsets, lines in _read_split(**split):
+            for offsets, lines in _read_split(unpack, **split):
                 extent = pa.array([0, len(lines)], pa.int32())
                 yield pa.record_batch(
                     {
                         "path": [split["path"]],
+                        "split": [split["start"]],
                         "byte_offset": pa.ListArray.from_arrays(extent, offsets),
                         "line": pa.ListArray.from_arrays(extent, pa.array(lines, pa.binary())),
                     }
                 )
 
 
-def _read_split(path: str, start: int, end: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+def _read_split(
+    unpack: Sequence[str], path: str, start: int, end: int
+) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """The offsets and bytes of the lines that start in ``[start, end)``.
 
     Reading begins one byte early. The rest of the line which that byte belongs to then seems to
     start before the split, and is left to the split before.
     """
     position = max(start - 1, 0)
-    with open_file(path) as stream:
-        stream.seek(position)
+    with open_file(path, unpack) as stream:
+        if position:
+            stream.seek(position)
         for lines in _whole_lines(stream):
             lengths = np.fromiter(map(len, lines), np.int64, len(lines))
             offsets = position + np.cumsum(lengths) - lengths
@@ -85,7 +102,7 @@ def _read_split(path: str, start: int, end: int) -> Iterator[tuple[np.ndarray, l
 def _whole_lines(stream: BinaryIO) -> Iterator[list[bytes]]:
     """Lists of lines with their endings. A chunk's last line waits, as it may go on in the next."""
     waiting = b""
-    while chunk := stream.read(max(_CHUNK_BYTES, len(waiting))):
+    while chunk := stream.read(max(BUFFER_BYTES, len(waiting))):
         *lines, waiting = (waiting + chunk).splitlines(keepends=True)
         yield lines
     if waiting:

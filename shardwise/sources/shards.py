@@ -4,21 +4,23 @@ import re
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardwise.filesystem import list_names
-from shardwise.operators.sequences import number_rows
+from shardwise.functions.paths import unescape
 from shardwise.sources.datasets import read_inputs
 from shardwise.sources.formats import Format, strict_reader
+from shardwise.sources.text import read_lines
+from shardwise.workspace import materialize
 
 _PART_FILE_PATTERN = "^part-(?:[mr]-)?([0-9]+)"
 
 
-def shard_of_file() -> Column:
-    """The shard number in the name of the part file that a row is being read from."""
-    return F.regexp_extract("_metadata.file_name", _PART_FILE_PATTERN, 1).cast("int")
+def shard_of_file(name: Column | str = "_metadata.file_name") -> Column:
+    """The shard number in the name of a part file; by default that which a row is read from."""
+    return F.regexp_extract(name, _PART_FILE_PATTERN, 1).cast("int")
 
 
 def read_parquet_shards(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -31,18 +33,20 @@ def read_parquet_shards(spark: SparkSession, path: str, schema: StructType | str
 def read_text_shards(spark: SparkSession, path: str, folder_by: str | None = None) -> DataFrame:
     """Each ``line`` of text part files, with its ``shard`` and 1-based line number ``pos``.
 
-    A large file is read and numbered split by split. ``folder_by`` is the column by which the
+    The lines are stored with the order in which they were read. A count per split then tells where
+    each split starts, and that small table is joined on. ``folder_by`` is the column by which the
     output was sent to subfolders, if any.
     """
-    lines = _scan_text(spark, path, folder_by).select(
-        "*",
-        shard_of_file().alias("shard"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_read_order"),
-    )
-    file = [folder_by, "shard"] if folder_by else ["shard"]
-    numbered = number_rows(lines, file, ["_read_order"], "pos", block=F.col("_split"))
-    return numbered.drop("_split", "_read_order")
+    lines = materialize(read_lines(spark, [path]).withColumn("id", F.monotonically_increasing_id()))
+    splits = lines.groupBy("path", "split").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    lines_so_far = F.sum("n").over(Window.partitionBy("path").orderBy("split"))
+    of_file = {"shard": shard_of_file(F.substring_index("path", "/", -1))}
+    if folder_by:
+        value = F.regexp_extract("path", f"/{re.escape(folder_by)}=([^/]*)/[^/]*$", 1)
+        of_file = {folder_by: unescape(value), **of_file}
+    starts = splits.withColumns({**of_file, "shift": lines_so_far - splits.last})
+    numbered = lines.join(materialize(starts), ["path", "split"])
+    return numbered.select("line", *of_file, F.expr("id + shift AS pos"))
 
 
 def read_each_shard(spark: SparkSession, path: str, input_format: Format) -> DataFrame:
@@ -66,13 +70,3 @@ def number_across_shards(records: DataFrame) -> DataFrame:
     starts = accumulate((sizes.get(shard, 0) for shard in range(max(sizes, default=0))), initial=0)
     earlier = F.lit(list(starts)).cast("array<bigint>")[F.col("shard")]
     return records.withColumn("row_no", earlier + F.col("pos"))
-
-
-def _scan_text(spark: SparkSession, path: str, folder_by: str | None) -> DataFrame:
-    reader = strict_reader(spark).schema("line string")
-    if folder_by is None:
-        return reader.text(path)
-    if any(name.startswith(f"{folder_by}=") for name in list_names(spark, path)):
-        return reader.schema(f"line string, {folder_by} string").text(path)
-    # An empty output has no subfolders, and Spark would look for the column inside the files.
-    return reader.text(path).withColumn(folder_by, F.lit(None).cast("string"))

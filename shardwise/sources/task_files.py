@@ -1,43 +1,75 @@
-"""Byte streams for Python tasks, for the formats that Spark cannot read or write itself.
+"""Files for Python tasks, for the formats that Spark cannot read or write itself.
 
 Tasks reach storage through Arrow's file systems: shared mounts, HDFS, S3, GCS and Azure.
 """
 
+import bz2
 import gzip
+import io
 import posixpath
 import re
-import shutil
 import uuid
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shardwise.filesystem import SUCCESS_MARKER, publish_small_file
 from shardwise.operators.callbacks import run_callback
-from shardwise.sources.formats import strict_reader
 
-GZIP_SUFFIX = ".gz"
+GZIP_SUFFIX, BZIP2_SUFFIX, DEFLATE_SUFFIX = ".gz", ".bz2", ".deflate"
+BUFFER_BYTES = 1 << 20
+# By file name ending, what makes an object with the methods ``compress`` and ``flush``.
+COMPRESSORS = {
+    GZIP_SUFFIX: partial(zlib.compressobj, wbits=31),
+    BZIP2_SUFFIX: bz2.BZ2Compressor,
+    DEFLATE_SUFFIX: zlib.compressobj,
+}
 
-_BUFFER_BYTES = 4 << 20
 _QUALIFIED_PATH = re.compile(r"(?s)([^:/]+):(?://([^/]*))?(/.*)")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The visible, non-empty files of ``paths``: ``path``, ``length`` and, if used, ``content``."""
-    return strict_reader(spark).format("binaryFile").load(list(paths))
+def walk(path: str, descend: Callable[[str], bool]) -> Iterator[tuple[str, int | None]]:
+    """The path and length of the file at a qualified path, or of all that lies under that folder.
+
+    Subfolders have no length, and are entered if ``descend`` accepts their name.
+    """
+    filesystem, location = _locate(path)
+    top = filesystem.get_file_info(location)
+    if top.is_file:
+        yield path, top.size
+        return
+    for entry in filesystem.get_file_info(fs.FileSelector(location)):
+        yield f"{path}/{entry.base_name}", entry.size
+        if not entry.is_file and descend(entry.base_name):
+            yield from walk(f"{path}/{entry.base_name}", descend)
 
 
 @contextmanager
-def open_file(path: str) -> Iterator[BinaryIO]:
-    """Read the file at a qualified path, unpacking it if its name ends in ``.gz``."""
+def open_file(path: str, unpack: Sequence[str] = (GZIP_SUFFIX,)) -> Iterator[BinaryIO]:
+    """Read the file at a qualified path, unpacked if it is not empty and ends as one of ``unpack``.
+
+    Reading a damaged compressed file raises an error.
+    """
     filesystem, location = _locate(path)
+    suffix = next((each for each in unpack if path.endswith(each)), None)
     with filesystem.open_input_file(location) as stream:
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if path.endswith(GZIP_SUFFIX) else stream
+        if suffix is None or not stream.size():
+            yield stream
+        elif suffix == GZIP_SUFFIX:
+            yield gzip.GzipFile(fileobj=stream, mode="rb")
+        elif suffix == BZIP2_SUFFIX:
+            yield bz2.BZ2File(stream)
+        elif suffix == DEFLATE_SUFFIX:
+            yield io.BufferedReader(_ZlibReader(stream))
+        else:
+            raise OSError(f"tasks cannot unpack {suffix} files, such as {path}")
 
 
 @contextmanager
@@ -52,20 +84,11 @@ def create_file(path: str, pack: bool = False) -> Iterator[BinaryIO]:
     draft = f"{folder}/_attempt-{uuid.uuid4().hex}"
     filesystem.create_dir(folder)
     compression = "gzip" if pack else None
-    with filesystem.open_output_stream(draft, compression, buffer_size=_BUFFER_BYTES) as stream:
+    with filesystem.open_output_stream(draft, compression, buffer_size=BUFFER_BYTES) as stream:
         yield stream
     filesystem.move(draft, location)
 
 
-def concatenate(sources: Sequence[str], path: str) -> None:
-    """Write the file at ``path`` from the bytes of ``sources``, one after another."""
-    with create_file(path) as target:
-        for source in sources:
-            filesystem, location = _locate(source)
-            with filesystem.open_input_file(location) as stream:
-                shutil.copyfileobj(stream, target, _BUFFER_BYTES)
-
-
 def write_in_tasks(df: DataFrame, folder: str, write: Callable[[Iterator[tuple]], None]) -> None:
     """Call ``write`` with the rows of each non-empty partition, then mark ``folder`` complete."""
     nothing = run_callback(df, lambda rows, context: write(rows) or (), "unused int")
@@ -73,6 +96,31 @@ def write_in_tasks(df: DataFrame, folder: str, write: Callable[[Iterator[tuple]]
     publish_small_file(df.sparkSession, f"{folder}/{SUCCESS_MARKER}", "")
 
 
+class _ZlibReader(io.RawIOBase):
+    """The content of one or more zlib streams, which the standard library has no file class for."""
+
+    def __init__(self, packed: BinaryIO):
+        self._packed, self._inflater = packed, zlib.decompressobj()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            ended = self._inflater.eof
+            waiting = self._inflater.unused_data if ended else self._inflater.unconsumed_tail
+            waiting = waiting or self._packed.read(BUFFER_BYTES)
+            if ended and not waiting:
+                return 0
+            if ended:
+                self._inflater = zlib.decompressobj()
+            if data := self._inflater.decompress(waiting, len(buffer)):
+                buffer[: len(data)] = data
+                return len(data)
+            if not waiting and not self._inflater.eof:
+                raise EOFError("the file ends inside a zlib stream")
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, rest = _QUALIFIED_PATH.fullmatch(path).groups(default="")
     root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"

@@ -1,80 +1,114 @@
 """Text files: UTF-8 lines that end in LF, CR or CRLF. Malformed bytes are read as U+FFFD."""
 
+import codecs
+import posixpath
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.filesystem import qualify
 from shardwise.functions.lines import format_record
-from shardwise.operators.layout import SHARD
-from shardwise.session import shuffle_partitions
+from shardwise.functions.paths import source_file, without_scheme
+from shardwise.operators.callbacks import Context, Records, run_callback
 from shardwise.settings import SEPARATOR, Settings
-from shardwise.sources.formats import Format, shard_writer, strict_reader
-from shardwise.sources.task_files import concatenate, write_in_tasks
-from shardwise.workspace import write_stage
+from shardwise.sources.formats import Format, separate_scans, shard_writer, strict_reader
+from shardwise.sources.hadoop import HadoopFormat
+from shardwise.sources.listing import list_entries, resolve
+from shardwise.sources.offsets import read_line_splits
+from shardwise.sources.task_files import COMPRESSORS, open_file
+from shardwise.workspace import materialize
+
+# The file name endings by which Spark's reader picks a codec, in whatever case.
+CODEC_SUFFIXES = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
+
+_TEXT_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.TextOutputFormat"
 
 
 @dataclass(frozen=True)
 class TextFormat(Format):
     """Reads each line as a column ``line``; writes each record as one unquoted line.
 
-    Compressed input is recognized by its file name. Output is compressed as the job's settings say.
-    A null field is not written, nor is its separator, and a record of only nulls writes no line.
+    Shard *n* is written as ``part-r-<n>``, compressed as the job's settings say. A null field is
+    not written, nor is its separator, and a record of only nulls writes no line.
 
     Attributes:
         separator: What is written between fields; by default the job's setting, or else a tab.
-        folder_by: A column that is not written, but sends each record to a subfolder of its own.
-            Records keep their order only if they are sorted by it first.
+        folder_by: A column that is not written, but sends each record to a subfolder of its own,
+            where Spark names the files. Records keep their order only if sorted by it first.
+        empty_files: Whether an empty shard gets a file too.
+        unpack: The endings of the input files that are compressed.
     """
 
     separator: str | None = None
     folder_by: str | None = None
+    empty_files: bool = False
+    unpack: Sequence[str] = CODEC_SUFFIXES
 
     def read(self, spark: SparkSession, paths: Sequence[str], settings: Settings) -> DataFrame:
-        lines = strict_reader(spark).text(list(paths))
-        return lines.select(F.make_valid_utf8("value").alias("line"))
+        return read_lines(spark, paths, self.unpack).select("line")
 
     def write(self, df: DataFrame, path: str, settings: Settings) -> None:
-        _write_lines(df, path, self, settings)
-
-
-@dataclass(frozen=True)
-class JoinedTextFormat(Format):
-    """Writes the result of ``Layout.sort_in_pieces`` as ``text`` would write the whole shards.
-
-    The whole cluster formats and compresses the pieces. All that is left to a shard's own task is
-    to copy their bytes, in order, into one file.
+        separator = settings.get(SEPARATOR, "\t") if self.separator is None else self.separator
+        fields = [F.col(name).cast("string") for name in df.columns if name != self.folder_by]
+        line = format_record(*fields, separator=separator).alias("_line")
+        records = df.where(F.coalesce(*fields).isNotNull())
+        if self.folder_by:
+            writer = shard_writer(records.select(line, self.folder_by)).partitionBy(self.folder_by)
+            writer.text(path, compression=settings.codec or "none")
+        else:
+            parts = HadoopFormat(
+                "line string, nothing void", output_class=_TEXT_OUTPUT, empty_files=self.empty_files
+            )
+            parts.write(records.select(line, F.lit(None)), path, settings)
+
+
+def read_lines(
+    spark: SparkSession, patterns: Sequence[str], unpack: Sequence[str] = CODEC_SUFFIXES
+) -> DataFrame:
+    """Each ``line`` of the listed files, with its file's ``path`` and the start of its ``split``.
+
+    Spark's own reader drops a leading U+FEFF, and has its own ideas of which files are hidden or
+    compressed. It reads the input paths for which that makes no difference, as is usual, and tasks
+    read the others. A split's lines lie in order in one partition either way.
     """
-
-    text: TextFormat
-
-    def write(self, df: DataFrame, path: str, settings: Settings) -> None:
-        spark = df.sparkSession
-        staged = write_stage(spark, lambda to: _write_lines(df, to, self.text, settings, [SHARD]))
-        pieces = spark.read.format("binaryFile").load(staged, recursiveFileLookup=True)
-
-        name = rf"(?s)/{SHARD}=([0-9]+)(.*)/part-([0-9]+)[^/]*?(\.txt[^/]*)\z"
-        shard, subfolder, number, suffix = (F.regexp_extract("path", name, n) for n in range(1, 5))
-        file = F.format_string("%s/part-%05d%s", subfolder, shard.cast("int"), suffix)
-        in_order = F.sort_array(F.collect_list(F.struct(number.cast("int"), "path")))["path"]
-        files = pieces.groupBy(file.alias("file")).agg(in_order.alias("pieces"))
-        folder = qualify(spark, path)
-
-        def join_pieces(rows: Iterator[tuple]) -> None:
-            for target, sources in rows:
-                concatenate(sources, folder + target)
-
-        write_in_tasks(files.repartition(shuffle_partitions(spark), "file"), folder, join_pieces)
-
-
-def _write_lines(
-    df: DataFrame, path: str, text: TextFormat, settings: Settings, outer: Sequence[str] = ()
-) -> None:
-    separator = settings.get(SEPARATOR, "\t") if text.separator is None else text.separator
-    folders = [*outer, text.folder_by] if text.folder_by else outer
-    fields = [F.col(name).cast("string") for name in df.columns if name not in folders]
-    line = format_record(*fields, separator=separator)
-    lines = df.where(F.coalesce(*fields).isNotNull()).select(line.alias("_line"), *folders)
-    shard_writer(lines).partitionBy(*folders).text(path, compression=settings.codec or "none")
+    paths = resolve(spark, patterns)
+    entries = list_entries(spark, paths)
+    misread = _misread_by_spark(entries, unpack)
+    split = F.col("_metadata.file_block_start")
+    parts = [
+        strict_reader(spark).text(some).select(source_file(), split, F.make_valid_utf8("value"))
+        for some in separate_scans([path for n, path in enumerate(paths) if n not in misread])
+    ]
+    if misread:
+        files = entries.where(entries.input.isin(misread) & entries.visible & (entries.length > 0))
+        lines = read_line_splits(materialize(files), unpack)
+        parts.append(lines.select(without_scheme("path"), "split", "line"))
+    return reduce(DataFrame.union, parts).toDF("path", "split", "line")
+
+
+def _misread_by_spark(entries: DataFrame, unpack: Sequence[str]) -> set[int]:
+    def differs(path: str, length: int | None, visible: bool) -> bool:
+        name = posixpath.basename(path)
+        if not visible:
+            return name.startswith("_") and ("=" in name or "metadata" in name)
+        if name.endswith("._COPYING_"):
+            return True
+        packed = name.endswith(tuple(unpack))
+        if length and packed != name.lower().endswith(CODEC_SUFFIXES):
+            return True
+        if not length or packed and not name.endswith(tuple(COMPRESSORS)):
+            return False
+        with open_file(path, unpack) as stream:
+            return stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+
+    def inspect(rows: Iterator[tuple], context: Context) -> Records:
+        found = set()
+        for number, *entry in rows:
+            if number not in found and differs(*entry):
+                found.add(number)
+                yield (number,)
+
+    inspected = run_callback(entries.hint("rebalance"), inspect, "input int")
+    return {row.input for row in inspected.collect()}

@@ -1,27 +1,32 @@
 """Small files read whole, one record each."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shardwise.functions.paths import source_file, uri_path
+from shardwise.functions.paths import without_scheme
+from shardwise.operators.callbacks import Context, Records, run_callback
 from shardwise.settings import Settings
 from shardwise.sources.formats import Format
-from shardwise.sources.task_files import scan_files
+from shardwise.sources.listing import list_files, reading_tasks
+from shardwise.sources.task_files import open_file
 
 
 class WholeFileFormat(Format):
     """Reads each file's ``path`` and its ``content``, neither decoded nor unpacked."""
 
     def read(self, spark: SparkSession, paths: Sequence[str], settings: Settings) -> DataFrame:
-        files = scan_files(spark, paths)
-        filled = files.select(source_file().alias("path"), "content")
-
-        # The scan skips empty files, but the listing that Spark made for it still has their names.
-        names = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
-        encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-        listing = DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
-        listed = listing.select(uri_path("value").alias("path"))
-        empty = listed.join(filled.select("path"), "path", "left_anti")
-        return filled.unionByName(empty.withColumn("content", F.lit(b"")))
+        files = list_files(spark, paths)
+        dealt = files.repartition(reading_tasks(files), "path")
+        return read_contents(dealt.withColumn("name", without_scheme("path")))
+
+
+def read_contents(files: DataFrame) -> DataFrame:
+    """For each listed file, where its row lies: its ``name`` as ``path``, and its ``content``."""
+
+    def read(rows: Iterator[tuple], context: Context) -> Records:
+        for name, path in rows:
+            with open_file(path, unpack=()) as stream:
+                yield name, stream.read()
+
+    return run_callback(files.select("name", "path"), read, "path string, content binary")
