@@ -50,9 +50,15 @@ def range_mod_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_source(spark: SparkSession, data_dir: str, slices: int = 10) -> DataFrame:
-    """A serial number ``x`` for each row of ``number_pairs``, with the slice that generated it."""
-    last = load_table(spark, data_dir, "number_pairs").count()
-    return with_shard(inclusive_range(spark, 1, last, slices))
+    """How many rows of ``number_pairs`` have each key ``x`` from 1 to their count, zeros included.
+
+    The range is generated on the executors, and ``shard`` is the slice of it that holds ``x``.
+    """
+    pairs = load_table(spark, data_dir, "number_pairs")
+    last = pairs.count()
+    counts = count_by(pairs.where(pairs.k.between(1, last)), pairs.k.alias("x"))
+    every_key = with_shard(inclusive_range(spark, 1, last, slices))
+    return every_key.join(counts, "x", "left").withColumn("cnt", F.zeroifnull("cnt"))
 
 
 def key_by_remainder(spark: SparkSession, data_dir: str, modulus: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each key's values reduced: summed, checksummed, or cut down to the largest."""
+"""Each key's values reduced: summed, checksummed, paged, or cut down to the largest."""
 
 import operator
 from collections import Counter
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.functions.numbers import exact_sum
-from shardwise.operators.aggregation import sum_by
+from shardwise.operators.aggregation import collect_pages, sum_by
 from shardwise.operators.callbacks import Context, Records
 from shardwise.operators.reducing import fold_by_key, reducer
 from shardwise.plans.job import Job
@@ -80,3 +80,9 @@ def key_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest distinct values of each key of ``text_pairs``, and how often they occur."""
     return LARGEST_VALUES_JOB.transform(load_table(spark, data_dir, "text_pairs"))
+
+
+def paged_values(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Each key's values of ``text_pairs``, ascending, in pages so that no row grows with a key."""
+    pages = collect_pages(load_table(spark, data_dir, "text_pairs"), ["k"], "v", page_size)
+    return pages.selectExpr("k", "page_no", "values AS page_values", "n_values")

@@ -96,6 +96,10 @@ def _raw_files():
         ("/in/b c", ".hidden", b"secret"),
         ("/in/b c", "two.gz", gzip.compress(b"one\r") + gzip.compress(b"\ntwo a,\x0b\x0c\n")),
         ("/in/b c", "empty.gz", b""),
+        ("/in/marked", "bom.txt", "\ufeffx y\n\ufeffx y".encode()),
+        ("/in/copying", "b.txt._COPYING_", b"visible"),
+        ("/in/equals", "_a=b", b"secret"),
+        *(("/in/" + "名" * 99, "字" * 99 + end, b"plain") for end in (".bz2", ".deflate", ".GZ")),
         ("/in/blank", "nothing.txt", None),
         ("/in/blank", "newline.txt", b"\n"),
     ]

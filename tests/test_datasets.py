@@ -36,6 +36,15 @@ def test_a_path_is_read_once_per_listing(spark, tmp_path, files):
     assert read_inputs(spark, paths, files).count() == 4
 
 
+@pytest.mark.parametrize(
+    "files", [TextFormat(), OffsetTextFormat(), WholeFileFormat(), SparkFormat("csv", "x string")]
+)
+def test_subfolders_are_read_whatever_their_names(spark, tmp_path, files):
+    names = ["top [1].txt", "day=1/x.txt", "plain/deeper/y.txt", "_hidden/z.txt"]
+    root = write_files(tmp_path, dict.fromkeys(names, "1\n"))
+    assert read_inputs(spark, [root, root, f"{root}/day=1", f"{root}/*"], files).count() == 10
+
+
 def test_no_input_or_a_missing_one_fails(spark, tmp_path):
     with pytest.raises(JobRefused, match="no input"):
         read_inputs(spark, [], TextFormat())

@@ -1,6 +1,9 @@
 """The ready-made jobs that read or write files. The mis-encoded text is made up for the tests."""
 
+import bz2
+import gzip
 import hashlib
+import zlib
 from collections import Counter
 from datetime import date, datetime
 from itertools import groupby
@@ -10,29 +13,32 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from shardwise import JobRefused, Settings, read_inputs
+from shardwise import JobRefused, Settings, TextFormat, read_inputs, write_output
 from shardwise.jobs.corpus.file_totals import FileTotalsMapper
 from shardwise.jobs.corpus.indexing import LEXICON_JOB, write_index
 from shardwise.jobs.counting.incremental import WeeklyWordCounts
 from shardwise.jobs.counting.legacy_text import FALLBACK_CHARSET, LEGACY_WORD_COUNT
+from shardwise.jobs.counting.spectrum import frequency_spectrum
 from shardwise.jobs.counting.word_count import (
     count_words,
     count_words_in_files,
     count_words_per_folder,
     read_counts,
+    sorted_counts_per_folder,
 )
 from shardwise.jobs.logs.parsing import store_requests
 from shardwise.jobs.pairs.exports import exported_sequence_files, write_daily_folders
 from shardwise.jobs.pairs.latest import LatestValues
 from shardwise.jobs.pairs.merging import merge_datasets, read_merged
 from shardwise.jobs.pairs.ordering import total_order_sort
-from shardwise.jobs.pairs.packing import pack_files, read_pack_manifest
+from shardwise.jobs.pairs.packing import pack_files, read_pack_manifest, recompress_files
 from shardwise.jobs.tallies.deliveries import merge_deliveries
 from shardwise.operators.mapping import map_records
 from shardwise.sources.tables import SCHEMAS, load_table, table_path
 from tests.support import (
     assert_same_rows,
     byte_hash,
+    largest_share,
     part_files,
     part_texts,
     query,
@@ -74,6 +80,27 @@ def test_each_folder_gets_its_own_sorted_file(spark, tmp_path):
     assert_same_rows(found, [("007", "a", 1), ("007", "b�", 2), ("é +", "z", 1)])
 
 
+def test_folders_of_one_name_stay_apart_and_are_sorted_by_many_tasks(spark, tmp_path, as_if_large):
+    root = write_files(tmp_path, {f"{n}/logs/day=1/f": f"w{n}" for n in range(12)})
+    counts = sorted_counts_per_folder(spark, [f"{root}/{n}/logs" for n in range(12)])
+    assert_same_rows(rows(counts), [(f"{n}/logs", f"w{n}", 1) for n in range(12)])
+    assert largest_share(counts) < 0.5
+
+
+def test_a_leading_byte_order_mark_survives_inputs_intermediates_and_outputs(spark, tmp_path):
+    # The mark sorts before the emoji, so it also starts every file that is written.
+    folder = write_files(tmp_path / "in", {"text": "\ufeffx 😀\n\ufeffx 😀\n"})
+    expected = [("\ufeffx", 2), ("😀", 2)]
+    for shards in (1, 4):
+        counts = read_counts(spark, count_words_in_files(spark, folder, shards=shards))
+        assert sorted(rows(counts.select("word", "cnt"))) == expected
+    count_words_per_folder(spark, [folder], f"{tmp_path}/each")
+    assert rows(read_counts(spark, f"{tmp_path}/each", "folder").select("word", "cnt")) == expected
+    assert rows(frequency_spectrum(spark, folder, f"{tmp_path}/chain")) == [(2, 2, "\ufeffx")]
+    write_output(spark.sql("SELECT '\ufeffk' AS k, 1 AS v"), f"{tmp_path}/pairs", TextFormat())
+    assert rows(read_inputs(spark, f"{tmp_path}/pairs", TextFormat())) == [("\ufeffk\t1",)]
+
+
 @pytest.mark.parametrize(("charset", "decoded"), [("windows-1252", "café"), ("koi8-r", "cafИ")])
 def test_legacy_lines_are_decoded_as_the_settings_say(spark, tmp_path, charset, decoded):
     folder = write_files(tmp_path / "in", {"text": "é\r".encode() + b"caf\xe9 x\r\nx"})
@@ -149,12 +176,24 @@ def test_each_day_gets_its_own_folder_of_unchanged_records(spark, tmp_path):
 def test_packing_keeps_every_byte_in_few_files(spark, tmp_path):
     files = {f"file-{size}": bytes(range(size)) for size in range(40)}
     folder = write_files(tmp_path / "in", {**files, "_hidden": b"x"})
-    pack_files(spark, [folder], f"{tmp_path}/out", lambda p: F.substring_index(p, "/", -1), 400)
+    name = F.substring_index("name", "/", -1)
+    pack_files(spark, [folder], f"{tmp_path}/out", lambda df: df.withColumn("name", name), 400)
     assert len(part_files(tmp_path / "out")) == 2
     expected = [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()]
     assert_same_rows(rows(read_pack_manifest(spark, f"{tmp_path}/out")), expected)
 
 
+@pytest.mark.parametrize(("suffix", "unpack"), [(".deflate", zlib.decompress), (".bz2", bz2.decompress)])
+def test_recompressing_keeps_every_byte_and_every_file(spark, tmp_path, suffix, unpack):
+    files = {"a": b"\xff\r", "sub/empty": b"", "a.gz": gzip.compress(b"zipped"), "_hidden": b"x"}
+    recompress_files(spark, [write_files(tmp_path / "in", files)], f"{tmp_path}/out", suffix)
+    written = {
+        str(file.relative_to(tmp_path / "out").with_suffix("")): unpack(file.read_bytes())
+        for file in (tmp_path / "out").rglob(f"*{suffix}")
+    }
+    assert written == {"in/a": b"\xff\r", "in/sub/empty": b"", "in/a.gz": b"zipped"}
+
+
 def test_merged_deliveries_are_written_and_bad_lines_quarantined(spark, tmp_path):
     sound = [(1, "old", 0, 1, 0, "a,,2"), (2, "old", 0, 1, 0, "a,,3"), (1, "new", 0, 1, 0, "b,1")]
     bad = (1, "old", 0, 1, 5, "a,")

@@ -1,9 +1,11 @@
 """Reading and writing files. The damaged and mis-encoded contents are made up for the tests."""
 
+import bz2
 import gzip
 import json
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
@@ -25,7 +27,15 @@ from shardwise import (
 from shardwise.filesystem import is_complete
 from shardwise.settings import COMPRESS, COMPRESSION_CODEC, GZIP_CODEC, SEPARATOR
 from shardwise.sources.shards import read_each_shard, read_text_shards
-from tests.support import assert_same_rows, part_files, part_texts, rows, session_conf, write_files
+from tests.support import (
+    assert_same_rows,
+    part_files,
+    part_texts,
+    plan_of,
+    rows,
+    session_conf,
+    write_files,
+)
 
 MAPREDUCE = "org.apache.hadoop.mapreduce.lib"
 TEXT_READERS = [TextFormat(), OffsetTextFormat()]
@@ -55,6 +65,40 @@ def test_damaged_gzip_fails_even_in_a_forgiving_session(spark, tmp_path, text_fo
             read_inputs(spark, folder, text_format).collect()
 
 
+@pytest.mark.parametrize("text_format", [TextFormat(unpack=[".gz"]), OffsetTextFormat()])
+def test_names_and_first_bytes_mean_no_more_than_is_promised(spark, tmp_path, text_format):
+    plain = ["b.txt._COPYING_", "notes.bz2", "notes.deflate", "notes.GZ", "字" * 80]
+    files = {
+        **{name: name for name in plain},
+        **dict.fromkeys(["_a=b", "_a=b/inner", "_metadata"], "hidden"),
+        "marked": "\ufeffx\n\ufeffy",
+        "marked.gz": gzip.compress("\ufeffz".encode()),
+    }
+    folders = [write_files(tmp_path / str(n), dict([file])) for n, file in enumerate(files.items())]
+    lines = rows(read_inputs(spark, folders, text_format).select("line"))
+    assert_same_rows(lines, [(line,) for line in [*plain, "\ufeffx", "\ufeffy", "\ufeffz"]])
+
+
+def test_ordinary_text_is_scanned_without_python(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": "x", "b.bz2": bz2.compress(b"y"), "_SUCCESS": ""})
+    lines = read_inputs(spark, folder, TextFormat())
+    assert sorted(rows(lines)) == [("x",), ("y",)] and "Arrow" not in plan_of(lines)
+
+
+@pytest.mark.parametrize(("suffix", "pack"), [(".deflate", zlib.compress), (".bz2", bz2.compress)])
+def test_offsets_under_the_codecs_that_are_enabled(spark, tmp_path, suffix, pack):
+    content, enabled = pack(b"a" * (3 << 20) + b"\r") + pack(b"\nb"), OffsetTextFormat(9, [suffix])
+    lines = read_inputs(spark, write_files(tmp_path / "whole", {f"f{suffix}": content}), enabled)
+    assert rows(lines.selectExpr("byte_offset", "length(line)")) == [(0, 3 << 20), (2 + (3 << 20), 1)]
+    with pytest.raises(Exception, match="EOFError"):
+        read_inputs(spark, write_files(tmp_path / "cut", {f"f{suffix}": content[:-3]}), enabled).count()
+
+
+def test_an_empty_first_shard_leaves_no_file(spark, tmp_path):
+    write_output(Layout(3).place(spark.range(2, 3), ["id"]), f"{tmp_path}/out", SparkFormat("parquet"))
+    assert [file.name[:10] for file in part_files(tmp_path / "out")] == ["part-00002"]
+
+
 @pytest.mark.parametrize("split_bytes", [1, 2, 7, 1 << 20])
 def test_each_line_appears_once_however_a_file_is_split(spark, tmp_path, split_bytes):
     pieces = [b"\r", b"\n", b"\r\n", b"a", b"long stretch of text", "é".encode(), b"\xff"]
@@ -92,13 +136,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     text = "".join(f"{number}\n" for number in range(1, 501))
     folder = write_files(tmp_path, {"part-r-00003": text, "part-00012-x.txt": "1\n"})
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        found = rows(read_text_shards(spark, folder))
+        numbered = read_text_shards(spark, folder)
+    found = rows(numbered)
+    assert "Exchange hashpartitioning" not in plan_of(numbered)
     assert_same_rows(found, [(str(number), 3, number) for number in range(1, 501)] + [("1", 12, 1)])
 
 
 def test_whole_files_keep_every_byte_and_every_empty_file(spark, tmp_path):
-    files = {"a +%.gz": b"\x00\xff", "empty +%é": b"", "same": b"\x00\xff"}
-    folder = write_files(tmp_path, {**files, "_hidden": b"", ".hidden": b"x"})
+    files = {"a +%.gz": b"\x00\xff", "empty +%é": b"", "same._COPYING_": b"\x00\xff"}
+    folder = write_files(tmp_path, {**files, "_hidden": b"", "_a=b": b"x", ".hidden": b"x"})
     expected = [(f"{folder}/{name}", content) for name, content in files.items()]
     assert_same_rows(rows(read_inputs(spark, folder, WholeFileFormat())), expected)
 

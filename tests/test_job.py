@@ -1,43 +1,48 @@
 """Whole jobs, chains of them, and jobs described by settings."""
 
+import bz2
 import gzip
 import os
+import zlib
 from dataclasses import replace
 
 import pytest
 
 from shardwise import (
+    Count,
+    Counted,
+    Counters,
+    Input,
     Job,
     JobRefused,
-    Layout,
     Settings,
+    SparkFormat,
     TextFormat,
     mapper,
-    range_partitioner,
     reducer,
     run_chain,
 )
 from shardwise.filesystem import is_complete
 from shardwise.functions.text import split_words
+from shardwise.jobs.corpus.indexing import LEXICON_JOB
 from shardwise.jobs.counting.spectrum import frequency_spectrum, spectrum_steps
 from shardwise.jobs.counting.word_count import count_records, emit_words, word_count_job
+from shardwise.jobs.pairs.accounting import ACCOUNTED_SUMS
 from shardwise.jobs.pairs.configured import run_described_sums
 from shardwise.jobs.pairs.totals import TOTALS_JOB
 from shardwise.plans.descriptions import read_descriptions
-from shardwise.settings import INPUT_DIR, OUTPUT_DIR, REDUCE_TASKS, SEPARATOR, SORT_DISABLE
-from shardwise.sources.tables import load_table
-from tests.support import (
-    assert_same_rows,
-    largest_share,
-    part_files,
-    part_texts,
-    plan_of,
-    rows,
-    session_conf,
-    write_files,
+from shardwise.settings import (
+    COMPRESS,
+    COMPRESSION_CODEC,
+    INPUT_DIR,
+    OUTPUT_DIR,
+    QUARANTINE_DIR,
+    REDUCE_TASKS,
+    SEPARATOR,
+    SORT_DISABLE,
 )
-
-GZIP = {"mapred.output.compress": "true", "mapred.output.compression.codec": "gzip"}
+from shardwise.sources.tables import load_table
+from tests.support import assert_same_rows, part_files, part_texts, plan_of, rows, write_files
 
 
 @pytest.fixture
@@ -61,43 +66,106 @@ def test_native_and_python_stages_write_the_same_files(
         key_order=lambda word: word.desc(),
     )
     job.run(spark, inputs, f"{tmp_path}/out")
-    assert [file.name[:10] for file in part_files(tmp_path / "out")] == ["part-00000", "part-00003"]
+    assert [file.name for file in part_files(tmp_path / "out")] == ["part-r-00000", "part-r-00003"]
     assert part_texts(tmp_path / "out") == ["the\t3\na\t1\n", "é\t2\nhello,world\t1\n"]
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("codec", "suffix", "unpack", "count"),
     [
-        Job(["k"], reducer=count_records, shards=1),
-        Job(["k"], reducer=count_records, shards=3, key_order=lambda key: key.desc()),
-        Job(["k"], shards=2, partitioner=range_partitioner(["5"]), value_order=["id"]),
-        Job(["k"], shards=2, value_order=["id"], settings=GZIP),
-        Job(["odd", "k", "id"], shards=1, output_format=TextFormat(folder_by="odd")),
+        (None, ".deflate", zlib.decompress, 3),
+        (None, ".deflate", zlib.decompress, 300_000),
+        ("gzip", ".gz", gzip.decompress, 3),
+        ("bzip2", ".bz2", bz2.decompress, 3),
     ],
 )
-def test_shards_sorted_in_pieces_equal_those_sorted_whole(spark, tmp_path, as_if_large, job):
-    def contents(folder):
-        return {
-            (file.parent.relative_to(folder), file.name[:10]): (
-                gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes()
-            )
-            for file in folder.rglob("part-*")
-        }
-
-    df = spark.range(3000).selectExpr("string(id % 3 * id) AS k", "id", "'é ' || id % 2 AS odd")
-    job.write(df, f"{tmp_path}/whole")
-    with session_conf(spark, {"spark.sql.shuffle.partitions": "24"}):
-        replace(job, large_input_bytes=0).write(df, f"{tmp_path}/joined")
-    # Spark's writer leaves a part 0 even for an empty shard; joining leaves no empty file.
-    filled = {name: text for name, text in contents(tmp_path / "whole").items() if text}
-    assert contents(tmp_path / "joined") == filled != {}
-    assert all(file.name[10] == "." for file in (tmp_path / "joined").rglob("part-*"))
-    assert is_complete(spark, f"{tmp_path}/joined")
-
-
-def test_sorting_in_pieces_spreads_one_shard_and_its_hot_key(spark, as_if_large):
-    df = spark.range(3000).selectExpr("id % 2 * id AS k", "id")
-    assert largest_share(Layout(1).sort_in_pieces(df, ["k"])) < 0.2
+def test_a_shard_is_one_stream_under_one_name_at_any_size(
+    spark, tmp_path, as_if_large, codec, suffix, unpack, count
+):
+    job = Job(["k"], shards=2, settings={COMPRESS: "true", COMPRESSION_CODEC: codec})
+    job.write(spark.range(1, 2 * count, 2).toDF("k"), f"{tmp_path}/out")
+    [file] = part_files(tmp_path / "out")
+    assert file.name == f"part-r-00001{suffix}" and is_complete(spark, f"{tmp_path}/out")
+    assert unpack(file.read_bytes()).decode() == "".join(f"{k}\n" for k in range(1, 2 * count, 2))
+
+
+@pytest.mark.parametrize(("condition", "texts"), [("id = 1", ["", "1\n", ""]), ("false", [""] * 3)])
+def test_empty_shards_get_files_on_request(spark, tmp_path, condition, texts):
+    job = Job(["id"], shards=3, output_format=TextFormat(empty_files=True))
+    job.write(spark.range(5).where(condition), f"{tmp_path}/out")
+    assert part_texts(tmp_path / "out") == texts
+
+
+def test_stages_made_of_expressions_count_what_they_drop_too(spark):
+    pairs = [("a", "x", 2), ("a", "x", -2), ("a", None, None), ("b", "y", None), ("b", "y", 5)]
+    df = spark.createDataFrame(pairs, "input_path string, k string, v bigint")
+    counters = Counters(spark)
+    assert rows(ACCOUNTED_SUMS.transform(df, counters)) == [("y", 5)]
+    assert rows(ACCOUNTED_SUMS.transform(df)) == [("y", 5)]
+    assert sorted(rows(counters.totals())) == [
+        ("map:a", "emitted", 2),
+        ("map:a", "no_key", 1),
+        ("map:a", "read", 3),
+        ("map:b", "emitted", 1),
+        ("map:b", "no_value", 1),
+        ("map:b", "read", 2),
+        ("reduce", "dropped", 1),
+        ("reduce", "keys", 2),
+        ("reduce", "values", 3),
+        ("reduce", "written", 1),
+    ]
+
+
+def test_counts_and_records_come_from_one_execution(spark):
+    def at_random(records, settings):
+        drawn = records.selectExpr("id", "reflect('java.lang.Math', 'random') < '0.5' AS heads")
+        return Counted(drawn, [Count("coin", "heads", drawn.heads.cast("int"))], ["id"], drawn.heads)
+
+    counters = Counters(spark)
+    kept = Job(["id"], at_random).transform(spark.range(100_000), counters)
+    assert rows(counters.totals()) == [("coin", "heads", kept.count())]
+    assert "_increments" not in plan_of(counters.totals())
+
+
+def test_counts_that_nobody_asked_for_are_not_kept(spark):
+    @mapper("held int")
+    def count_each_id(record, context):
+        context.count("ids", str(record.id))
+        yield (len(context.take_counts()),)
+
+    assert rows(Job(["held"], count_each_id).transform(spark.range(2))) == [(0,), (0,)]
+
+
+def test_failing_records_are_set_aside_unchanged_only_on_request(spark, tmp_path):
+    @mapper("k int")
+    def inverses(record, context):
+        while record.numbers:
+            yield (12 // record.numbers.pop(),)
+
+    df = spark.createDataFrame([([3, 4],), ([0, 6],), ([],)], "numbers array<int>")
+    job = Job(["k"], inverses, shards=1)
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        job.transform(df).collect()
+    assert rows(job.configured({QUARANTINE_DIR: f"{tmp_path}/bad"}).transform(df)) == [(3,), (4,)]
+    [(record, error)] = rows(spark.read.parquet(f"{tmp_path}/bad"))
+    assert record == {"numbers": [0, 6]} and error.startswith("ZeroDivisionError")
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_one_reducer_meets_the_values_of_inputs_of_different_formats(spark, tmp_path, inputs, order):
+    @reducer("word string, met string")
+    def meet(word, values, context):
+        yield word, " ".join(sorted(f"{name}:{price}" for name, price in values))
+
+    prices = write_files(tmp_path / "prices", {"list.csv": "é,7\nz,8\n"})
+    mixed = [
+        Input("text", inputs[0], TextFormat(), emit_words),
+        Input("list", prices, SparkFormat("csv", "word string, price int")),
+    ]
+    Job(["word"], reducer=meet, shards=1).run_joined(spark, mixed[::order], f"{tmp_path}/out")
+    assert part_texts(tmp_path / "out") == [
+        "the\ttext:None text:None\nz\tlist:8\né\tlist:7 text:None\n"
+    ]
 
 
 def test_settings_can_describe_the_whole_run(spark, tmp_path, inputs):
@@ -123,10 +191,10 @@ def test_keys_must_be_a_list_of_columns(keys):
         Job(keys)
 
 
-def test_a_native_job_aggregates_before_it_shuffles(spark):
-    lines = spark.createDataFrame([("a b",)], "line string")
-    plan = plan_of(word_count_job(shards=2).transform(lines))
-    assert "partial_count" in plan.rpartition("Exchange")[2]
+@pytest.mark.parametrize("job", [word_count_job(shards=2), LEXICON_JOB])
+def test_a_native_job_aggregates_before_it_shuffles(spark, job):
+    plan = plan_of(job.transform(spark.createDataFrame([(1, "a b")], "file_id bigint, line string")))
+    assert "functions=[partial_" in plan.rpartition("Exchange")[2]
     assert "Arrow" not in plan
 
 
@@ -146,10 +214,11 @@ def test_a_stage_that_departs_from_its_declared_types_is_refused(spark, tmp_path
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("text", ["0", "10000", "-1", "+1", " 1", "1\n", "1.0", "four", "٣"])
+@pytest.mark.parametrize("text", ["0", "2147483648", "-1", "+1", " 1", "1\n", "1.0", "four", "٣"])
 def test_a_shard_count_is_plain_digits_within_bounds(text):
-    with pytest.raises(JobRefused, match="1 to 9999"):
+    with pytest.raises(JobRefused, match="1 to 2147483647"):
         assert Settings({REDUCE_TASKS: text}).shards
+    assert Settings({REDUCE_TASKS: "0100000"}).shards == 100_000
 
 
 def test_a_restarted_chain_reuses_complete_output_and_replaces_partial(spark, tmp_path, inputs):

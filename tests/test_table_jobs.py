@@ -1,26 +1,50 @@
 """Every ready-made job that SQL can state is held to that SQL."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from shardwise import HadoopFormat
 from shardwise.cli import table_jobs
 from tests.support import assert_matches_sql, plan_of, sql_file
 
 STATED_JOBS = {name: job for name, job in table_jobs().items() if sql_file(job).exists()}
+# Jobs with a stage in Python, or whose tasks list or read files.
 PYTHON_JOBS = {
+    "exported_text_lines",
     "file_totals",
     "key_checksums",
     "largest_values",
+    "measurement_profile",
+    "published_part_files",
     "shard_running_counts",
     "url_parameters",
+    "word_count_counters",
+    "word_count_sharded",
 }
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Grows by the plan of everything that a job writes or stores on its way to the result."""
+    plans, writer, write_pairs = [], DataFrame.write.fget, HadoopFormat.write
+
+    def recorded(df):
+        plans.append(plan_of(df))
+        return df
+
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: writer(recorded(df))))
+    monkeypatch.setattr(
+        HadoopFormat, "write", lambda files, df, *rest: write_pairs(files, recorded(df), *rest)
+    )
+    return plans
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
+def test_job_matches_its_sql(spark, data_dir, written_plans, name):
     job = STATED_JOBS[name]
     result = job(spark, data_dir)
     assert_matches_sql(result, data_dir, sql_file(job).read_text("utf-8"))
 
-    plan = plan_of(result)
-    assert not any(node in plan for node in ("CartesianProduct", "NestedLoop", "EvalPython"))
-    assert name in PYTHON_JOBS or "MapInArrow" not in plan
+    plans = "".join([*written_plans, plan_of(result)])
+    assert not any(node in plans for node in ("CartesianProduct", "NestedLoop", "EvalPython"))
+    assert name in PYTHON_JOBS or "MapInArrow" not in plans
