@@ -16,7 +16,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Ngrams(NamedTuple):
-    """The n-grams of some texts: the distinct ones, their sequence, and each text's bounds in it."""
+    """The distinct n-grams of some texts, their sequence, and each text's bounds in it."""
 
     distinct: np.ndarray
     indices: np.ndarray

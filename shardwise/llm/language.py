@@ -98,7 +98,7 @@ def fit_languages(
     max_ngrams: int = MAX_NGRAMS,
     false_rejection_rate: float = FALSE_REJECTION_RATE,
 ) -> LanguageIdentifier:
-    """Learn from the ``text`` and ``lang`` of those rows of ``docs`` that have a label and a letter.
+    """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
 
     The result depends on the rows alone, not on their order or partitions. Copies count once in
     the models. Without any such row, no language is learned.

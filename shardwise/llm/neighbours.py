@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardwise.jobs.learning.passes import cached
-from shardwise.llm.batches import lists, map_batches, offsets_of, ranges, run_offsets
+from shardwise.llm.batches import lists, map_batches, ranges, run_offsets
 from shardwise.llm.expressions import let
 from shardwise.llm.packing import PACKED, map_buckets, pack, records_of
 from shardwise.operators.joins import lookup

@@ -27,7 +27,7 @@ _HEX = "(?<![0-9a-f])[0-9a-f]{24,}+"
 # The tokens that take the randomness tests, with any base64 padding.
 _CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def find_secrets(text: Column, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> Column:

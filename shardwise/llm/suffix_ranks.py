@@ -130,7 +130,9 @@ def _pairs(offset: int, ranks: DataFrame, send: Callable) -> DataFrame:
     return map_buckets(ranks, RANKED, key, PACKED)
 
 
-def _sample_sort(source: DataFrame, unit: str, keys: Keys, dtype: np.dtype, count: int) -> DataFrame:
+def _sample_sort(
+    source: DataFrame, unit: str, keys: Keys, dtype: np.dtype, count: int
+) -> DataFrame:
     """Rank the ``count`` or so suffixes that ``keys`` makes of ``source``, but for unique ones."""
     spark = source.sparkSession
     buckets = bucket_count(spark, count)

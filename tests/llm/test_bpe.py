@@ -15,7 +15,8 @@ from shardwise.llm.tables import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_ids
 from tests.support import assert_same_rows, rows
 
-FRAGMENTS = ["a", "aa", " ", "  ", "\n", "'", "s", "ll", "é", "😀", "汉", "0", "=", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"a \n'sé😀汉0=", "aa", "  ", "ll", "<|endoftext|>", "<|"]
+RUNS = st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 90, 401]))
 
 
 @pytest.fixture(scope="module")
@@ -47,10 +48,7 @@ def test_ids_and_round_trip(spark, bpe, library, leaf_chars):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
-@given(
-    st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 90, 401])), min_size=1),
-    st.integers(40, 900),
-)
+@given(st.lists(RUNS, min_size=1), st.integers(40, 900))
 def test_joins_are_exact_wherever_they_fall(library, vocabulary, runs, leaf_chars):
     text = "".join(fragment * times for fragment, times in runs)
     leaves = [np.array(library.encode(leaf).ids) for leaf in _leaves(text, leaf_chars)]
@@ -60,7 +58,7 @@ def test_joins_are_exact_wherever_they_fall(library, vocabulary, runs, leaf_char
 def test_every_character_is_classed_as_the_library_does(spark, bpe, library):
     points = [*range(0xD800), *range(0xE000, 0x33500)]
     # Only after a letter or a digit does an apostrophe begin a word of its own.
-    texts = ["".join(f"{chr(p)}'s" for p in points[i : i + 500]) for i in range(0, len(points), 500)]
+    texts = ["".join(f"{chr(point)}'s" for point in some) for some in np.array_split(points, 400)]
     expected = [(number, library.encode(text).ids) for number, text in enumerate(texts)]
     assert sorted(rows(bpe.encode(documents(spark, enumerate(texts))))) == expected
 

@@ -1,4 +1,4 @@
-"""The template compiler, and conversations that are rendered and read back. All turns are made up."""
+"""The template compiler, and conversations rendered and read back. All turns are made up."""
 
 from hashlib import sha256
 

@@ -40,7 +40,7 @@ def direct_signature(text, family):
 
 def likeness_to(spark, original, others, family=OrderMinHash()):
     wanted = family.signature(F.lit(original))
-    return column_values(spark, others, lambda text: family.likeness(family.signature(text), wanted))
+    return column_values(spark, others, lambda x: family.likeness(family.signature(x), wanted))
 
 
 @pytest.mark.parametrize("family", [OrderMinHash(), OrderMinHash(4, 3, 7, CHARACTERS)])

@@ -46,7 +46,8 @@ def assert_follows_default_recipe(plan):
         cut[row.source] += bool(row.size and row.taken % row.size)
     targets = direct_targets(sizes)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5 and cut[row.source] <= 1
 
 
@@ -77,7 +78,7 @@ def test_the_mix_holds_the_planned_words(spark, plan):
 
 
 def test_named_weights_and_a_cut_deep_in_a_very_long_text(spark):
-    table = [(1, "w " * 299_990, None, None), (2, "a b c d e", None, "few"), (3, "x " * 5, None, "?")]
+    table = [(1, "w " * 299_990), (2, "a b c d e", None, "few"), (3, "x " * 5, None, "")]
     recipe = Recipe({None: 1, "few": 9}, total_ratio=0.5, max_epochs=2.5)
     mixed = mix_documents(documents(spark, table), recipe).collect()
     assert sorted((x.doc_id, size(x.text)) for x in mixed) == [(1, 149_988), (2, 2), (2, 5), (2, 5)]

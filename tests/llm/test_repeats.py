@@ -32,7 +32,7 @@ def test_copies_passages_and_periodic_texts(spark):
         *ODD_TEXTS,
         *(edited(text, edits, edits) for edits in (0, 0, 1, 5, 30)),
         *(f"{prose(n % 9, n)} {passage} {prose(n % 7, -n)}" for n in range(10, 150)),
-        *(f"{mark}{line[:width]}{mark}" for mark, width in zip("123456", (99, 99, 100, 100, 101, 101))),
+        *(f"{mark}{line[: 99 + mark // 2]}{mark}" for mark in range(6)),
         line[100:160],
         line[160:],
         line[100:],

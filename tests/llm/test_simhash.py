@@ -136,5 +136,6 @@ def test_allocation_is_optimal():
 
 def test_correlated_bits_share_a_partition_and_partitions_widen_with_the_data():
     correlations = np.equal.outer(np.arange(64) % 4, np.arange(64) % 4) * -0.7
-    assert sorted(map(sorted, group_bits(correlations, 4))) == [[*range(i, 64, 4)] for i in range(4)]
+    groups = sorted(map(sorted, group_bits(correlations, 4)))
+    assert groups == [list(range(first, 64, 4)) for first in range(4)]
     assert [choose_partition_count(10**power, 4) for power in (3, 8, 11)] == [5, 3, 2]

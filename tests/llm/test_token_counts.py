@@ -22,7 +22,7 @@ def library():
 @pytest.mark.parametrize("table_entries", [0, 7, 100_000])
 def test_counts_do_not_depend_on_the_table(spark, library, table_entries):
     rng = random.Random(0)
-    fragments = [library.id_to_piece(n) for n in range(len(library))] + [" ", "\n", "\r", "▁"] * 3000
+    fragments = [library.id_to_piece(n) for n in range(len(library))] + [*" \n\r▁"] * 3000
     jumbles = ["".join(rng.choices(fragments, k=200)) for _ in range(100)]
     table = with_odd_ids([*ODD_TEXTS, *jumbles, " " * 999, "a" * 70_000, prose(100_000)])
     docs = documents(spark, table)
