@@ -1,6 +1,5 @@
 """Word count: from text to sorted files of unquoted ``word,count`` lines."""
 
-import posixpath
 import re
 from collections.abc import Sequence
 
@@ -91,7 +90,7 @@ def sorted_counts_per_folder(
     if not paths or len(separate_scans(paths)) > 1:
         raise JobRefused("there must be input folders, and none may lie within another")
     parent = common_parent(paths).rstrip("/")
-    names = "|".join(re.escape(posixpath.relpath(plain_path(path), parent or "/")) for path in paths)
+    names = "|".join(re.escape(plain_path(path).removeprefix(f"{parent}/")) for path in paths)
     folder = F.regexp_extract("path", rf"^{re.escape(parent)}/({names})(/|\z)", 1)
     lines = read_lines(spark, folders, unpack).withColumn("folder", folder)
     counts = count_words(lines, by=["folder"])

@@ -17,7 +17,7 @@ from shardwise.workspace import RollingTable
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
-    """Each ``node`` of ``links`` that is connected to smaller ones, with the ``smallest`` of them."""
+    """Each ``node`` that is connected to smaller ones, with the ``smallest`` of them."""
     return _contract_to_stars(undirected_edges(links)).selectExpr("high AS node", "low AS smallest")
 
 

@@ -68,9 +68,9 @@ def topic_model(spark: SparkSession, data_dir: str, topics: int = 6) -> DataFram
 class _Matrix:
     """The file-by-word matrix, with three positive weights for every count.
 
-    ``weight`` is the count times how much its word can tell. ``fit_weight`` levels off smoothly with
-    the length of the file, or one archive would decide all the topics. ``scaled`` is that over the
-    regularised square roots of its row and column sums.
+    ``weight`` is the count times how much its word can tell. ``fit_weight`` levels off smoothly
+    with the length of the file, or one archive would decide all the topics. ``scaled`` is that over
+    the regularised square roots of its row and column sums.
     """
 
     def __init__(self, counts: DataFrame, n_files: int):

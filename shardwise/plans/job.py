@@ -162,7 +162,8 @@ class Job:
         settings = Settings(self.settings)
         combine = Combine(self.keys, self.combiner) if self.combiner else None
         if not isinstance(self.mapper, Mapper):
-            mapped = records_of(self.mapper(records, settings) if self.mapper else records, counters)
+            stage = self.mapper(records, settings) if self.mapper else records
+            mapped = records_of(stage, counters)
         elif QUARANTINE_DIR in settings:
             check_output(records.sparkSession, settings[QUARANTINE_DIR], (), overwrite=False)
             mapped, failed = map_or_skip(records, self.mapper, settings=settings, counters=counters)
@@ -176,7 +177,7 @@ class Job:
         return combine_records(mapped, combine, settings=settings, counters=counters)
 
     def _reduce(self, mapped: DataFrame, counters: Counters | None) -> DataFrame:
-        """A reducer of expressions aggregates on the whole cluster, and only its result is placed."""
+        """A reducer of expressions aggregates on the whole cluster; only its result is placed."""
         settings, layout = Settings(self.settings), self._layout()
         reduced = mapped = _conforming(mapped, self.mapped_schema)
         if isinstance(self.reducer, Reducer):

@@ -72,9 +72,8 @@ PARQUET = SparkFormat("parquet")
 
 def strict_reader(spark: SparkSession) -> DataFrameReader:
     """A reader that enters all subfolders and fails on anything malformed, damaged or vanished."""
-    return spark.read.options(
-        recursiveFileLookup=True, mode="FAILFAST", ignoreCorruptFiles=False, ignoreMissingFiles=False
-    )
+    strict = {"mode": "FAILFAST", "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+    return spark.read.options(recursiveFileLookup=True, **strict)
 
 
 def separate_scans(paths: Sequence[str]) -> list[list[str]]:

@@ -183,12 +183,12 @@ def test_packing_keeps_every_byte_in_few_files(spark, tmp_path):
     assert_same_rows(rows(read_pack_manifest(spark, f"{tmp_path}/out")), expected)
 
 
-@pytest.mark.parametrize(("suffix", "unpack"), [(".deflate", zlib.decompress), (".bz2", bz2.decompress)])
-def test_recompressing_keeps_every_byte_and_every_file(spark, tmp_path, suffix, unpack):
+@pytest.mark.parametrize(("suffix", "codec"), [(".deflate", zlib), (".bz2", bz2)])
+def test_recompressing_keeps_every_byte_and_every_file(spark, tmp_path, suffix, codec):
     files = {"a": b"\xff\r", "sub/empty": b"", "a.gz": gzip.compress(b"zipped"), "_hidden": b"x"}
     recompress_files(spark, [write_files(tmp_path / "in", files)], f"{tmp_path}/out", suffix)
     written = {
-        str(file.relative_to(tmp_path / "out").with_suffix("")): unpack(file.read_bytes())
+        str(file.relative_to(tmp_path / "out").with_suffix("")): codec.decompress(file.read_bytes())
         for file in (tmp_path / "out").rglob(f"*{suffix}")
     }
     assert written == {"in/a": b"\xff\r", "in/sub/empty": b"", "in/a.gz": b"zipped"}

@@ -87,15 +87,18 @@ def test_ordinary_text_is_scanned_without_python(spark, tmp_path):
 
 @pytest.mark.parametrize(("suffix", "pack"), [(".deflate", zlib.compress), (".bz2", bz2.compress)])
 def test_offsets_under_the_codecs_that_are_enabled(spark, tmp_path, suffix, pack):
-    content, enabled = pack(b"a" * (3 << 20) + b"\r") + pack(b"\nb"), OffsetTextFormat(9, [suffix])
-    lines = read_inputs(spark, write_files(tmp_path / "whole", {f"f{suffix}": content}), enabled)
-    assert rows(lines.selectExpr("byte_offset", "length(line)")) == [(0, 3 << 20), (2 + (3 << 20), 1)]
+    size, enabled = 3 << 20, OffsetTextFormat(split_bytes=9, unpack=[suffix])
+    content = pack(b"a" * size + b"\r") + pack(b"\nb")
+    folder = write_files(tmp_path, {f"whole{suffix}": content, f"cut{suffix}": content[:-3]})
+    lines = read_inputs(spark, f"{folder}/whole{suffix}", enabled)
+    assert rows(lines.selectExpr("byte_offset", "length(line)")) == [(0, size), (size + 2, 1)]
     with pytest.raises(Exception, match="EOFError"):
-        read_inputs(spark, write_files(tmp_path / "cut", {f"f{suffix}": content[:-3]}), enabled).count()
+        read_inputs(spark, f"{folder}/cut{suffix}", enabled).count()
 
 
 def test_an_empty_first_shard_leaves_no_file(spark, tmp_path):
-    write_output(Layout(3).place(spark.range(2, 3), ["id"]), f"{tmp_path}/out", SparkFormat("parquet"))
+    placed = Layout(3).place(spark.range(2, 3), ["id"])
+    write_output(placed, f"{tmp_path}/out", SparkFormat("parquet"))
     assert [file.name[:10] for file in part_files(tmp_path / "out")] == ["part-00002"]
 
 

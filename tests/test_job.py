@@ -119,7 +119,8 @@ def test_stages_made_of_expressions_count_what_they_drop_too(spark):
 def test_counts_and_records_come_from_one_execution(spark):
     def at_random(records, settings):
         drawn = records.selectExpr("id", "reflect('java.lang.Math', 'random') < '0.5' AS heads")
-        return Counted(drawn, [Count("coin", "heads", drawn.heads.cast("int"))], ["id"], drawn.heads)
+        heads = Count("coin", "heads", drawn.heads.cast("int"))
+        return Counted(drawn, [heads], ["id"], drawn.heads)
 
     counters = Counters(spark)
     kept = Job(["id"], at_random).transform(spark.range(100_000), counters)
@@ -152,7 +153,7 @@ def test_failing_records_are_set_aside_unchanged_only_on_request(spark, tmp_path
 
 
 @pytest.mark.parametrize("order", [1, -1])
-def test_one_reducer_meets_the_values_of_inputs_of_different_formats(spark, tmp_path, inputs, order):
+def test_one_reducer_meets_inputs_of_different_formats(spark, tmp_path, inputs, order):
     @reducer("word string, met string")
     def meet(word, values, context):
         yield word, " ".join(sorted(f"{name}:{price}" for name, price in values))
@@ -193,7 +194,8 @@ def test_keys_must_be_a_list_of_columns(keys):
 
 @pytest.mark.parametrize("job", [word_count_job(shards=2), LEXICON_JOB])
 def test_a_native_job_aggregates_before_it_shuffles(spark, job):
-    plan = plan_of(job.transform(spark.createDataFrame([(1, "a b")], "file_id bigint, line string")))
+    lines = spark.createDataFrame([(1, "a b")], "file_id bigint, line string")
+    plan = plan_of(job.transform(lines))
     assert "functions=[partial_" in plan.rpartition("Exchange")[2]
     assert "Arrow" not in plan
 

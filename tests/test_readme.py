@@ -14,3 +14,4 @@ def test_the_examples_run(spark, tmp_path):
     initials = spark.sparkContext.sequenceFile(f"{tmp_path}/initials").collectAsMap()
     assert initials == {"to": 1, "be": 1, "or": 1, "no": 1}
     assert part_texts(tmp_path / "first-lines") == ["5\tor no\n"]
+    assert part_texts(tmp_path / "line-starts")[0].startswith("be\t0\t1\nno\t0\t1\no\t1\n")

@@ -54,11 +54,24 @@ def test_a_running_job_picks_up_files_batch_by_batch(spark, tmp_path):
     assert rows(job.result()) == [("a", 2)]
 
 
-def test_a_record_counts_once_however_late_it_is_sent_again(run_with_crash):
+def test_a_record_counts_once_however_late_it_is_sent_again(run_with_crash, tmp_path):
     first = [(1, "a", 2**63 - 1), (1, "a", 2**63 - 1), (2, "a", 5), (3, None, None)]
     second = [(1, "a", 2**63 - 1), (2, "a", -10), (3, None, None), (3, "", None)]
     job = run_with_crash(DistinctSumStream, "pair_id bigint, k string, v bigint", first, second)
     assert_same_rows(rows(job.result()), [("a", 3, 2**63 - 6), (None, 1, None), ("", 1, None)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/progress/offsets/0").read_text()
+
+
+def test_records_are_deduplicated_without_python(spark, tmp_path):
+    inbox, job = f"{tmp_path}/inbox", DistinctSumStream(spark, f"{tmp_path}/job")
+    pairs = spark.sql("SELECT 1L AS pair_id, 'a' AS k, 2L AS v")
+    pairs.write.parquet(inbox)
+    query = job.start(watch_folder(spark, inbox, pairs.schema), "0 seconds")
+    try:
+        query.processAllAvailable()
+        assert "StreamingDeduplicate" in plan_of(query) and "Arrow" not in plan_of(query)
+    finally:
+        query.stop()
 
 
 def test_only_late_and_undated_records_are_diverted(run_with_crash):
