@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 
 from shardwise.jobs.graphs.adjacency import complete_links, undirected_edges
 from shardwise.operators.joins import lookup
+from shardwise.operators.sizing import sized_like
 from shardwise.sources.tables import load_table
 from shardwise.workspace import RollingTable
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
     """Each ``node`` that is connected to smaller ones, with the ``smallest`` of them."""
-    return _contract_to_stars(undirected_edges(links)).selectExpr("high AS node", "low AS smallest")
+    return _contract_to_stars(links).selectExpr("high AS node", "low AS smallest")
 
 
 def label_components(links: DataFrame) -> DataFrame:
     """Per node, the smallest id in its component and the component's number of nodes."""
     links = complete_links(links)
-    stars = _contract_to_stars(undirected_edges(links))
+    stars = _contract_to_stars(links)
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("n_nodes"))
     leaves = lookup(stars, sizes, "low").select("high", "low", "n_nodes")
     centres = sizes.select("low", "low", "n_nodes")
@@ -42,14 +43,14 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_components(load_table(spark, data_dir, "link_pairs"))
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
+def _contract_to_stars(links: DataFrame) -> DataFrame:
     table = RollingTable()
-    edges, _ = table.advance(edges, F.count("*"))
+    edges, _ = table.advance(sized_like(undirected_edges(links), links), F.count("*"))
     steps = cycle([_small_star, _large_star])
     quiet_steps = 0
     while quiet_steps < 2:
         stepped = next(steps)(edges).groupBy("low", "high").agg(F.max("moved").alias("moved"))
-        edges, moved = table.advance(stepped, F.count_if("moved"))
+        edges, moved = table.advance(sized_like(stepped, edges), F.count_if("moved"))
         quiet_steps = 0 if moved else quiet_steps + 1
     return edges.select("low", "high")
 

@@ -79,16 +79,17 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[..., DataFra
     ``rows``. The function takes the table and ``how``: ``inner``, or ``right`` to keep all of it.
     """
     keyed = rows.where(F.isnotnull(key))
-    is_hot = F.col(key).isin(HotKeys(keyed, key).values)
+    hot_values = HotKeys(keyed, key).values
+    is_hot, on = F.col(key).isin(hot_values), [key, _SALT] if hot_values else [key]
     partitions = useful_partitions(rows, shuffle_partitions(rows.sparkSession))
     one_salt = F.when(is_hot, F.pmod(F.hash("*"), F.lit(partitions))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
-    dealt = keyed.withColumn(_SALT, one_salt).repartition(partitions, key, _SALT)
-    held = dealt.sortWithinPartitions(key, _SALT).persist()
+    dealt = keyed.withColumn(_SALT, one_salt).repartition(partitions, *on)
+    held = dealt.sortWithinPartitions(on).persist()
 
     def join(table: DataFrame, how: str = "inner") -> DataFrame:
         salted = table.withColumn(_SALT, F.explode(all_salts))
-        return held.join(salted, [key, _SALT], how).drop(_SALT)
+        return held.join(salted, on, how).drop(_SALT)
 
     try:
         # The planner learns how a cache is partitioned only once it is filled.

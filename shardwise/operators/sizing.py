@@ -34,6 +34,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(shares) if shares >= 2 * splits else df
 
 
+def sized_like(df: DataFrame, model: DataFrame) -> DataFrame:
+    """``df`` in no more partitions than ``model``, which is at least as large, could keep busy.
+
+    Stored that way, a small result is a few files however wide the session's shuffles are.
+    """
+    return df.coalesce(useful_partitions(model, (1 << 31) - 1))
+
+
 def sample_about(df: DataFrame, rows: int) -> DataFrame:
     """A uniform sample of about ``rows`` rows, or all of ``df`` if it has no more."""
     total = df.count()
