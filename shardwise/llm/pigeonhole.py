@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from shardwise.jobs.learning.passes import sum_over_batches
 from shardwise.llm.batches import PerWorker, map_batches, offsets_of, ranges, run_offsets
+from shardwise.llm.packing import bucket_count
 from shardwise.operators.joins import HotKeys, lookup
+from shardwise.operators.sizing import sized_like
 from shardwise.session import shuffle_partitions
 from shardwise.workspace import materialize
 
@@ -32,7 +34,6 @@ TILE_SIDE = 2048
 _PROBE_COST = 60
 _HISTOGRAM_BITS = 16
 _SAMPLED_PER_TILE_SIDE = 32
-_ENTRIES_PER_CELL = 1 << 17
 _CANDIDATES_AT_ONCE = 1 << 19
 
 
@@ -60,10 +61,14 @@ def link_codes(codes: DataFrame, distance: int, tile_side: int = TILE_SIDE) -> D
 
     thinning = max(1, tile_side // _SAMPLED_PER_TILE_SIDE)
     sample = entries_of(codes.where(F.pmod(F.xxhash64("code"), F.lit(thinning)) == 0))
-    cells = max(4 * shuffle_partitions(spark), sample.count() * thinning // _ENTRIES_PER_CELL)
+    cells = bucket_count(spark, sample.count() * thinning)
+    grids = materialize(sized_like(_plan_grids(sample, tile_side // thinning), codes))
+    entries = lookup(entries_of(codes), grids, "bucket", "left", HotKeys(sample, "bucket"))
     return (
-        _in_tiles(entries_of(codes), sample, tile_side // thinning)
-        .groupBy(F.pmod("tile", F.lit(cells)))
+        _in_tiles(entries)
+        .withColumn("cell", F.pmod("tile", F.lit(cells)).cast("int"))
+        .repartitionById(shuffle_partitions(spark), "cell")
+        .groupBy("cell")
         .applyInArrow(verify, "src bigint, dst bigint")
     )
 
@@ -210,9 +215,9 @@ def _gather(codes: np.ndarray, bits: Sequence[int]) -> np.ndarray:
     return sum((codes >> bit & 1) << place for place, bit in enumerate(bits))
 
 
-def _in_tiles(entries: DataFrame, sample: DataFrame, sampled_per_side: int) -> DataFrame:
-    """Give each entry its tiles: a probe takes a row of its bucket's grid, a member a column."""
-    grids = materialize(
+def _plan_grids(sample: DataFrame, sampled_per_side: int) -> DataFrame:
+    """The ``rows`` and ``columns`` of tiles of each bucket that needs more than one."""
+    return (
         sample.groupBy("bucket")
         .agg(
             F.ceil((F.count_if(sample.probes) + 1) / sampled_per_side).alias("rows"),
@@ -221,14 +226,17 @@ def _in_tiles(entries: DataFrame, sample: DataFrame, sampled_per_side: int) -> D
         .where("rows > 1 OR columns > 1")
     )
 
+
+def _in_tiles(entries: DataFrame) -> DataFrame:
+    """Give each entry its tiles: a probe takes a row of its bucket's grid, a member a column."""
+
     def places(side: str, takes_one: Column) -> Column:
         size = F.coalesce(side, F.lit(1))
         own = F.array(F.pmod(F.hash("code"), size))
         return F.explode(F.when(takes_one, own).otherwise(F.sequence(F.lit(0), size - 1)))
 
     return (
-        lookup(entries, grids, "bucket", "left", HotKeys(sample, "bucket"))
-        .withColumn("row", places("rows", F.col("probes")))
+        entries.withColumn("row", places("rows", F.col("probes")))
         .withColumn("column", places("columns", ~F.col("probes")))
         .select(F.xxhash64("bucket", "row", "column").alias("tile"), "code", "probes")
     )

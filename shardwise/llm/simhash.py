@@ -15,6 +15,7 @@ from shardwise.jobs.graphs.components import smallest_connected
 from shardwise.llm.batches import map_column, objects
 from shardwise.llm.pigeonhole import BITS, link_codes
 from shardwise.operators.joins import lookup
+from shardwise.operators.sizing import sized_like
 from shardwise.workspace import materialize
 
 SHINGLE_WORDS = 4
@@ -74,10 +75,10 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     """Each row with the ``root`` code of its group, and each root with the row that is ``kept``."""
     code = simhash(docs.text, shingle_words).alias("code")
     rows = materialize(docs.select("doc_id", F.xxhash64("text").alias("digest"), code))
-    codes = materialize(rows.select("code").distinct())
-    roots = smallest_connected(link_codes(codes, max_distance)).toDF("code", "root")
+    codes = materialize(sized_like(rows.select("code").distinct(), rows))
+    roots = smallest_connected(materialize(link_codes(codes, max_distance))).toDF("code", "root")
     grouped = lookup(rows, roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
-    grouped = materialize(grouped)
+    grouped = materialize(sized_like(grouped, rows))
     return grouped, grouped.groupBy("root").agg(F.min(_precedence(grouped.digest)).alias("kept"))
 
 
