@@ -1,8 +1,8 @@
 """Formats conversations as training text with a loss mask, and reads that text back.
 
 A turn's text depends only on the turn, its place and the length of its conversation. Spark works
-out those numbers in blocks, so even a conversation with a third of all rows is rendered by many
-tasks, as consecutive *segments*. One of ordinary length is a single segment.
+out those numbers in blocks of some thousand turn numbers, so even a conversation with a third of
+all rows is rendered by many tasks, as consecutive *segments*. An ordinary one is a single segment.
 """
 
 import hashlib

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from xxhash import xxh3_64_intdigest
 
@@ -156,13 +155,14 @@ def _frequent_lengths(sample: DataFrame, model: bytes, entries: int) -> tuple[np
     def repeated(batch: pa.RecordBatch) -> Iterator[Sequence]:
         distinct, indices, _ = pieces.get().split(batch["text"])
         counts = np.bincount(indices)
-        kept = (counts > 1) & (np.fromiter(map(len, distinct), int) <= _LONGEST_KEPT_BYTES)
+        counts[np.fromiter(map(len, distinct), int) > _LONGEST_KEPT_BYTES] = 0
+        kept = np.argsort(-counts)[: min(entries, np.sum(counts > 1))]
         yield _hashes(distinct[kept]), pieces.get().lengths(distinct[kept]), counts[kept]
 
-    offers = map_batches(sample, repeated, "key bigint, length tinyint, count bigint")
-    chosen = offers.orderBy(F.desc("count")).limit(entries).toArrow()
-    keys, first = np.unique(chosen["key"].to_numpy(), return_index=True)
-    lengths = chosen["length"].to_numpy()[first]
+    offers = map_batches(sample, repeated, "key bigint, length tinyint, count bigint").toArrow()
+    merged = offers.group_by(["key", "length"]).aggregate([("count", "sum")])
+    chosen = merged.sort_by([("count_sum", "descending")])[:entries]
+    keys, lengths = chosen["key"].to_numpy(), chosen["length"].to_numpy()
 
     size = 2 << len(keys).bit_length()
     table_keys, table_lengths, step = np.zeros(size, np.int64), np.zeros(size, np.int8), 0
