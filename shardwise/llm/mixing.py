@@ -96,9 +96,11 @@ def _measures(recipe: Recipe) -> list[Column]:
 def _cut(measured: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``source_size``, ``target``, ``offset`` and ``taken``, shuffling the rows once."""
     bits = (_RANGES_PER_PARTITION * shuffle_partitions(measured.sparkSession)).bit_length()
-    # As a struct, the range joins a null source too, and the join and the window share a shuffle.
+    # As a struct, the range joins a null source too. With the type that it has once stored, the
+    # join and the window share a shuffle.
+    stored_type = f"struct<source: {dict(measured.dtypes)['source']}, number: bigint>"
     ranged = measured.withColumn(
-        "range", F.struct("source", F.shiftright("key", 64 - bits).alias("number"))
+        "range", F.struct("source", F.shiftright("key", 64 - bits)).cast(stored_type)
     )
     totals = materialize(ranged.groupBy("range").agg(F.sum("size").alias("words")))
     sources = totals.groupBy("range.source").agg(F.sum("words").alias("source_size"))

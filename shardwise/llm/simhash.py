@@ -83,7 +83,9 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
 
 
 def _precedence(digest: Column) -> Column:
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest.alias("digest"))
+    # The type that it has once stored, or the join would cast it and shuffle the rows again.
+    order = F.struct(F.isnull("doc_id"), "doc_id", digest)
+    return order.cast("struct<unnamed: boolean, doc_id: bigint, digest: bigint>")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -67,10 +67,11 @@ def test_reruns_agree_and_a_hot_source_is_spread_without_python(spark, as_if_lar
     assert largest_share(again) < 0.25 and "Python" not in plan_of(again)
 
 
-def test_the_mix_holds_the_planned_words(spark, plan):
+def test_the_mix_holds_the_planned_words_after_one_shuffle(spark, as_if_large, plan):
     docs = documents(spark, TABLE)
     mixed, texts, words = mix_documents(docs, DEFAULT_RECIPE), dict(x[:2] for x in TABLE), Counter()
     assert mixed.dtypes == docs.dtypes
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*range#\d+[, ]", plan_of(mixed))) == 2
     for row in mixed.collect():
         assert texts[row.doc_id].startswith(row.text) and row.n_chars == len(row.text)
         words[row.doc_id] += size(row.text)

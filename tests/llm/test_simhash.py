@@ -20,7 +20,7 @@ from shardwise.llm.pigeonhole import (
 )
 from shardwise.llm.simhash import drop_near_duplicates, group_near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_odd_ids
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan_of, rows
 
 
 def direct_fingerprint(text):
@@ -86,11 +86,12 @@ def test_groups_match_all_pairs(spark, table):
     assert_same_rows(rows(group_near_duplicates(documents(spark, table))), direct_groups(table))
 
 
-def test_one_row_of_each_group_stays(spark, table):
+def test_one_row_of_each_group_stays_after_one_shuffle(spark, as_if_large, table):
     docs = documents(spark, table)
     kept = drop_near_duplicates(docs)
     expected = {row for row, group in zip(table, direct_groups(table)) if row[0] == group[2]}
     assert kept.columns == docs.columns
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*kept#", plan_of(kept))) == 2
     assert_same_rows(rows(kept.select("doc_id", "text")), expected)
 
 
