@@ -45,8 +45,8 @@ class LanguageIdentifier:
 
         ``lang`` has the lowest cross-entropy, in bits per character, with ties to the first by
         name. The text is ``rejected`` if that exceeds the language's limit. ``score``, from 0 to 1,
-        is the language's share of the likelihood per character, among all languages and an unknown
-        one at that limit.
+        is the language's share of the likelihood among all languages and an unknown one at that
+        limit. Characters are far from independent, so n of them weigh as log2(n) there.
 
         A text that is null or has no letter is ``und`` with score 0, and rejected. If no language
         was learned, the other texts are ``und`` too, but not rejected. No other column or row plays
@@ -56,12 +56,14 @@ class LanguageIdentifier:
         names, limits = np.array([*self.languages, UNDETERMINED]), np.array([*self.limits, np.inf])
 
         def decide(texts: pa.Array) -> pa.Array:
-            has_letter = np.array([any(map(str.isalpha, t or "")) for t in objects(texts)], bool)
+            texts = texts.fill_null("")
+            has_letter = np.array([any(map(str.isalpha, text)) for text in objects(texts)], bool)
             known = has_letter & (len(names) > 1)
             entropies = np.column_stack([measure(texts), np.where(known, np.inf, -1.0)])
             best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-            rivals = np.exp2(lowest[:, None] - entropies).sum(axis=1)
-            score = known / (rivals + np.exp2(lowest - limits[best]))
+            gaps = lowest - np.vstack([entropies.T, limits[best]])
+            weight = np.log2(pc.utf8_length(texts).to_numpy() + 2.0)
+            score = known * np.exp2(-np.logaddexp2.reduce(gaps * weight))
             rejected = ~has_letter | (lowest > limits[best])
             return pa.StructArray.from_arrays(
                 [names[best].tolist(), score, pa.array(lowest, mask=~known), rejected],
