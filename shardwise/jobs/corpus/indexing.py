@@ -70,13 +70,14 @@ def write_index(lines: DataFrame, output: str) -> None:
 def weigh_words(lines: DataFrame) -> DataFrame:
     """Per file and word, the unsmoothed TF-IDF ``score`` with the counts behind it."""
     counts = materialize(count_words(lines, by=["file_id"]))
-    per_file = counts.groupBy("file_id").agg(F.sum("cnt").alias("file_words"))
-    per_word = counts.groupBy("word").agg(F.count("*").alias("n_files"))
+    sizes = F.sum("cnt").alias("file_words"), F.count("*").alias("n_words")
+    per_file = materialize(counts.groupBy("file_id").agg(*sizes))
+    per_word = materialize(counts.groupBy("word").agg(F.count("*").alias("n_files")))
     rarity = F.log(F.lit(per_file.count()) / F.col("n_files"))
     score = F.col("cnt") / F.col("file_words") * rarity
 
-    with_file = lookup(counts, per_file, "file_id")
-    joined = lookup(with_file, per_word, "word", hot_keys=HotKeys(counts, "word"))
+    sized = lookup(counts, per_file, "file_id", "inner", HotKeys(per_file, "file_id", "n_words"))
+    joined = lookup(sized, per_word, "word", "inner", HotKeys(per_word, "word", "n_files"))
     return joined.select("file_id", "word", "cnt", "n_files", score.alias("score"))
 
 

@@ -22,16 +22,20 @@ class HotKeys:
     """The keys that would fill at least half of an average shuffle partition, judged by a sample.
 
     There are at most twice as many as shuffle partitions. They are looked for when first needed.
+    If ``df`` has one row per key, with its number of rows in the column ``counted``, that is used.
     """
 
-    def __init__(self, df: DataFrame, key: str):
+    def __init__(self, df: DataFrame, key: str, counted: str | None = None):
         self._keys = df.select(F.col(key).alias("key"))
+        self._counts = df.select(key, counted).toDF("key", "count") if counted else None
 
     @cached_property
     def values(self) -> list:
         """The hot keys, null among them if it is one."""
         shares = 2 * shuffle_partitions(self._keys.sparkSession)
-        counts = sample_about(self._keys, _SAMPLE_ROWS_PER_SHARE * shares).groupBy("key").count()
+        if (counts := self._counts) is None:
+            sample = sample_about(self._keys, _SAMPLE_ROWS_PER_SHARE * shares)
+            counts = sample.groupBy("key").count()
         sampled = counts.agg(F.sum("count")).scalar()
         return [row.key for row in counts.where(F.col("count") * shares >= sampled).collect()]
 

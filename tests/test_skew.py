@@ -83,6 +83,11 @@ def test_a_lookup_equals_a_plain_join(skewed, table, how):
     assert largest_share(joined) < 0.2 < largest_share(skewed.join(table, "k", how))
 
 
+def test_hot_keys_can_be_read_off_counts(skewed):
+    counted = HotKeys(skewed.groupBy("k").count(), "k", counted="count")
+    assert set(counted.values) == set(HotKeys(skewed, "k").values) != set()
+
+
 def test_a_repeated_lookup_equals_a_plain_join(skewed, table):
     with repeated_lookup(skewed, "k") as join:
         assert_same_rows(rows(join(table)), rows(skewed.join(table, "k")))
