@@ -62,11 +62,13 @@ def map_records(
     combine: Combine | None = None,
     settings: Settings = NO_SETTINGS,
     counters: Counters | None = None,
+    keep_layout: bool = True,
 ) -> DataFrame:
     """Run a Python mapper over every non-empty partition of ``df``.
 
     Spark cannot prune columns or push filters through Python, so select and filter first.
-    ``combine`` is applied in the same pass, before the records leave the Python worker.
+    ``combine`` is applied in the same pass, before the records leave the Python worker. For
+    ``keep_layout``, see ``run_callback``.
     """
     names = df.columns
     keyed = KeyedRecords(record_mapper.schema, combine.keys) if combine else None
@@ -76,7 +78,7 @@ def map_records(
         emitted = record_mapper.run(map(record_class._make, rows), context)
         return keyed.combine(emitted, combine, context) if combine else emitted
 
-    return run_callback(df, task, record_mapper.schema, settings, counters, keep_layout=False)
+    return run_callback(df, task, record_mapper.schema, settings, counters, keep_layout)
 
 
 def combine_records(
@@ -92,7 +94,7 @@ def combine_records(
     def task(rows: Iterator[tuple], context: Context) -> Records:
         return keyed.combine(rows, combine, context)
 
-    return run_callback(df, task, df.schema.toNullable(), settings, counters, keep_layout=False)
+    return run_callback(df, task, df.schema.toNullable(), settings, counters)
 
 
 def key_by(df: DataFrame, key: Column, value: Column) -> DataFrame:

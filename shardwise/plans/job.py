@@ -170,7 +170,12 @@ class Job:
             write_output(failed, settings[QUARANTINE_DIR], PARQUET)
         else:
             return map_records(
-                records, self.mapper, combine=combine, settings=settings, counters=counters
+                records,
+                self.mapper,
+                combine=combine,
+                settings=settings,
+                counters=counters,
+                keep_layout=False,
             )
         if combine is None:
             return mapped
