@@ -10,6 +10,7 @@ uniform as written language is. That p-value can only be small for a token that
 it is the one under false-discovery control.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -104,7 +105,13 @@ def _p_values(token: Column, alphabet: Column) -> Column:
             F.when(failed, 1.0).otherwise(ordinary).alias("ordinary"),
         )
 
-    values = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - 1)
+    def decode(symbols: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.length(symbols)),
+            lambda at: F.instr(alphabet, F.substring(symbols, at, 1).cast("string")) - 1,
+        )
+
+    values = let(token.cast("binary"), decode)
     return F.when(alphabet.isNotNull(), let(let(values, statistics), judge))
 
 
@@ -138,10 +145,11 @@ def _serial_statistic(values: Column, size: Column) -> Column:
     return F.try_divide(F.pow(products / variance, 2), F.size(values) - 1)
 
 
-def _sum_over_steps(values: Column, term) -> Column:
-    steps = F.size(values) - 1
-    terms = F.zip_with(F.slice(values, 1, steps), F.slice(values, 2, steps), term)
-    return F.aggregate(terms, F.lit(0.0), lambda total, each: total + each)
+def _sum_over_steps(values: Column, term: Callable[[Column, Column], Column]) -> Column:
+    def add_step(total: Column, at: Column) -> Column:
+        return total + F.zeroifnull(term(F.get(values, at - 1), F.get(values, at)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(values)), F.lit(0.0), add_step)
 
 
 def _chi_squared_cdf(x: Column, freedom: Column, noncentrality: Column | float = 0.0) -> Column:
