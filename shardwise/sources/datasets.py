@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shardwise import filesystem
 from shardwise.settings import NO_SETTINGS, JobRefused, Settings
-from shardwise.sources.formats import PARQUET, Format
+from shardwise.sources.formats import PARQUET, SCHEMA_FILE, Format
 
 REPLACED_FOLDER = "_replaced"
 
 # The names that a finished or interrupted write leaves at the top of its output folder.
 _JOB_OUTPUT = re.compile(
-    r"part-.+|\w+=.*|_SUCCESS|_temporary|_attempt-.+|\.spark-staging-.+|\..+\.crc"
+    rf"part-.+|\w+=.*|{SCHEMA_FILE}|_SUCCESS|_temporary|_attempt-.+|\.spark-staging-.+|\..+\.crc"
 )
 
 _log = logging.getLogger(__name__)

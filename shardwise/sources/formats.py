@@ -9,11 +9,13 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from shardwise.filesystem import hadoop_path
+from shardwise.filesystem import hadoop_path, rename
 from shardwise.functions.paths import source_file
 from shardwise.settings import JobRefused, Settings
 from shardwise.sources.listing import resolve
 
+SCHEMA_FILE = "_schema"
+
 _FILE_SOURCES = ("parquet", "orc", "json", "csv", "text", "xml", "avro")
 # A file without records holds a header or a schema at most.
 _LARGEST_EMPTY_FILE = 1 << 14
@@ -60,7 +62,7 @@ class SparkFormat(Format):
         shard_writer(df).format(self.name).options(**self._options(settings)).save(path)
         if self.name in _FILE_SOURCES:
             reader = df.sparkSession.read.format(self.name).options(**self._options(settings))
-            _discard_empty_first_part(df.sparkSession, reader.schema(df.schema), path)
+            _hide_empty_first_part(df.sparkSession, reader.schema(df.schema), path)
 
     def _options(self, settings: Settings) -> dict[str, str]:
         # Only dotted names are handed on: a job's own "path" or "header" is not meant for Spark.
@@ -89,7 +91,7 @@ def separate_scans(paths: Sequence[str]) -> list[list[str]]:
                 break
         else:
             groups.append((members := {}, ancestors := set()))
-        members[place] = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+        members[place] = _as_pattern(path)
         ancestors.update(place.parents)
     return [list(members.values()) for members, _ in groups]
 
@@ -99,13 +101,20 @@ def shard_writer(df: DataFrame) -> DataFrameWriter:
     return df.write.option("maxRecordsPerFile", 0)
 
 
-def _discard_empty_first_part(spark: SparkSession, reader: DataFrameReader, folder: str) -> None:
-    """Take back the file that the write just made for shard 0 if that is empty and others are not.
+def _as_pattern(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _hide_empty_first_part(spark: SparkSession, reader: DataFrameReader, folder: str) -> None:
+    """Spark writes a part 0 even without records. Beside other parts, it gets a hidden name.
 
-    As the only file it stays, since it tells other readers the schema.
+    As the only file it keeps its name, since it tells other readers the schema.
     """
-    filesystem, pattern = hadoop_path(spark, f"{folder}/part-*")
-    parts = filesystem.globStatus(pattern)
-    if len(parts or ()) > 1 and parts[0].getLen() <= _LARGEST_EMPTY_FILE:
-        if reader.load(parts[0].getPath().toString()).isEmpty():
-            filesystem.delete(parts[0].getPath(), False)
+    filesystem, location = hadoop_path(spark, folder)
+    named = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+    if len(filesystem.listStatus(location, named("part-*"))) < 2:
+        return
+    for first in filesystem.listStatus(location, named("part-00000-*")):
+        path = first.getPath().toString()
+        if first.getLen() <= _LARGEST_EMPTY_FILE and reader.load(_as_pattern(path)).isEmpty():
+            rename(spark, path, f"{folder}/{SCHEMA_FILE}")
