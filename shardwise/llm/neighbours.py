@@ -111,7 +111,8 @@ class NeighbourGraph:
             while True:
                 meetings = _deal(visits, blocks).groupBy("block")
                 offers = meetings.cogroup(residents.groupBy("block")).applyInArrow(measure, PACKED)
-                state, fresh = table.advance(_accept(state, offers, beam), F.sum(F.size("fresh")))
+                state = _accept(state, offers, beam).coalesce(blocks)
+                state, fresh = table.advance(state, F.sum(F.size("fresh")))
                 if not fresh:
                     return state
                 visits = self._follow_links(_visits(state, state.fresh, beam))
@@ -167,7 +168,7 @@ def build_graph(
     state = state.withColumn("shortcuts", F.slice(F.reverse("nearest.node"), 1, _SHORTCUTS))
     table = RollingTable()
     while True:
-        state, fresh = table.advance(state, F.zeroifnull(F.sum(F.size("fresh"))))
+        state, fresh = table.advance(state.coalesce(blocks), F.zeroifnull(F.sum(F.size("fresh"))))
         linked = state.join(_mutual_links(state, degree), "node", "left").withColumn(
             "links", F.coalesce("links", F.array().cast("array<bigint>"))
         )
