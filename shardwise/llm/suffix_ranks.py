@@ -10,7 +10,7 @@ not meet then, and are dealt out over all tasks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardwise.llm.batches import PerWorker, blocks_of, map_batches, objects, ranges, run_offsets
+from shardwise.llm.batches import PerWorker, bytes_of, map_batches, ranges, run_offsets
 from shardwise.llm.packing import PACKED, bucket_count, map_buckets, pack, records_of
 from shardwise.operators.sizing import spread
 from shardwise.workspace import RollingTable, materialize
@@ -27,8 +27,9 @@ from shardwise.workspace import RollingTable, materialize
 SEED_BYTES = 32
 # A position is the number of a piece, above this many bits for the offset in it.
 OFFSET_BITS = 20
-# ``later`` is set if the task that gave the rank gave it to a smaller position too.
-RANKED = np.dtype([("position", np.int64), ("rank", np.int64), ("later", bool)])
+# ``uses`` is the number of further sorts that the position takes part in, and ``later`` is set if
+# the task that gave the rank gave it to a smaller position too.
+RANKED = np.dtype([("position", np.int64), ("rank", np.int64), ("uses", np.int8), ("later", bool)])
 
 _OFFSET_MASK = (1 << OFFSET_BITS) - 1
 _PLACE_BITS = 32
@@ -93,27 +94,37 @@ def later_windows(ranks: DataFrame) -> DataFrame:
 
 def _keyed(width: int) -> np.dtype:
     """Records whose bytes sort by key, then position."""
-    return np.dtype([("key", f"S{width}"), ("position", ">i8")])
+    return np.dtype([("key", f"S{width}"), ("position", ">i8"), ("uses", np.int8)])
 
 
 def _prefixes(seed: int, offsets: list[int], pieces: DataFrame, send: Callable) -> DataFrame:
     """Key by its first bytes each suffix whose rank goes into that of some whole window."""
-    shifts = reduce(lambda sums, offset: sums | {each + offset for each in sums}, offsets, {0})
 
     def key(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        for block in blocks_of(objects(batch["bytes"]), _BYTES_AT_ONCE, seed - 1):
-            sizes = np.array([len(part) for part in block.parts])
-            offset = ranges(block.starts, sizes)
-            owner = block.owners.repeat(sizes)
-            last_window = batch["size"].to_numpy()[owner] - seed - sum(offsets)
-            needed = np.any([(offset >= s) & (offset <= last_window + s) for s in shifts], axis=0)
-            at = np.flatnonzero(needed & (offset <= (block.starts + sizes - seed).repeat(sizes)))
-            keys = sliding_window_view(np.frombuffer(b"".join(block.parts), np.uint8), seed)[at]
-            positions = batch["piece"].to_numpy()[owner[at]] << OFFSET_BITS | offset[at]
-            yield send(records_of(_keyed(seed), keys.view(f"S{seed}").ravel(), positions))
-
-    sized = pieces.select("piece", "bytes", F.length("bytes").alias("size"))
-    return map_batches(spread(sized), key, PACKED)
+        data, bounds = bytes_of(batch["bytes"])
+        prefixes, numbers = sliding_window_view(data, seed), batch["piece"].to_numpy()
+        for first, end in pairwise(run_offsets(bounds[:-1] // _BYTES_AT_ONCE)):
+            sizes = np.diff(bounds[first : end + 1])
+            positions = ranges(numbers[first:end] << OFFSET_BITS, sizes)
+            windows = (sizes - seed - sum(offsets) + 1).astype(np.uint32).repeat(sizes)
+            sorts = _sorts_needed((positions & _OFFSET_MASK).astype(np.uint32), windows, offsets)
+            at = np.flatnonzero(sorts)
+            keys = prefixes[bounds[first] + at].view(f"S{seed}").ravel()
+            yield send(records_of(_keyed(seed), keys, positions[at], sorts[at] - 1))
+
+    return map_batches(spread(pieces.select("piece", "bytes")), key, PACKED)
+
+
+def _sorts_needed(places: np.ndarray, windows: np.ndarray, offsets: list[int]) -> np.ndarray:
+    """For unsigned places in pieces of so many windows, in how many sorts each must be ranked."""
+    needed, shifts = places < windows, [0]
+    sorts = needed.astype(np.int8)
+    for offset in reversed(offsets):
+        for shift in list(shifts):
+            shifts.append(shift + offset)
+            needed |= places - shifts[-1] < windows
+        sorts += needed
+    return sorts
 
 
 def _pairs(offset: int, ranks: DataFrame, send: Callable) -> DataFrame:
@@ -121,11 +132,13 @@ def _pairs(offset: int, ranks: DataFrame, send: Callable) -> DataFrame:
 
     def key(records: np.ndarray) -> Sequence:
         order = np.argsort(records["position"])
-        positions, rank = records["position"][order], records["rank"][order]
-        partners = np.searchsorted(positions, positions + offset) % len(positions)
-        paired = positions[partners] == positions + offset
-        keys = np.column_stack([rank[paired], rank[partners[paired]]]).astype(">i8")
-        return send(records_of(_keyed(16), keys.view("S16").ravel(), positions[paired]))
+        positions, rank, uses = (records[name][order] for name in ("position", "rank", "uses"))
+        own = np.flatnonzero(uses)
+        partners = np.searchsorted(positions, positions[own] + offset) % len(positions)
+        paired = positions[partners] == positions[own] + offset
+        own, partners = own[paired], partners[paired]
+        keys = np.column_stack([rank[own], rank[partners]]).astype(">i8").view("S16").ravel()
+        return send(records_of(_keyed(16), keys, positions[own], uses[own] - 1))
 
     return map_buckets(ranks, RANKED, key, PACKED)
 
@@ -172,7 +185,7 @@ class _RangeSorter:
         ranks = numbers << _PLACE_BITS | np.where(is_frequent, 0, runs[1:])
         later, sizes = np.ones(len(keyed), bool), np.diff(runs)
         later[runs[:-1]] = False
-        ranked = records_of(RANKED, keyed["position"], ranks.repeat(sizes), later)
+        ranked = records_of(RANKED, keyed["position"], ranks.repeat(sizes), keyed["uses"], later)
         ranked = ranked.compress((is_frequent | (sizes > 1)).repeat(sizes))
         return pack(ranked, _scatter(ranked["position"] >> OFFSET_BITS, self._buckets))
 
