@@ -26,8 +26,6 @@ from shardwise.llm.expressions import draw
 from shardwise.llm.packing import PACKED, bucket_count, map_buckets, pack, records_of
 from shardwise.llm.suffix_ranks import SEED_BYTES, later_windows, rank_windows
 from shardwise.operators.layout import with_position
-from shardwise.operators.sizing import estimated_bytes
-from shardwise.session import shuffle_partitions
 from shardwise.sources.shards import number_across_shards
 from shardwise.workspace import materialize
 
@@ -38,7 +36,7 @@ _LAST_ID = (1 << 63) - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # No stretch or piece crosses a multiple of this, which bounds every row but a document's own.
 _BLOCK_BYTES = 1 << 16
-_SAMPLE_BYTES_PER_PARTITION = 1 << 16
+_SAMPLED_PER_BUCKET = 256
 _STRETCH = np.dtype(
     [(name, np.int64) for name in ("anchor", "content", *_DOCUMENT)]
     + [(name, np.int32) for name in ("origin", "first", "last")]
@@ -99,22 +97,21 @@ def _shared_stretches(pieces: DataFrame, length: int, anchor_length: int) -> Dat
     """The stretches that are copies of earlier ones, and the others that must be sorted.
 
     An anchor that a sample shows to fill much of a bucket is dealt out over all buckets, each of
-    which sends its own first copies on.
+    which sends its own first copies on. There are at most about four such anchors per bucket.
     """
     spark, pieces = pieces.sparkSession, pieces.select(*_DOCUMENT, "origin", "bytes")
     find = partial(_find_stretches, length=length, anchor_length=anchor_length)
-    sample_bytes = _SAMPLE_BYTES_PER_PARTITION * shuffle_partitions(spark)
-    share = sample_bytes / max(estimated_bytes(pieces), sample_bytes)
+    stretches = 1 + 2 / (length - anchor_length + 2) * (F.length("bytes") - length)
+    expected = pieces.agg(F.sum(stretches)).first()[0] or 1
+    buckets = bucket_count(spark, expected)
+    share = _SAMPLED_PER_BUCKET * buckets / expected
     sample = map_batches(
         pieces.where(draw(*_DOCUMENT, "origin") < share),
         lambda batch: [[find(batch)["anchor"]]],
         "anchor bigint",
     )
-    counts = materialize(sample.groupBy("anchor").count())
-    sampled = counts.agg(F.sum("count")).first()[0] or 0
-    buckets = bucket_count(spark, sampled / share)
-    is_hot = F.col("count") > 1 + sampled // (2 * buckets)
-    hot = counts.where(is_hot).toArrow()["anchor"].to_numpy()
+    frequent = sample.groupBy("anchor").count().where(F.col("count") > _SAMPLED_PER_BUCKET // 4)
+    hot = frequent.toArrow()["anchor"].to_numpy()
 
     def send(batch: pa.RecordBatch) -> Iterator[Sequence]:
         found = find(batch)

@@ -53,6 +53,12 @@ def test_narrowing_changes_nothing(spark, as_if_large, anchor_lengths):
     assert_same_rows(rows(found), direct_removal(table, 13))
 
 
+def test_a_passage_that_nearly_every_document_has(spark):
+    passage = prose(30)[:105]
+    table = [(n, f"{n % 50 or prose(2, n)}{passage}") for n in range(3000)]
+    assert_same_rows(rows(remove_repeats(documents(spark, table))), direct_removal(table))
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     table = [(1, prose(50)), (1, prose(50, 1)), (2, prose(70)), (None, prose(80, 1))]
     expected = list(direct_removal(table))
