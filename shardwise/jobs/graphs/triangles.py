@@ -18,9 +18,8 @@ def count_triangles(links: DataFrame) -> DataFrame:
 
     # A triangle is found once, at its edge between the two corners of lower degree.
     upward = materialize(_upward_neighbours(edges, degrees))
-    firsts = upward.selectExpr("node_id AS first", "above", "explode(above) AS second")
-    closed = lookup(firsts, upward.toDF("second", "above_second"), "second").selectExpr(
-        "first", "second", "explode(array_intersect(above, above_second)) AS third"
+    closed = lookup(_open_corners(upward), upward.toDF("second", "above"), "second").selectExpr(
+        "first", "second", "explode(array_intersect(thirds, above)) AS third"
     )
     corners = closed.selectExpr("explode(array(first, second, third))", "0L", "1L")
     self_linked = links.where("src = dst").selectExpr("src", "0L", "0L")
@@ -39,7 +38,7 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upward_neighbours(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Per node, the list ``above`` of its neighbours of higher degree, ties going by id.
+    """Per node, the ascending list ``above`` of its neighbours of higher degree, then higher id.
 
     With m edges no list is longer than the square root of 2m, and a hub's is almost empty.
     """
@@ -50,5 +49,15 @@ def _upward_neighbours(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     directed = weighed.selectExpr(
         "IF(low_degree <= high_degree, low, high) AS node_id",
         "IF(low_degree <= high_degree, high, low) AS neighbour",
+        "greatest(low_degree, high_degree) AS degree",
+    )
+    ascending = F.sort_array(F.collect_list(F.struct("degree", "neighbour")))
+    return directed.groupBy("node_id").agg(ascending["neighbour"].alias("above"))
+
+
+def _open_corners(upward: DataFrame) -> DataFrame:
+    """Each edge with only the ``thirds`` that could close it: the neighbours above both ends."""
+    edges = upward.selectExpr("node_id AS first", "above", "posexplode(above) AS (place, second)")
+    return edges.where("place + 1 < size(above)").selectExpr(
+        "first", "second", "slice(above, place + 2, size(above)) AS thirds"
     )
-    return directed.groupBy("node_id").agg(F.collect_list("neighbour").alias("above"))
