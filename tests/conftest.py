@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from shardwise import workspace
 from shardwise.session import build_session
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import session_conf
@@ -53,6 +54,21 @@ def data_dir(request, spark):
         yield request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """Before a job stores any table, all shuffle outputs and cached blocks so far are lost."""
+    store = workspace._store
+
+    def after_losing_everything(*arguments):
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
+            environment.blockManager().master().removeRdd(cached, True)
+        return store(*arguments)
+
+    monkeypatch.setattr(workspace, "_store", after_losing_everything)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plans as they are for large data: nothing small enough to broadcast or to coalesce."""

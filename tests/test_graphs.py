@@ -87,21 +87,12 @@ def test_ladders_and_grids_store_few_steps_and_only_their_gains(spark, stored_st
     assert sum(stored_steps[1:]) < 1.5 * len(nodes)
 
 
-def test_routes_in_a_sparse_graph_survive_lost_executors(spark, monkeypatch):
-    draw, store = random.Random(4), workspace._store
+def test_routes_in_a_sparse_graph_survive_lost_executors(spark, losing_executors):
+    draw = random.Random(4)
     links = [(node, draw.randrange(300), draw.randrange(4)) for node in [*range(300), *range(40)]]
     links += [(dst, src, draw.randrange(4)) for src, dst, _ in links[::2]]
     target = statistics.mode(dst for _, dst, _ in links)
     expected = dijkstra(links, target)
-
-    def after_losing_everything(*arguments):
-        environment = spark._jvm.org.apache.spark.SparkEnv.get()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
-            environment.blockManager().master().removeRdd(cached, True)
-        return store(*arguments)
-
-    monkeypatch.setattr(workspace, "_store", after_losing_everything)
     routes = cheapest_routes(spark.createDataFrame(links, SCHEMAS["link_pairs"]), target)
     assert 100 < len(expected) < 300
     assert_same_rows(rows(routes), [(n, *expected.get(n, (None, None))) for n in range(300)])
