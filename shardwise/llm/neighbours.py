@@ -39,6 +39,7 @@ _RANDOM_GROUPS = 3
 _OFFERS_PER_MEETING = 4
 _SHORTCUTS = 6
 _ENTRY_POINTS = 32
+_NODES_PER_ENTRANCE = 128
 
 
 @dataclass(frozen=True)
@@ -93,17 +94,26 @@ class NeighbourGraph:
             .selectExpr("vec_id AS query_id", "pos + 1 AS rank", "col.vec_id", "col.score")
         )
 
+    def with_entries(self, queries: DataFrame) -> DataFrame:
+        """Add ``entries``, the nodes at which the search for the vector hashed as ``node`` starts.
+
+        They follow from that hash. With one start for all, a single task would meet every query.
+        """
+        entrances = max(1, self.nodes.count() // _NODES_PER_ENTRANCE)
+        entrance = F.pmod("node", entrances).alias("entrance")
+        first_nodes = F.slice(F.sort_array(F.collect_list("node")), 1, _ENTRY_POINTS)
+        entries = self.nodes.groupBy(entrance).agg(first_nodes.alias("entries"))
+        return queries.select("*", entrance).join(entries, "entrance").drop("entrance")
+
     def _walk(self, queries: DataFrame, beam: int) -> DataFrame:
-        """Each query's ``nearest`` nodes, starting at the entry points and at its own node."""
+        """Each query's ``nearest`` nodes, starting at its entries and at its own node."""
         blocks = self.blocks
 
         def measure(parties: pa.Table, residents: pa.Table) -> pa.Table:
             return _send_home(_measure_targets(_visitors(parties), residents), beam, blocks)
 
-        first_nodes = self.nodes.select("node").orderBy("node").limit(_ENTRY_POINTS).collect()
-        entries = F.lit([row.node for row in first_nodes]).cast("array<bigint>")
         state = queries.withColumn("nearest", F.array().cast(_NEAREST))
-        visits = _visits(state, F.array_union(entries, F.array("node")), beam)
+        visits = _visits(self.with_entries(state), F.array_union("entries", F.array("node")), beam)
         placed = self.nodes.select(F.pmod("node", blocks).alias("block"), "node", "vector")
         table = RollingTable()
         with cached(_by_block(placed, blocks)) as residents:

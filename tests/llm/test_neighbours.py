@@ -48,6 +48,8 @@ def test_recall_with_clusters_a_hub_and_queries_from_outside(spark):
     assert recall(found, brute_force(queries, table)) >= 0.95
     count, widest = graph.nodes.agg(F.count("*"), F.max(F.size("links"))).first()
     assert count == len(table) and widest <= 40
+    starts = graph.with_entries(graph.nodes).select(F.explode("entries").alias("entry"))
+    assert starts.groupBy("entry").count().agg(F.max("count")).first()[0] < count / 10
 
 
 def test_copies_ties_and_unusable_rows(spark):
