@@ -1,7 +1,7 @@
 """Language identification by the cross-entropy of a text under one character model per language.
 
 Spark counts the n-grams of a bounded sample of labelled texts, from which the models are estimated
-and broadcast. A tenth of all labelled texts, which the models have not seen, then sets the
+and broadcast. All the other labelled texts, which the models have not seen, then set the
 cross-entropy above which each language rejects a text. Identifying shuffles nothing.
 """
 
@@ -130,7 +130,7 @@ def fit_languages(
     lenient = LanguageIdentifier(order, languages, models, [math.inf] * len(languages))
     if not languages:
         return lenient
-    held_out = labelled.where(~is_counted & (F.col("draw") > _COUNTED_SHARE))
+    held_out = labelled.where(~is_counted)
     return replace(lenient, limits=_calibrate(lenient, held_out, false_rejection_rate))
 
 
