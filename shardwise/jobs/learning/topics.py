@@ -4,22 +4,26 @@ From a random start, which is all that MLlib's LDA offers, two themes often end
 Here the start is the leading singular vectors of the file-by-word matrix, rotated to be sparse
 (Rohe and Zeng, 2023). A few passes of expectation-maximization then suffice.
 
-Every word and occurrence takes part. The model is two tables, one by word and one by file, that are
-joined to the matrix; only sums whose size depends on the number of topics leave the cluster.
+Every word and occurrence takes part. A weight is a count times how much its word can tell. The
+weights stay in place, as a ``WordMatrix``, and each pass over them moves only vectors.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.jobs.counting.word_count import count_words
 from shardwise.jobs.learning.passes import sum_over_batches
+from shardwise.jobs.learning.word_matrix import Block, WordMatrix, WordSums
 from shardwise.operators.aggregation import top_per_group
-from shardwise.operators.joins import HotKeys, lookup
-from shardwise.operators.sizing import spread
+from shardwise.operators.joins import HotKeys
+from shardwise.operators.sizing import small_tasks
 from shardwise.sources.tables import load_corpus
 from shardwise.workspace import materialize
 
@@ -33,30 +37,29 @@ _WORD_SMOOTHING = 0.02
 _MIX_SMOOTHING = 0.1
 _WORDS_PER_LABEL = 8
 
+_Division = tuple[Block, np.ndarray, np.ndarray]
+
 
 def discover_topics(lines: DataFrame, topics: int = 6, passes: int = 2) -> DataFrame:
     """Per file with words and ``topic_no``, the topic's ``share`` and its ``top_words``.
 
     A file's shares sum to 1.
     """
-    counts = materialize(count_words(lines, by=["file_id"]))
-    files = counts.select("file_id").distinct()
-    if not (n_files := files.count()):
+    counts = _count_by_file(lines)
+    if not (n_files := counts.select("file_id").distinct().count()):
         return lines.sparkSession.createDataFrame([], _MIX_SCHEMA)
-    matrix = _Matrix(counts, n_files)
-
-    mixes = _spectral_start(matrix, files, topics)
-    divided = matrix.joined(mixes, "file_id")
-    for _ in range(max(passes, 1)):
-        likelihoods = _per_topic(_add_up(divided, "word", "fit_weight", topics), topics)
-        both = matrix.joined(likelihoods, "word", matrix.joined(_prefixed(mixes), "file_id"))
-        products = [F.col(name) * F.col(f"mix_{name}") for name in _names(topics)]
-        divided = both.select(*matrix.entries.columns, *_as_shares(products, 0.0))
-        totals = _add_up(divided, "file_id", "weight", topics)
-        mixes = totals.select("file_id", *_as_shares(_columns(topics), _MIX_SMOOTHING))
+
+    with ExitStack() as resources:
+        matrix = WordMatrix(counts, partial(_telling, n_files), resources)
+        files = _weigh_files(matrix)
+        masses = matrix.by_word(files, lambda block: block.to_words(block.read("damping")), 1)
+        parts = matrix.summarize(files, masses, _mass_sums, "n bigint, mass double, logs double")
+        n_words, typical_mass = parts.selectExpr("sum(n)", "exp(sum(logs) / sum(mass))").first()
+        start = _spectral_start(matrix, files, masses, typical_mass, topics)
+        mixes, labels = _maximize(matrix, start, n_words, topics, max(passes, 1))
 
     shares = mixes.select("file_id", F.posexplode(F.array(_columns(topics))))
-    labelled = shares.select("*", F.lit(_label(likelihoods, topics))[shares.pos])
+    labelled = shares.select("*", F.lit(labels)[shares.pos])
     return labelled.toDF("file_id", "topic_no", "share", "top_words")
 
 
@@ -65,50 +68,63 @@ def topic_model(spark: SparkSession, data_dir: str, topics: int = 6) -> DataFram
     return discover_topics(load_corpus(spark, data_dir), topics)
 
 
-class _Matrix:
-    """The file-by-word matrix, with three positive weights for every count.
+def _count_by_file(lines: DataFrame) -> DataFrame:
+    """The stored word counts, with those of a file next to each other.
+
+    Lines are much smaller than their counts, so they are what is shuffled, except for the lines of
+    a file that is too long for one task.
+    """
+    texts = lines.select("file_id", "line")
+    long_files = [file_id for file_id in HotKeys(texts, "file_id").values if file_id is not None]
+    is_long = F.col("file_id").isNull() | F.col("file_id").isin(long_files)
+    parts = texts.where(~is_long).repartition("file_id"), texts.where(is_long)
+    short, long = (count_words(part, by=["file_id"]) for part in parts)
+    with small_tasks(lines):
+        return materialize(short.union(long).sortWithinPartitions("file_id"))
+
+
+def _telling(n_files: int, reach: Column) -> Column:
+    return F.log((n_files + 1) / reach) * reach / (reach + _HALF_EVIDENCE_FILES)
+
 
-    ``weight`` is the count times how much its word can tell. ``fit_weight`` levels off smoothly
-    with the length of the file, or one archive would decide all the topics. ``scaled`` is that over
-    the regularised square roots of its row and column sums.
+def _weigh_files(matrix: WordMatrix) -> DataFrame:
+    """The files with their ``length``, the sum of their weights, and two factors made from it.
+
+    Times ``damping``, weights level off smoothly with the length of the file, or one archive would
+    decide all the topics. ``scale`` is that over the regularised square root of the damped length.
     """
+    files = matrix.by_file(
+        matrix.files, lambda block: block.to_files(np.ones((1, block.n_words))), ["length"]
+    )
+    typical = files.agg(F.exp(F.avg(F.log("length")))).first()[0]
+    damping = 2 * typical / (F.col("length") + 2 * typical)
+    scale = damping / F.sqrt(F.col("length") * damping + typical)
+    return files.withColumns({"damping": damping, "scale": scale})
+
+
+def _mass_sums(words: pa.Array, masses: np.ndarray) -> pa.Table:
+    logs = masses * np.log(masses)
+    return pa.table({"n": [len(words)], "mass": [masses.sum()], "logs": [logs.sum()]})
 
-    def __init__(self, counts: DataFrame, n_files: int):
-        self._hot_keys = {key: HotKeys(counts, key) for key in ("file_id", "word")}
-        reach = F.count("*")
-        telling = F.log((n_files + 1) / reach) * reach / (reach + _HALF_EVIDENCE_FILES)
-        words = materialize(counts.groupBy("word").agg(telling.alias("telling")))
-        weighed = self.joined(words, "word", counts).withColumn("weight", F.expr("cnt * telling"))
-
-        lengths = materialize(weighed.groupBy("file_id").agg(F.sum("weight").alias("length")))
-        typical = lengths.agg(F.exp(F.avg(F.log("length")))).first()[0]
-        damping = 2 * typical / (F.col("length") + 2 * typical)
-        weighed = self.joined(lengths, "file_id", weighed).withColumns(
-            {"fit_weight": F.col("weight") * damping, "length": F.col("length") * damping}
-        )
-
-        masses = materialize(weighed.groupBy("word").agg(F.sum("fit_weight").alias("mass")))
-        typical_mass = masses.agg(F.expr("exp(sum(mass * ln(mass)) / sum(mass))")).first()[0]
-        scale = F.sqrt((F.col("mass") + typical_mass) * (F.col("length") + typical))
-        entries = self.joined(masses, "word", weighed).select(
-            "file_id", "word", "weight", "fit_weight", (F.col("fit_weight") / scale).alias("scaled")
-        )
-        self.entries = materialize(spread(materialize(entries)))
-
-    def joined(self, table: DataFrame, key: str, entries: DataFrame | None = None) -> DataFrame:
-        """The entries, each with the row of ``table`` for its file or its word."""
-        rows = self.entries if entries is None else entries
-        return lookup(rows, table, key, hot_keys=self._hot_keys[key])
-
-
-def _spectral_start(matrix: _Matrix, files: DataFrame, topics: int) -> DataFrame:
+
+def _spectral_start(
+    matrix: WordMatrix, files: DataFrame, masses: WordSums, typical_mass: float, topics: int
+) -> DataFrame:
     """Each file's first mix, from subspace iteration on the words that files have in common."""
     width = topics + _SPARE_VECTORS
-    at_random = ((F.hash("file_id", F.lit(name)) / 2**31).alias(name) for name in _names(width))
-    vectors = materialize(files.select("file_id", *at_random))
+
+    def to_words(block: Block) -> np.ndarray:
+        return block.to_words(block.read(*_names(width)) * block.read("scale"))
+
+    def to_files(by_word: WordSums, block: Block) -> np.ndarray:
+        scaled = block.over(1 / block.read("scale"), masses(block) + typical_mass)
+        return scaled.to_files(by_word(block))
+
+    at_random = {name: F.expr(f"hash(file_id, '{name}') / {2**31}") for name in _names(width)}
+    vectors = files.withColumns(at_random)
     for _ in range(_POWER_PASSES):
-        by_word = _add_up(matrix.joined(vectors, "file_id"), "word", "scaled", width)
-        by_file = _add_up(matrix.joined(by_word, "word"), "file_id", "scaled", width)
+        by_word = matrix.by_word(vectors, to_words, width)
+        by_file = matrix.by_file(vectors, partial(to_files, by_word), _names(width))
         axes, squares, _ = np.linalg.svd(_moments(by_file, width, power=1))
         vectors = _times(by_file, axes / np.sqrt(squares + 1e-12 * squares[0]))
 
@@ -117,31 +133,73 @@ def _spectral_start(matrix: _Matrix, files: DataFrame, topics: int) -> DataFrame
     for _ in range(_ROTATION_STEPS):
         left, _, right = np.linalg.svd(np.einsum("abcd,bt,ct,dt->at", fourth, turn, turn, turn))
         turn = left @ right
-    rotated = materialize(_times(vectors, turn))
+    rotated = materialize(_times(vectors, turn).drop("scale", *_names(width)[topics:]))
     skews = rotated.agg(*(F.sum(column**3) for column in _columns(topics))).first()
     signed = (column * float(np.sign(skew)) for column, skew in zip(_columns(topics), skews))
     strengths = [F.greatest(column, F.lit(0.0)) ** 2 for column in signed]
-    sharp = rotated.select("file_id", *_as_shares(strengths, 1e-30))
-    return sharp.select("file_id", *_as_shares(_columns(topics), _MIX_SMOOTHING / topics))
+    sharp = rotated.withColumns(_as_shares(strengths, 1e-30))
+    return sharp.withColumns(_as_shares(_columns(topics), _MIX_SMOOTHING / topics))
+
+
+def _maximize(
+    matrix: WordMatrix, files: DataFrame, n_words: int, topics: int, passes: int
+) -> tuple[DataFrame, list[str]]:
+    """The files' mixes and the topics' labels, after some passes of expectation-maximization."""
+    names, divide = _names(topics), None
+    divided = files.withColumns({name: F.col(name) * F.col("length") for name in names})
+    for number in range(passes):
+        mix = [f"mix{number}_{name}" for name in names]
+        files = files.withColumnsRenamed(dict(zip(names, mix))).drop("length")
+        step = partial(_word_parts, divide) if divide else partial(_first_word_parts, mix)
+        by_word = matrix.by_word(files, step, topics)
+        # A topic's weight is the same whether it is added up by word or by file.
+        weights = divided.agg(*(F.sum(F.col("damping") * x) for x in _columns(topics))).first()
+        totals = np.array(weights)[:, None] + n_words * _WORD_SMOOTHING
+        divide = partial(_divide, mix, by_word, totals)
+        divided = matrix.by_file(files, partial(_file_parts, divide), names)
+        files = divided.withColumns(_as_shares(_columns(topics), _MIX_SMOOTHING))
+    return files, _label(matrix, files.drop(*names), by_word, totals)
+
+
+def _likelihoods(by_word: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Some words' part of each topic's distribution over all words."""
+    return (by_word + _WORD_SMOOTHING) / totals
+
+
+def _divide(mix: list[str], by_word: WordSums, totals: np.ndarray, block: Block) -> _Division:
+    """Factors by entry, file and word, whose product is each topic's part of an entry's weight."""
+    mixes, likelihoods = block.read(*mix), _likelihoods(by_word(block), totals)
+    return block.over(mixes, likelihoods), mixes, likelihoods
 
 
-def _add_up(entries: DataFrame, key: str, weight: str, width: int) -> DataFrame:
-    sums = (F.sum(F.col(weight) * F.col(name)).alias(name) for name in _names(width))
-    return materialize(entries.groupBy(key).agg(*sums))
+def _first_word_parts(mix: list[str], block: Block) -> np.ndarray:
+    return block.to_words(block.read(*mix) * block.read("damping"))
 
 
-def _per_topic(by_word: DataFrame, topics: int) -> DataFrame:
-    """Each topic's distribution over all words."""
-    smoothed = [column + _WORD_SMOOTHING for column in _columns(topics)]
-    totals = by_word.agg(*map(F.sum, smoothed)).first()
-    shares = (column / total for column, total in zip(smoothed, totals))
-    return by_word.select("word", *shares).toDF("word", *_names(topics))
+def _word_parts(divide: Callable[[Block], _Division], block: Block) -> np.ndarray:
+    entries, mixes, likelihoods = divide(block)
+    return entries.to_words(mixes * block.read("damping")) * likelihoods
 
 
-def _label(likelihoods: DataFrame, topics: int) -> list[str]:
+def _file_parts(divide: Callable[[Block], _Division], block: Block) -> np.ndarray:
+    entries, mixes, likelihoods = divide(block)
+    return entries.to_files(likelihoods) * mixes
+
+
+def _leading_words(totals: np.ndarray, words: pa.Array, by_word: np.ndarray) -> pa.Table:
+    """Those of some words that could be in a label."""
+    likelihoods, best = _likelihoods(by_word, totals), []
+    for topic, leads in enumerate(likelihoods - likelihoods.mean(axis=0)):
+        table = pa.table({"word": words, "topic": np.full(len(words), topic), "lead": leads})
+        order = [("lead", "descending"), ("word", "ascending")]
+        best.append(table.take(pc.select_k_unstable(table, _WORDS_PER_LABEL, order)))
+    return pa.concat_tables(best)
+
+
+def _label(matrix: WordMatrix, files: DataFrame, sums: WordSums, totals: np.ndarray) -> list[str]:
     """Per topic, the words that it favours most over the other topics, joined by spaces."""
-    leads = F.array([column - sum(_columns(topics)) / topics for column in _columns(topics)])
-    by_topic = likelihoods.select("word", F.posexplode(leads).alias("topic", "lead"))
+    topics, schema = len(totals), "word string, topic bigint, lead double"
+    by_topic = matrix.summarize(files, sums, partial(_leading_words, totals), schema)
     top = top_per_group(by_topic, ["topic"], [F.desc("lead"), "word"], _WORDS_PER_LABEL).collect()
     in_order = sorted(top, key=lambda row: row.place)
     return [" ".join(row.word for row in in_order if row.topic == topic) for topic in range(topics)]
@@ -166,16 +224,12 @@ def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
         " + ".join(f"{name} * {factor:.17e}D" for name, factor in zip(_names(len(column)), column))
         for column in matrix.T
     )
-    return vectors.selectExpr("file_id", *sums).toDF("file_id", *_names(matrix.shape[1]))
+    return vectors.withColumns(dict(zip(_names(matrix.shape[1]), map(F.expr, sums))))
 
 
-def _as_shares(amounts: list[Column], smoothing: float) -> list[Column]:
+def _as_shares(amounts: list[Column], smoothing: float) -> dict[str, Column]:
     total = sum(amounts) + smoothing * len(amounts)
-    return [((x + smoothing) / total).alias(name) for x, name in zip(amounts, _names(len(amounts)))]
-
-
-def _prefixed(mixes: DataFrame) -> DataFrame:
-    return mixes.toDF("file_id", *(f"mix_{name}" for name in mixes.columns[1:]))
+    return {name: (x + smoothing) / total for x, name in zip(amounts, _names(len(amounts)))}
 
 
 def _names(width: int) -> list[str]:

@@ -1,13 +1,20 @@
 """Size estimates and bounded samples that steer how work is divided."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwise.session import overridden
+
 # Spark cuts a scan no finer than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # A share smaller than this does not repay its shuffle.
 _SMALLEST_SHARE_BYTES = 1 << 19
 _SAMPLE_SEED = 17
+# The groups of an aggregate can take twenty times the memory of the stored text behind them.
+_SMALL_TASK_BYTES = 8 << 20
+_WIDEST_UNASKED_SHUFFLE = 4096
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -34,6 +41,28 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(shares) if shares >= 2 * splits else df
 
 
+def small_tasks(df: DataFrame) -> AbstractContextManager:
+    """Session settings for a block that aggregates ``df`` into very many groups.
+
+    A task holds all its groups in memory, and Spark lets tasks grow with the input up to 128 MB.
+    Here a larger input gives more tasks instead. A row group or a gzip file is still read by one.
+    """
+    conf = df.sparkSession._jsparkSession.sessionState().conf()
+    entries = getattr(df.sparkSession._jvm, "org.apache.spark.sql.internal.SQLConf")
+    advisory = entries.ADVISORY_PARTITION_SIZE_IN_BYTES()
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    known_bytes = sum(size for size in sizes if size < conf.defaultSizeInBytes())
+    width = min(2 * known_bytes // _SMALL_TASK_BYTES, _WIDEST_UNASKED_SHUFFLE)
+    limits = {
+        "spark.sql.files.maxPartitionBytes": min(conf.filesMaxPartitionBytes(), _SMALL_TASK_BYTES),
+        advisory.key(): min(conf.getConf(advisory), _SMALL_TASK_BYTES),
+    }
+    if width > conf.numShufflePartitions():
+        limits["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = width
+    return overridden(df.sparkSession, {name: str(limit) for name, limit in limits.items()})
+
+
 def sized_like(df: DataFrame, model: DataFrame) -> DataFrame:
     """``df`` in no more partitions than ``model``, which is at least as large, could keep busy.
 

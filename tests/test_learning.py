@@ -2,16 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import ExitStack
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shardwise import workspace
+from shardwise.jobs.learning import word_matrix
 from shardwise.jobs.learning.kmeans import kmeans_vectors
 from shardwise.jobs.learning.logistic import fit_logistic, logistic_regression_vectors
 from shardwise.jobs.learning.naive_bayes import label_files
 from shardwise.jobs.learning.topics import discover_topics, topic_model
-from tests.support import query, rows
+from tests.support import assert_same_rows, query, rows, session_conf
 
 
 def usable(data_dir):
@@ -28,6 +31,13 @@ def squared_distances(points, centres):
     return np.square(points[:, None] - centres[None]).sum(axis=2)
 
 
+def shuffled_rows(plan):
+    """The rows that the shuffles of an executed plan have written."""
+    own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
 @pytest.fixture
 def themed_lines(spark):
     """Ninety files. Each mixes words of the theme ``file_id % 3`` with words that all share."""
@@ -115,6 +125,46 @@ def test_words_of_few_files_and_whole_long_files_decide_mixes_too(spark):
     assert shares[1] > 0.7 and shares[3] < 0.3 and shares[5] > shares[1]
 
 
+def test_fitting_topics_does_not_shuffle_the_counts_in_every_pass(spark, as_if_large, monkeypatch):
+    store, shuffled = workspace._store, []
+
+    def measured(df):
+        execution = df._jdf.queryExecution()
+        execution.toRdd().count()
+        shuffled.append(shuffled_rows(execution.executedPlan()))
+        return store(df)
+
+    monkeypatch.setattr(workspace, "_store", measured)
+    draw = random.Random(3)
+    lines = [(file_id, " ".join(map(str, draw.sample(range(400), 200)))) for file_id in range(200)]
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        discover_topics(spark.createDataFrame(lines, "file_id bigint, line string"), topics=2)
+    assert 0 < sum(shuffled) < 200 * 200
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 25, 1000])
+def test_the_word_matrix_multiplies_like_a_dense_one(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(word_matrix, "_BROADCAST_WORDS", broadcast_words)
+    monkeypatch.setattr(word_matrix, "_ENTRIES_PER_TILE", 100)
+    dense = np.random.default_rng(4).poisson(9 / np.arange(1, 81), (30, 80))
+    entries = [(int(file), str(word), int(dense[file, word])) for file, word in np.argwhere(dense)]
+    counts = spark.createDataFrame(entries, "file_id bigint, word string, cnt bigint")
+    with ExitStack() as resources:
+        matrix = word_matrix.WordMatrix(counts, lambda reach: 1 / reach, resources)
+        sums = matrix.by_word(matrix.files, lambda block: block.to_words(block.read("file_id")), 1)
+        product = matrix.by_file(matrix.files, lambda block: block.to_files(sums(block)), ["x"])
+    weights = dense / np.maximum(np.count_nonzero(dense, axis=0), 1)
+    expected = weights @ weights.T @ np.arange(30)
+    assert_same_rows(rows(product.select("file_id", "x")), list(enumerate(expected.tolist())))
+
+
+def test_topics_do_not_depend_on_where_counts_lie(themed_lines, losing_executors, monkeypatch):
+    without_tiles = rows(discover_topics(themed_lines, topics=3, passes=3))
+    monkeypatch.setattr(word_matrix, "_BROADCAST_WORDS", 60)
+    monkeypatch.setattr(word_matrix, "_ENTRIES_PER_TILE", 1000)
+    assert_same_rows(rows(discover_topics(themed_lines, topics=3, passes=3)), without_tiles)
+
+
 def test_topics_agree_with_the_labels_given_by_hand(spark, sample_dir):
     labels = dict(query(sample_dir, "SELECT file_id, topic FROM corpus_files"))
     mixes = topic_model(spark, sample_dir)
