@@ -1,6 +1,7 @@
 """A keyed batch job: read, map, shard, sort, reduce, write."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
@@ -14,6 +15,7 @@ from shardwise.operators.layout import KeyOrder, Layout, Partitioner
 from shardwise.operators.mapping import Mapper, combine_records, map_records
 from shardwise.operators.records import as_struct
 from shardwise.operators.reducing import Reducer, reduce_records
+from shardwise.operators.sizing import small_tasks
 from shardwise.operators.skipping import map_or_skip
 from shardwise.settings import QUARANTINE_DIR, JobRefused, Settings
 from shardwise.sources.datasets import check_output, read_inputs, write_output
@@ -102,10 +104,12 @@ class Job:
         counters: Counters | None = None,
     ) -> None:
         """Write the job's output for ``records``, one file per shard; see ``write_output``."""
-        result, settings = self.transform(records, counters), Settings(self.settings)
-        write_output(
-            result, output, self.output_format, settings, inputs=inputs, overwrite=overwrite
-        )
+        aggregates = self.reducer is not None and not isinstance(self.reducer, Reducer)
+        with small_tasks(records) if aggregates else nullcontext():
+            result, settings = self.transform(records, counters), Settings(self.settings)
+            write_output(
+                result, output, self.output_format, settings, inputs=inputs, overwrite=overwrite
+            )
 
     def run(
         self,

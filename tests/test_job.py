@@ -31,6 +31,7 @@ from shardwise.jobs.pairs.accounting import ACCOUNTED_SUMS
 from shardwise.jobs.pairs.configured import run_described_sums
 from shardwise.jobs.pairs.totals import TOTALS_JOB
 from shardwise.plans.descriptions import read_descriptions
+from shardwise.session import overridden
 from shardwise.settings import (
     COMPRESS,
     COMPRESSION_CODEC,
@@ -200,6 +201,22 @@ def test_a_native_job_aggregates_before_it_shuffles(spark, job):
     assert "Arrow" not in plan
 
 
+def test_the_map_tasks_of_a_native_job_do_not_grow_with_its_input(spark, tmp_path):
+    job = Job(
+        ["task"],
+        lambda lines, settings: lines.selectExpr("spark_partition_id() AS task"),
+        reducer=count_records,
+        output_format=SparkFormat("parquet"),
+    )
+    folder = write_files(tmp_path / "in", {"text": ("x" * 999 + "\n") * 30_000})
+    few_tasks = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "1g"}
+    with overridden(spark, few_tasks):
+        job.run(spark, folder, f"{tmp_path}/out")
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    lines_per_task = [lines for _, lines in rows(spark.read.parquet(f"{tmp_path}/out"))]
+    assert sum(lines_per_task) == 30_000 and max(lines_per_task) < 15_000
+
+
 @pytest.mark.parametrize(("flag", "sorts"), [(None, True), ("TRUE", True), ("true", False)])
 def test_only_the_exact_text_true_switches_sorting_off(spark, flag, sorts):
     df = spark.range(4).selectExpr("id % 2 AS k", "id AS v")
